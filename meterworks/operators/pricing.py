@@ -34,8 +34,9 @@ def attach_pricing(usage: DataFrame, pricing: PricingCatalog) -> DataFrame:
         "model", "currency", "unit_price", "tiers", *keep)
 
 
-def is_tiered(model: Column = F.col("model"), tiers: Column = F.col("tiers")) -> Column:
-    return (model == "tiered") & tiers.isNotNull()
+def is_tiered() -> Column:
+    """A rule priced by tiers: model 'tiered' with a tier list (otherwise priced flat)."""
+    return (F.col("model") == "tiered") & F.col("tiers").isNotNull()
 
 
 def price_flat(priced: DataFrame) -> DataFrame:
