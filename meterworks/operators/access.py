@@ -54,26 +54,38 @@ def with_keys(requests: DataFrame, validity: DataFrame) -> DataFrame:
                     F.when(ok, F.col("k_customer")).alias("key_customer_id"))
 
 
-def batch_scope(requests_keyed: DataFrame, batch_events: DataFrame) -> DataFrame:
-    """Per request with a batch: the valid key's customer and how many of the batch's events
-    name another customer (null without a valid key)."""
+def batch_customers(batch_events: DataFrame) -> DataFrame:
+    """Per batch: its events' named customers with counts (a batch holds at most 1,000
+    events, so each list is bounded)."""
     per = (batch_events.where(F.col("customer_id").isNotNull())
-           .groupBy(F.col("batch_id").alias("_b"), F.col("customer_id").alias("_c")).agg(F.count(F.lit(1)).alias("_n")))
-    r = requests_keyed.where(F.col("batch_id").isNotNull()).select("request_id", "batch_id", "key_customer_id")
-    j = r.join(per, r["batch_id"] == per["_b"], "left")
-    foreign = F.sum(F.when(F.col("_c").isNotNull() & (F.col("_c") != F.col("key_customer_id")), F.col("_n"))
-                    .otherwise(0))
-    agg = j.groupBy("request_id", "batch_id", "key_customer_id").agg(foreign.alias("_f"))
-    has_key = F.col("key_customer_id").isNotNull()
-    return agg.select("request_id", "batch_id", "key_customer_id",
-                      F.when(has_key, F.col("_f")).cast("int").alias("foreign_events"),
-                      F.when(has_key, F.col("_f") > 0).alias("rejected"))
-
-
-def authorize(requests_keyed: DataFrame, scope: DataFrame) -> DataFrame:
-    """Authentication outcome and status per request, in rule order."""
-    s = scope.select(F.col("request_id").alias("_sr"), F.col("rejected").alias("_scope_rejected"))
-    j = requests_keyed.join(s, requests_keyed["request_id"] == s["_sr"], "left")
+           .groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("n")))
+    return per.groupBy(F.col("batch_id").alias("_b")).agg(
+        F.collect_list(F.struct("customer_id", "n")).alias("_customers"))
+
+
+def with_scope(keyed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Adds ``foreign_events`` and ``scope_rejected`` to keyed requests: how many of the
+    request's batch events name a customer other than the valid key's (null without a
+    valid key or batch). ``customers`` is :func:`batch_customers`; the lookup is a plain
+    join against it, so it also runs on a stream of requests."""
+    j = keyed.join(customers, keyed["batch_id"] == customers["_b"], "left")
+    kc = F.col("key_customer_id")
+    empty = F.array().cast("array<struct<customer_id:string,n:bigint>>")
+    foreign = F.aggregate(F.filter(F.coalesce(F.col("_customers"), empty), lambda c: c["customer_id"] != kc),
+                          F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"])
+    known = kc.isNotNull() & F.col("batch_id").isNotNull()
+    return j.select("*", F.when(known, foreign).cast("int").alias("foreign_events"),
+                    F.when(known, foreign > 0).alias("scope_rejected")).drop("_b", "_customers")
+
+
+def batch_scope(keyed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per request with a batch: key customer, foreign event count and rejection."""
+    return with_scope(keyed, customers).where(F.col("batch_id").isNotNull()).select(
+        "request_id", "batch_id", "key_customer_id", "foreign_events", F.col("scope_rejected").alias("rejected"))
+
+
+def authorize(scoped: DataFrame) -> DataFrame:
+    """Authentication outcome and status per request (see :func:`with_scope`), in rule order."""
     path = url_path(F.col("url"))
     kc = F.col("key_customer_id")
     mismatch = ((non_empty(F.col("query_customer_id")) & (F.col("query_customer_id") != kc))
@@ -82,11 +94,11 @@ def authorize(requests_keyed: DataFrame, scope: DataFrame) -> DataFrame:
                .when(~non_empty(F.col("key_hash")), F.lit("missing_key"))
                .when(~F.col("key_valid"), F.lit("invalid_key"))
                .when(mismatch, F.lit("wrong_customer"))
-               .when(F.coalesce(F.col("_scope_rejected"), F.lit(False)), F.lit("wrong_customer"))
+               .when(F.coalesce(F.col("scope_rejected"), F.lit(False)), F.lit("wrong_customer"))
                .otherwise(F.lit("allowed")))
     status = (F.when(outcome.isin("public", "allowed"), F.lit(200))
               .when(outcome.isin("missing_key", "invalid_key"), F.lit(401)).otherwise(F.lit(403)))
-    return j.drop("_sr").select("*", outcome.alias("outcome"), status.alias("status"))
+    return scoped.select("*", outcome.alias("outcome"), status.alias("status"))
 
 
 def is_events_post(method: Column, url: Column) -> Column:

@@ -27,12 +27,14 @@ class _Access:
     def schema(self) -> DataFrame:
         return SB.check_batch_schema(self.batches)
 
+    def customers(self) -> DataFrame:
+        return X.batch_customers(SB.read_event_batches(self.batches).select("batch_id", "customer_id"))
+
     def scope(self) -> DataFrame:
-        events = SB.read_event_batches(self.batches).select("batch_id", "customer_id")
-        return X.batch_scope(self.keyed, events)
+        return X.batch_scope(self.keyed, self.customers())
 
     def authorized(self) -> DataFrame:
-        return X.authorize(self.keyed, self.scope())
+        return X.authorize(X.with_scope(self.keyed, self.customers()))
 
     def decisions(self, authorized: DataFrame | None = None) -> DataFrame:
         a = self.authorized() if authorized is None else authorized

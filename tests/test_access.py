@@ -65,8 +65,9 @@ def test_authorization_outcomes(spark):
     ])
     batch_events = spark.createDataFrame([("b1", "c1"), ("b1", "C1")], "batch_id string, customer_id string")
     keyed = X.with_keys(requests, X.key_validity(key_changes(spark)))
-    scope = X.batch_scope(keyed, batch_events)
-    got = {r.request_id: (r.status, r.outcome) for r in X.authorize(keyed, scope).collect()}
+    scope = X.batch_scope(keyed, X.batch_customers(batch_events))
+    authorized = X.authorize(X.with_scope(keyed, X.batch_customers(batch_events)))
+    got = {r.request_id: (r.status, r.outcome) for r in authorized.collect()}
     assert got == {1: (401, "missing_key"), 2: (401, "invalid_key"), 3: (403, "wrong_customer"),
                    4: (200, "allowed"), 5: (200, "public"), 6: (200, "public"), 7: (401, "invalid_key"),
                    8: (401, "missing_key"), 9: (403, "wrong_customer")}
