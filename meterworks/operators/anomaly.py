@@ -108,15 +108,23 @@ SWEEP_COLUMNS = ["customer_id", "metric", "date", "current_value", "baseline_mea
 def scored_days(events: DataFrame, catalog: MetricCatalog, first: _dt.date, last: _dt.date,
                 days: int = 30, threshold: float = 3.0) -> DataFrame:
     """Every (customer, metric, date) of [first, last] that has at least one baseline
-    sample, scored; days without samples always grade normal and are left out.
+    sample, scored; days without samples always grade normal and are left out."""
+    lo = _dt.datetime(first.year, first.month, first.day, tzinfo=_dt.timezone.utc) - _dt.timedelta(days=days)
+    hi = _dt.datetime(last.year, last.month, last.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=1)
+    return score_daily(_daily(events, catalog, lo, hi, half_open=True), first, last, days, threshold)
+
 
-    Daily values over [first - days, last] feed a range window of the previous
-    ``days`` day numbers. A date spine is added only for pairs with any data, so
+def score_daily(daily: DataFrame, first: _dt.date, last: _dt.date, days: int = 30,
+                threshold: float = 3.0) -> DataFrame:
+    """Score daily values (customer_id, metric, date, value) for every date of [first, last].
+
+    A range window over day numbers gives each date the statistics of the
+    ``days`` dates before it. A date spine is added only for pairs with data, so
     idle days inside the range are scored with a current value of 0.
     """
-    lo = _dt.datetime(first.year, first.month, first.day, tzinfo=_dt.timezone.utc) - _dt.timedelta(days=days)
-    hi = _dt.datetime(last.year, last.month, last.day, tzinfo=_dt.timezone.utc) + _dt.timedelta(days=1)
-    daily = _daily(events, catalog, lo, hi, half_open=True)
+    lo = first - _dt.timedelta(days=days)
+    daily = daily.where(F.col("date").between(F.lit(lo), F.lit(last))).select(
+        "customer_id", "metric", "date", F.col("value").cast(QTY).alias("value"))
     pairs = daily.select("customer_id", "metric").distinct()
     spine = pairs.select("customer_id", "metric", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"),
                          F.lit(None).cast(QTY).alias("value"))

@@ -14,11 +14,18 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The group functions below run in Python workers; ship them (and this module's
+# helpers) by value so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEDUP_MS = 30 * 86_400_000
 WINDOW_SECONDS = 60
 
@@ -115,8 +122,11 @@ def rate_limit(counted: DataFrame) -> DataFrame:
 
 # --- key validity ------------------------------------------------------------
 
-KEY_OUT = ("request_id long, key_hash string, k_customer string, k_limit int, k_from timestamp, "
-           "k_to timestamp, key_valid boolean")
+REQUEST_FIELDS = ["request_id", "requested_at", "method", "url", "key_hash", "query_customer_id",
+                  "body_customer_id", "batch_id"]
+KEY_OUT = ("request_id long, requested_at timestamp, method string, url string, key_hash string, "
+           "query_customer_id string, body_customer_id string, batch_id string, k_customer string, k_limit int, "
+           "k_from timestamp, k_to timestamp, key_valid boolean")
 KEY_STATE = "customer_id string, rate_limit int, valid_from_ms long, valid_to_ms long"
 
 
@@ -138,13 +148,15 @@ def _key_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterat
                 vto = r.t_ms
             continue
         valid = vfrom is not None and vfrom <= r.t_ms and (vto is None or r.t_ms < vto)
-        out.append((int(r.request_id), key_hash, customer, limit,
-                    None if vfrom is None else _dt.datetime.fromtimestamp(vfrom / 1000, _dt.timezone.utc),
-                    None if vto is None else _dt.datetime.fromtimestamp(vto / 1000, _dt.timezone.utc), valid))
+        out.append((int(r.request_id), r.at, r.method, r.url, key_hash, r.query_customer_id, r.body_customer_id,
+                    r.batch_id, customer, limit,
+                    None if vfrom is None else pd.Timestamp(vfrom, unit="ms"),
+                    None if vto is None else pd.Timestamp(vto, unit="ms"), valid))
     state.update((customer, limit, vfrom, vto))
     if out:
-        yield pd.DataFrame(out, columns=["request_id", "key_hash", "k_customer", "k_limit", "k_from", "k_to",
-                                         "key_valid"])
+        frame = pd.DataFrame(out, columns=REQUEST_FIELDS + ["k_customer", "k_limit", "k_from", "k_to", "key_valid"])
+        frame["k_limit"] = frame["k_limit"].astype("Int32")
+        yield frame
 
 
 def key_lookups(requests: DataFrame, changes: DataFrame) -> DataFrame:
@@ -156,9 +168,13 @@ def key_lookups(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """
     r = requests.where(F.col("key_hash").isNotNull() & (F.col("key_hash") != "")).select(
         "key_hash", F.col("requested_at").alias("at"), F.lit("request").alias("kind"), "request_id",
+        "method", "url", "query_customer_id", "body_customer_id", "batch_id",
         F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("customer_id"),
         F.lit(None).cast("int").alias("rate_limit"))
     c = changes.select("key_hash", F.col("changed_at").alias("at"), F.lit("change").alias("kind"),
-                       F.lit(None).cast("long").alias("request_id"), "action", "customer_id", "rate_limit")
+                       F.lit(None).cast("long").alias("request_id"),
+                       *[F.lit(None).cast("string").alias(n) for n in
+                         ("method", "url", "query_customer_id", "body_customer_id", "batch_id")],
+                       "action", "customer_id", "rate_limit")
     return (r.unionByName(c).groupBy("key_hash")
             .applyInPandasWithState(_key_group, KEY_OUT, KEY_STATE, "append", GroupStateTimeout.NoTimeout))
