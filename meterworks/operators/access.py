@@ -124,7 +124,10 @@ def rate_limit(counted: DataFrame) -> DataFrame:
     prior = (home.unionByName(spill).select("*", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("prior"))
              .where(F.col("home")).select("customer_id", "sec", "prior"))
     within = Window.partitionBy("customer_id", "sec").orderBy("requested_at", "request_id")
-    j = c.join(prior, ["customer_id", "sec"]).select("*", F.row_number().over(within).alias("_pos"))
+    # Null-safe: a key provisioned without a customer still has its requests counted (as one group).
+    p = prior.select(F.col("customer_id").alias("_pc"), F.col("sec").alias("_ps"), "prior")
+    j = (c.join(p, c["customer_id"].eqNullSafe(p["_pc"]) & (c["sec"] == p["_ps"])).drop("_pc", "_ps")
+         .select("*", F.row_number().over(within).alias("_pos")))
     n = (F.col("prior") + F.col("_pos")).cast("int")
     return j.select("request_id", "customer_id", n.alias("window_count"), F.col("rate_limit").cast("int"),
                     (n <= F.col("rate_limit")).alias("allowed"),
