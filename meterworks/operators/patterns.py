@@ -35,6 +35,8 @@ def day_vectors(events: DataFrame, catalog: MetricCatalog, start=None, end=None)
 
     Slot h is the hour's value (count, sum, or max for MAX metrics); ``total_count``
     is the sum of the slots; ``vector`` is slots / total (24 zeros when total is 0).
+    ``day_value`` is the day's own value (for MAX metrics the true daily maximum,
+    which can differ from the sum of hourly maxima). One hash aggregation.
     """
     rows = metered(events if start is None and end is None
                    else events.where(time_range(F.col("timestamp"), start, end)), catalog)
@@ -43,14 +45,17 @@ def day_vectors(events: DataFrame, catalog: MetricCatalog, start=None, end=None)
     is_max = F.col("aggregation") == "MAX"
     slots = [F.when(is_max, F.max(F.when(F.col("_h") == h, F.col("quantity"))))
              .otherwise(F.sum(F.when(F.col("_h") == h, F.col("quantity")))) for h in range(HOURS)]
+    day_value = F.when(is_max, F.max("quantity")).otherwise(F.sum("quantity")).cast("decimal(24,6)")
     agg = rows.groupBy("customer_id", "metric", "aggregation", "date").agg(
-        F.array(*[F.coalesce(s, F.lit(0)).cast("decimal(38,6)") for s in slots]).alias("_slots"))
+        F.array(*[F.coalesce(s, F.lit(0)).cast("decimal(38,6)") for s in slots]).alias("_slots"),
+        day_value.alias("day_value"))
     total = F.aggregate("_slots", F.lit(0).cast("decimal(38,6)"), lambda acc, x: (acc + x).cast("decimal(38,6)"))
-    with_total = agg.select("customer_id", "metric", "date", "_slots", total.cast("double").alias("total_count"))
+    with_total = agg.select("customer_id", "metric", "date", "_slots", "day_value",
+                            total.cast("double").alias("total_count"))
     vector = F.when(F.col("total_count") == 0, zeros()).otherwise(
         F.transform("_slots", lambda x: x.cast("double") / F.col("total_count")))
     return with_total.select("customer_id", "metric", "date", weekday_name(F.col("date")).alias("weekday"),
-                             vector.alias("vector"), "total_count")
+                             vector.alias("vector"), "total_count", "day_value")
 
 
 def date_spine(customers: DataFrame, metric: str, first: _dt.date, last: _dt.date) -> DataFrame:
@@ -63,7 +68,8 @@ def date_spine(customers: DataFrame, metric: str, first: _dt.date, last: _dt.dat
 def vectors_for_range(vectors: DataFrame, customers: DataFrame, metric: str,
                       first: _dt.date, last: _dt.date) -> DataFrame:
     """A shape for every customer and date of the range; idle dates get zeros."""
-    v = vectors.where((F.col("metric") == metric) & F.col("date").between(F.lit(first), F.lit(last)))
+    v = vectors.where((F.col("metric") == metric) & F.col("date").between(F.lit(first), F.lit(last))).select(
+        "customer_id", "metric", "date", "vector", "total_count")
     spine = date_spine(customers, metric, first, last)
     return spine.join(v, ["customer_id", "metric", "date"], "left").select(
         "customer_id", "metric", "date", weekday_name(F.col("date")).alias("weekday"),

@@ -15,11 +15,18 @@ from meterworks.operators import reports as R
 from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog
 from meterworks.plans import defaults as D
-from meterworks.session import scratch_dir
+from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources.tables import Tables
 
 
 class _Detect:
+    """Shared inputs of the detection jobs: events, catalog, customers, baseline versions.
+
+    Report jobs that read the same per-day aggregates several times (history,
+    today's check, patterns) compute them once and materialise them in the
+    checkpoint folder, so the events table is scanned once per job.
+    """
+
     def __init__(self, spark: SparkSession, folder: str, metric: str | None = None,
                  store_dir: str | None = None):
         self.spark = spark
@@ -38,6 +45,18 @@ class _Detect:
         end = None if last is None else D.end_of_day(last)
         return PT.day_vectors(self.events, self.one(), start, end)
 
+    def materialise(self, first: _dt.date, last: _dt.date) -> "_Detect":
+        """Compute the per-day aggregates of [first, last] and the customer list once."""
+        self.customers = cut_lineage(self.customers)
+        self._window = cut_lineage(self.vectors(first, last))
+        return self
+
+    def window_vectors(self, first: _dt.date, last: _dt.date) -> DataFrame:
+        w = getattr(self, "_window", None)
+        if w is None:
+            return self.vectors(first, last)
+        return w.where(F.col("date").between(F.lit(first), F.lit(last)))
+
     def versions(self) -> DataFrame:
         v = self.t.baseline_versions
         if self.store_dir:
@@ -48,13 +67,13 @@ class _Detect:
         return v
 
     def check_day(self, day: _dt.date, as_of: _dt.datetime) -> DataFrame:
-        days = PT.vectors_for_range(self.vectors(day, day), self.customers, self.metric, day, day)
+        days = PT.vectors_for_range(self.window_vectors(day, day), self.customers, self.metric, day, day)
         return PT.pattern_check(days, PT.live_baselines(self.versions(), as_of))
 
     def history(self, today: _dt.date, days: int, as_of: _dt.datetime) -> DataFrame:
         first = today - _dt.timedelta(days=days)
-        daily = U.daily_usage(self.events, self.one(), D.start_of_day(first), D.end_of_day(today))
-        vectors = self.vectors(first, today)
+        vectors = self.window_vectors(first, today)
+        daily = vectors.select("customer_id", "metric", "date", F.col("day_value").alias("value"))
         checks = PT.pattern_check(vectors, PT.live_baselines(self.versions(), as_of))
         return R.usage_history(daily, checks)
 
@@ -212,9 +231,11 @@ def usage_history(spark: SparkSession, folder: str, today=D.TODAY, days: int = 3
     return _Detect(spark, folder, metric).history(today, days, as_of)
 
 
-def _today(spark, folder, today, days, metric, as_of):
+def _today(spark, folder, today, days, metric, as_of, with_history: bool = False):
     today, days, as_of = _report_args(today, days, as_of)
     d = _Detect(spark, folder, metric)
+    if with_history:
+        d.materialise(today - _dt.timedelta(days=days), today)
     check = d.check_day(today, as_of)
     return d, today, days, as_of, check
 
@@ -229,7 +250,7 @@ def pattern_comparison(spark: SparkSession, folder: str, today=D.TODAY, days: in
 def usage_summary(spark: SparkSession, folder: str, today=D.TODAY, days: int = 30, metric: str = "api_calls",
                   as_of=None) -> DataFrame:
     """Per customer: window total, anomalous days and today's similarity in percent."""
-    d, today, days, as_of, check = _today(spark, folder, today, days, metric, as_of)
+    d, today, days, as_of, check = _today(spark, folder, today, days, metric, as_of, with_history=True)
     return R.usage_summary(d.history(today, days, as_of), check, d.customers, metric)
 
 
@@ -243,7 +264,7 @@ def alert_status(spark: SparkSession, folder: str, today=D.TODAY, days: int = 30
 def customer_dashboard(spark: SparkSession, folder: str, today=D.TODAY, days: int = 30, metric: str = "api_calls",
                        as_of=None) -> DataFrame:
     """Every customer's dashboard document in one plan."""
-    d, today, days, as_of, check = _today(spark, folder, today, days, metric, as_of)
+    d, today, days, as_of, check = _today(spark, folder, today, days, metric, as_of, with_history=True)
     history = d.history(today, days, as_of)
     summary = R.usage_summary(history, check, d.customers, metric)
     return R.customer_dashboard(history, check, summary, R.alert_grade(check))

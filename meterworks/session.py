@@ -48,11 +48,15 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where a plan reads a table it is about to append to, or where an
-    iterative plan would otherwise grow its lineage without bound. Survives
-    executor loss because the data lives in shared storage.
+    Used where a plan reads a table it is about to append to, where several
+    outputs derive from one expensive intermediate, or where an iterative plan
+    would otherwise grow its lineage without bound. The data lives in shared
+    storage, so it survives executor loss, and it is computed exactly once
+    (``Dataset.checkpoint`` would run the plan twice).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/meterworks/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
