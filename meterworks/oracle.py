@@ -134,6 +134,72 @@ SELECT a.customer_id, a.period_start, a.period_end, CAST(a.copies AS INTEGER) AS
 FROM d a
 """
 
+
+# Daily-value statistics over [2026-12-01, 2026-12-31) for every customer and metric.
+VOLUME_BASELINE_SQL = f"""
+WITH q AS ({METERED_EVENTS_SQL}),
+d AS (SELECT customer_id, metric, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+             CASE WHEN any_value(aggregation) = 'MAX' THEN MAX(quantity) ELSE SUM(quantity) END AS value
+      FROM q WHERE "timestamp" >= TIMESTAMPTZ '2026-12-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-12-31 00:00:00+00'
+      GROUP BY 1, 2, 3),
+s AS (SELECT customer_id, metric, COUNT(*) AS n, SUM(value) AS total, MIN(value) AS lo, MAX(value) AS hi,
+             stddev_samp(CAST(value AS DOUBLE)) AS sd FROM d GROUP BY 1, 2),
+g AS (SELECT c.customer_id, m.code AS metric FROM (SELECT DISTINCT customer_id FROM usage_events) c
+      CROSS JOIN metric_catalog m)
+SELECT g.customer_id, g.metric,
+       CASE WHEN COALESCE(s.n, 0) = 0 THEN 0.0 WHEN s.lo = s.hi THEN CAST(s.lo AS DOUBLE)
+            ELSE CAST(s.total AS DOUBLE) / s.n END AS baseline_mean,
+       CASE WHEN COALESCE(s.n, 0) < 2 OR s.lo = s.hi THEN 0.0 ELSE s.sd END AS baseline_stddev,
+       CAST(COALESCE(s.n, 0) AS INTEGER) AS sample_count
+FROM g LEFT JOIN s ON s.customer_id = g.customer_id AND s.metric = g.metric
+"""
+
+# The value of 2026-12-31 scored against VOLUME_BASELINE_SQL, threshold 3; statistics rounded
+# by floor(x * 100 + 0.5) / 100 after grading.
+ZSCORE_ANOMALIES_SQL = f"""
+WITH q AS ({METERED_EVENTS_SQL}),
+b AS ({VOLUME_BASELINE_SQL}),
+lo AS (SELECT customer_id, metric, MIN(value) AS lo FROM (
+         SELECT customer_id, metric, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+                CASE WHEN any_value(aggregation) = 'MAX' THEN MAX(quantity) ELSE SUM(quantity) END AS value
+         FROM q WHERE "timestamp" >= TIMESTAMPTZ '2026-12-01 00:00:00+00'
+           AND "timestamp" < TIMESTAMPTZ '2026-12-31 00:00:00+00' GROUP BY 1, 2, 3) GROUP BY 1, 2),
+c AS (SELECT customer_id, metric,
+             CASE WHEN any_value(aggregation) = 'MAX' THEN MAX(quantity) ELSE SUM(quantity) END AS cur
+      FROM q WHERE "timestamp" BETWEEN TIMESTAMPTZ '2026-12-31 00:00:00+00' AND TIMESTAMPTZ '2026-12-31 23:59:59.999+00'
+      GROUP BY 1, 2),
+z AS (SELECT b.*, COALESCE(c.cur, 0) AS cur,
+             CASE WHEN b.sample_count = 0 THEN 0.0
+                  WHEN b.baseline_stddev = 0 THEN
+                    CASE WHEN COALESCE(c.cur, 0) = lo.lo THEN 0.0
+                         WHEN COALESCE(c.cur, 0) > lo.lo THEN 'Infinity'::DOUBLE ELSE '-Infinity'::DOUBLE END
+                  ELSE (CAST(COALESCE(c.cur, 0) AS DOUBLE) - b.baseline_mean) / b.baseline_stddev END AS z
+      FROM b LEFT JOIN c ON c.customer_id = b.customer_id AND c.metric = b.metric
+      LEFT JOIN lo ON lo.customer_id = b.customer_id AND lo.metric = b.metric)
+SELECT z.customer_id, z.metric, TIMESTAMPTZ '2026-12-31 00:00:00+00' AS period_start,
+       TIMESTAMPTZ '2026-12-31 23:59:59.999+00' AS period_end, CAST(z.cur AS DOUBLE) AS current_value,
+       floor(z.baseline_mean * 100 + 0.5) / 100 AS baseline_mean,
+       floor(z.baseline_stddev * 100 + 0.5) / 100 AS baseline_stddev, z.sample_count,
+       CASE WHEN isinf(z.z) THEN z.z ELSE floor(z.z * 100 + 0.5) / 100 END AS z_score,
+       abs(z.z) >= 3 AS is_anomaly,
+       CASE WHEN abs(z.z) >= 3 THEN 'critical' WHEN abs(z.z) >= 1.98 THEN 'warning' ELSE 'normal' END AS severity,
+       m.unit
+FROM z JOIN metric_catalog m ON m.code = z.metric
+"""
+
+# api_calls per customer and endpoint text in November 2026, ranked largest first.
+USAGE_BY_DIMENSION_SQL = f"""
+WITH e AS (SELECT customer_id,
+                  COALESCE(NULLIF(json_extract_string(properties, '$.endpoint'), ''), '(empty)') AS dimension_value
+           FROM usage_events WHERE event_type = 'api_request'
+             AND "timestamp" BETWEEN TIMESTAMPTZ '2026-11-01 00:00:00+00' AND TIMESTAMPTZ '2026-11-30 23:59:59.999+00'),
+g AS (SELECT customer_id, dimension_value, CAST(COUNT(*) AS DECIMAL(24,6)) AS value FROM e GROUP BY 1, 2)
+SELECT customer_id, dimension_value, value,
+       CAST(SUM(value) OVER (PARTITION BY customer_id) AS DECIMAL(24,6)) AS total,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY value DESC, dimension_value ASC) AS INTEGER) AS rank
+FROM g
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "usage_count": USAGE_COUNT_SQL,
     "usage_sum": USAGE_SUM_SQL,
@@ -145,4 +211,7 @@ ORACLE_SQL: dict[str, str] = {
     "key_validity": KEY_VALIDITY_SQL,
     "late_usage_after_billing": LATE_USAGE_AFTER_BILLING_SQL,
     "check_billing_periods": CHECK_BILLING_PERIODS_SQL,
+    "volume_baseline": VOLUME_BASELINE_SQL,
+    "zscore_anomalies": ZSCORE_ANOMALIES_SQL,
+    "usage_by_dimension": USAGE_BY_DIMENSION_SQL,
 }
