@@ -23,6 +23,24 @@ BUCKET_SECONDS = 3600
 EVENTS_PATH = "/v1/events"
 
 
+def left_join_present(df: DataFrame, other: DataFrame, key: str, other_key: str) -> DataFrame:
+    """``df`` left-joined to ``other`` on ``df[key] == other[other_key]``, joining only rows
+    whose key is present. Rows with a null key can never match; sending them through a
+    sort-merge join would put all of them in the single partition null hashes to, so they
+    bypass the join with null lookup columns instead.
+
+    A stream keeps the single join (a stream-static lookup per micro-batch): splitting it
+    would duplicate any stateful operator upstream, which Structured Streaming forbids.
+    """
+    if df.isStreaming:
+        return df.join(other, df[key] == other[other_key], "left")
+    present = df.where(F.col(key).isNotNull())
+    absent = df.where(F.col(key).isNull())
+    joined = present.join(other, present[key] == other[other_key], "left")
+    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields]
+    return joined.unionByName(absent.select("*", *fill))
+
+
 def key_validity(changes: DataFrame) -> DataFrame:
     """One validity interval per provisioned key: owner, name and limit from its earliest
     provision; valid until the earliest revoke at or after that provision."""
@@ -48,7 +66,7 @@ def with_keys(requests: DataFrame, validity: DataFrame) -> DataFrame:
     v = small(validity.select(F.col("key_hash").alias("_kh"), F.col("customer_id").alias("k_customer"),
                               F.col("rate_limit").alias("k_limit"), F.col("valid_from").alias("k_from"),
                               F.col("valid_to").alias("k_to")), 5_000_000)
-    j = requests.join(v, requests["key_hash"] == v["_kh"], "left").drop("_kh")
+    j = left_join_present(requests, v, "key_hash", "_kh").drop("_kh")
     ok = F.coalesce(valid_at(F.col("requested_at"), F.col("k_from"), F.col("k_to")), F.lit(False))
     return j.select("*", ok.alias("key_valid"),
                     F.when(ok, F.col("k_customer")).alias("key_customer_id"))
@@ -68,7 +86,7 @@ def with_scope(keyed: DataFrame, customers: DataFrame) -> DataFrame:
     request's batch events name a customer other than the valid key's (null without a
     valid key or batch). ``customers`` is :func:`batch_customers`; the lookup is a plain
     join against it, so it also runs on a stream of requests."""
-    j = keyed.join(customers, keyed["batch_id"] == customers["_b"], "left")
+    j = left_join_present(keyed, customers, "batch_id", "_b")
     kc = F.col("key_customer_id")
     empty = F.array().cast("array<struct<customer_id:string,n:bigint>>")
     foreign = F.aggregate(F.filter(F.coalesce(F.col("_customers"), empty), lambda c: c["customer_id"] != kc),
@@ -140,7 +158,7 @@ def counted_requests(authorized: DataFrame, schema: DataFrame) -> DataFrame:
     envelope schema (those are rejected before the limiter)."""
     bad = schema.where(~F.col("schema_ok")).select(F.col("batch_id").alias("_bb"))
     a = authorized.where(F.col("outcome") == "allowed")
-    a = a.join(bad, a["batch_id"] == bad["_bb"], "left").where(
+    a = left_join_present(a, bad, "batch_id", "_bb").where(
         ~(is_events_post(F.col("method"), F.col("url")) & F.col("_bb").isNotNull())).drop("_bb")
     return a.select("request_id", F.col("key_customer_id").alias("customer_id"), "requested_at",
                     F.col("k_limit").alias("rate_limit"))
@@ -170,9 +188,9 @@ def key_access_audit(authorized: DataFrame, schema: DataFrame, decisions: DataFr
     """Per non-empty key and UTC day: requests by final outcome (the six counts add up)."""
     bad = schema.where(~F.col("schema_ok")).select(F.col("batch_id").alias("_bb"))
     d = decisions.select(F.col("request_id").alias("_dr"), F.col("allowed").alias("_allowed"))
-    a = (authorized.where(non_empty(F.col("key_hash")))
-         .join(bad, authorized["batch_id"] == bad["_bb"], "left")
-         .join(d, authorized["request_id"] == d["_dr"], "left"))
+    keyed = authorized.where(non_empty(F.col("key_hash")))
+    a = left_join_present(keyed, bad, "batch_id", "_bb")
+    a = a.join(d, a["request_id"] == d["_dr"], "left")
     cat = (F.when(F.col("outcome") == "public", F.lit("public"))
            .when(is_events_post(F.col("method"), F.col("url")) & F.col("_bb").isNotNull(), F.lit("bad_batch"))
            .when(F.col("status") == 401, F.lit("invalid_key"))
