@@ -34,6 +34,14 @@ def daily_sketches(metered_rows: DataFrame) -> DataFrame:
             .agg(F.hll_sketch_agg("customer_id", HLL_LG_K).alias("sketch")))
 
 
+def monthly_active_customers(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers per metric and calendar month, by merging the daily
+    sketches of :func:`daily_sketches` (no event is read twice)."""
+    return (sketches.groupBy("metric", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).cast("int").alias("active_days"),
+                 F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("active_customers")))
+
+
 def daily_quantiles(daily: DataFrame) -> DataFrame:
     """Approximate p50/p90/p99 of customers' daily values per metric and date."""
     q = F.percentile_approx(F.col("value").cast("double"), list(QUANTILES), QUANTILE_ACCURACY)

@@ -17,6 +17,13 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     return AP.active_customers(U.metered(t.usage_events, MetricCatalog.from_frame(t.metric_catalog)))
 
 
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per metric and month, merged from daily sketches."""
+    t = Tables(spark, folder)
+    sketches = AP.daily_sketches(U.metered(t.usage_events, MetricCatalog.from_frame(t.metric_catalog)))
+    return AP.monthly_active_customers(sketches)
+
+
 def approx_daily_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 of customers' daily values per metric and day."""
     t = Tables(spark, folder)
