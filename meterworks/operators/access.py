@@ -23,17 +23,27 @@ BUCKET_SECONDS = 3600
 EVENTS_PATH = "/v1/events"
 
 
-def left_join_present(df: DataFrame, other: DataFrame, key: str, other_key: str) -> DataFrame:
-    """``df`` left-joined to ``other`` on ``df[key] == other[other_key]``, joining only rows
-    whose key is present. Rows with a null key can never match; sending them through a
-    sort-merge join would put all of them in the single partition null hashes to, so they
-    bypass the join with null lookup columns instead.
-
-    A stream keeps the single join (a stream-static lookup per micro-batch): splitting it
-    would duplicate any stateful operator upstream, which Structured Streaming forbids.
+#: Lookup tables (keys, batches) up to this many rows are broadcast after a count.
+BROADCAST_LOOKUP_ROWS = 5_000_000
+
+
+def left_join_present(df: DataFrame, other: DataFrame, key: str, other_key: str,
+                      broadcast_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
+    """``df`` left-joined to the lookup ``other`` on ``df[key] == other[other_key]``.
+
+    A lookup whose checked size allows is broadcast: each row is matched where it
+    lies, so rows with a null key (requests without a key or batch) cost nothing.
+    A larger lookup is joined only by rows whose key is present; null-key rows can
+    never match and would otherwise all land in the one partition null hashes to,
+    so they bypass the join with null lookup columns.
+
+    A stream keeps the single join (a stream-static lookup per micro-batch): splitting
+    it would duplicate any stateful operator upstream, which Structured Streaming forbids.
     """
     if df.isStreaming:
         return df.join(other, df[key] == other[other_key], "left")
+    if other.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        return df.join(F.broadcast(other), df[key] == other[other_key], "left")
     present = df.where(F.col(key).isNotNull())
     absent = df.where(F.col(key).isNull())
     joined = present.join(other, present[key] == other[other_key], "left")
@@ -41,6 +51,19 @@ def left_join_present(df: DataFrame, other: DataFrame, key: str, other_key: str)
     return joined.unionByName(absent.select("*", *fill))
 
 
+def batch_lookup(checked_batches: DataFrame, batch_events: DataFrame) -> DataFrame:
+    """One row per batch: its envelope verdict and its events' named customers with counts.
+
+    ``checked_batches`` has batch_id and schema_ok; ``batch_events`` has batch_id and
+    customer_id. A batch holds at most 1,000 listed events, so each list is bounded.
+    """
+    per = (batch_events.where(F.col("customer_id").isNotNull())
+           .groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("batch_id").agg(F.collect_list(F.struct("customer_id", "n")).alias("_customers")))
+    return (checked_batches.select("batch_id", "schema_ok").join(per, "batch_id", "left")
+            .select(F.col("batch_id").alias("_b"), "schema_ok", "_customers"))
+
+
 def key_validity(changes: DataFrame) -> DataFrame:
     """One validity interval per provisioned key: owner, name and limit from its earliest
     provision; valid until the earliest revoke at or after that provision."""
@@ -73,8 +96,7 @@ def with_keys(requests: DataFrame, validity: DataFrame) -> DataFrame:
 
 
 def batch_customers(batch_events: DataFrame) -> DataFrame:
-    """Per batch: its events' named customers with counts (a batch holds at most 1,000
-    events, so each list is bounded)."""
+    """Per batch: its events' named customers with counts (see :func:`batch_lookup`)."""
     per = (batch_events.where(F.col("customer_id").isNotNull())
            .groupBy("batch_id", "customer_id").agg(F.count(F.lit(1)).alias("n")))
     return per.groupBy(F.col("batch_id").alias("_b")).agg(
@@ -86,7 +108,7 @@ def with_scope(keyed: DataFrame, customers: DataFrame) -> DataFrame:
     request's batch events name a customer other than the valid key's (null without a
     valid key or batch). ``customers`` is :func:`batch_customers`; the lookup is a plain
     join against it, so it also runs on a stream of requests."""
-    j = left_join_present(keyed, customers, "batch_id", "_b")
+    j = left_join_present(keyed, customers.select("_b", "_customers"), "batch_id", "_b")
     kc = F.col("key_customer_id")
     empty = F.array().cast("array<struct<customer_id:string,n:bigint>>")
     foreign = F.aggregate(F.filter(F.coalesce(F.col("_customers"), empty), lambda c: c["customer_id"] != kc),

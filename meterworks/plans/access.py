@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterworks.operators import access as X
 
+from meterworks.session import cut_lineage
 from meterworks.sources import batches as SB
 from meterworks.sources.tables import Tables
 
@@ -24,11 +25,20 @@ class _Access:
         self.validity = X.key_validity(self.t.api_key_changes)
         self.keyed = X.with_keys(self.requests, self.validity)
 
+    def lookup(self) -> DataFrame:
+        """Raw batches parsed once per job into a small per-batch table (verdict and
+        named customers), materialised so every lookup reads it instead of the bodies."""
+        if getattr(self, "_lookup", None) is None:
+            checked = SB.with_schema_check(self.batches)
+            events = SB.explode_events(checked).select("batch_id", "customer_id")
+            self._lookup = cut_lineage(X.batch_lookup(checked, events))
+        return self._lookup
+
     def schema(self) -> DataFrame:
-        return SB.check_batch_schema(self.batches)
+        return self.lookup().select(F.col("_b").alias("batch_id"), "schema_ok")
 
     def customers(self) -> DataFrame:
-        return X.batch_customers(SB.read_event_batches(self.batches).select("batch_id", "customer_id"))
+        return self.lookup().select("_b", "_customers")
 
     def scope(self) -> DataFrame:
         return X.batch_scope(self.keyed, self.customers())

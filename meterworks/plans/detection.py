@@ -213,7 +213,7 @@ def baseline_backfill(spark: SparkSession, folder: str, first=D.RANGE_START, las
     """
     d = _Detect(spark, folder, metric)
     first, last = to_date(first), to_date(last)
-    vectors = d.vectors(first - _dt.timedelta(days=days), last)
+    vectors = cut_lineage(d.vectors(first - _dt.timedelta(days=days), last))
     built = PT.rolling_weekday_baselines(vectors, metric, first, last, days).select(
         *PT.KEY, "vector", "avg_volume", F.to_timestamp(F.col("date").cast("string")).alias("updated_at"))
     versions = d.versions().where(F.col("metric") == metric).unionByName(built)
