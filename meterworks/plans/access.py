@@ -30,8 +30,7 @@ class _Access:
         named customers), materialised so every lookup reads it instead of the bodies."""
         if getattr(self, "_lookup", None) is None:
             checked = SB.with_schema_check(self.batches)
-            events = SB.explode_events(checked).select("batch_id", "customer_id")
-            self._lookup = cut_lineage(X.batch_lookup(checked, events))
+            self._lookup = cut_lineage(X.batch_lookup(checked, SB.listed_customers(checked)))
         return self._lookup
 
     def schema(self) -> DataFrame:

@@ -115,7 +115,7 @@ def anomaly_sweep(spark: SparkSession, folder: str, first=D.SWEEP_START, last=D.
 def hourly_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's normalised 24-slot hourly shape per metric and UTC date."""
     d = _Detect(spark, folder)
-    return PT.day_vectors(d.events, d.catalog)
+    return PT.day_vectors(d.events, d.catalog).drop("day_value")
 
 
 def vectors_for_range(spark: SparkSession, folder: str, metric: str = "api_calls", first=D.RANGE_START,

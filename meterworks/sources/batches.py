@@ -91,6 +91,14 @@ def explode_events(checked: DataFrame) -> DataFrame:
         props.alias("_props"))
 
 
+def listed_customers(checked: DataFrame) -> DataFrame:
+    """(batch_id, customer_id) for every listed event whose customer_id is a string.
+
+    Reads only the already-parsed list (no second parse of the body)."""
+    ids = F.transform("_events", lambda e: J.string_value(J.field(e, "customer_id")))
+    return checked.select("batch_id", F.explode(ids).alias("customer_id")).where(F.col("customer_id").isNotNull())
+
+
 READ_COLUMNS = ["batch_id", "received_at", "pos", "readable", "transaction_id", "customer_id", "event_type",
                 "timestamp", "properties"]
 
