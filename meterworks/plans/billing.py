@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog, PricingCatalog
 from meterworks.plans import defaults as D
 from meterworks.session import scratch_dir
-from meterworks.sources.tables import Tables
+from meterworks.sources.tables import Tables, read_if_exists
 
 
 class _Billing:
@@ -106,7 +104,7 @@ def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, wor
     b = _Billing(spark, folder, generated_at=run_at)
     ledger = b.t.invoice_ledger
     ledger_dir = f"{workspace}/ledger"
-    appended = _read_if_exists(spark, ledger_dir, ledger.schema)
+    appended = read_if_exists(spark, ledger_dir)
     if appended is not None:
         ledger = ledger.unionByName(appended.select(*ledger.columns))
     lines = b.lines()
@@ -127,15 +125,6 @@ def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, wor
     return due_rows
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema=None):
-    """Parquet folder as a DataFrame, or None when nothing was written there yet."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def check_billing_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-billing checks of every distinct period: copies, inversion, overlaps, events."""
     t = Tables(spark, folder)

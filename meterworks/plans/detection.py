@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import to_date, to_datetime, weekday_name
+from meterworks.functions.times import to_date, to_datetime
 from meterworks.operators import anomaly as A
 from meterworks.operators import patterns as PT
 from meterworks.operators import reports as R
@@ -16,7 +16,7 @@ from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog
 from meterworks.plans import defaults as D
 from meterworks.session import cut_lineage, scratch_dir
-from meterworks.sources.tables import Tables
+from meterworks.sources.tables import Tables, read_if_exists
 
 
 class _Detect:
@@ -60,8 +60,7 @@ class _Detect:
     def versions(self) -> DataFrame:
         v = self.t.baseline_versions
         if self.store_dir:
-            from meterworks.plans.billing import _read_if_exists
-            extra = _read_if_exists(self.spark, self.store_dir)
+            extra = read_if_exists(self.spark, self.store_dir)
             if extra is not None:
                 v = v.unionByName(extra.select(*v.columns))
         return v

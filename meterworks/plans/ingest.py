@@ -15,7 +15,7 @@ from meterworks.plans import defaults as D
 from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources import batches as SB
 from meterworks.sources.archive import archive_as_batches, archive_events_flat
-from meterworks.sources.tables import Tables
+from meterworks.sources.tables import Tables, read_if_exists
 
 EVENT_COLUMNS = ["transaction_id", "customer_id", "event_type", "timestamp", "properties", "ingested_at"]
 
@@ -109,8 +109,7 @@ def _ingest(spark, folder, workspace=None, run_id=None) -> Ingest:
     t = Tables(spark, folder)
     ing = Ingest(spark, t.event_batches, t.usage_events, workspace, run_id)
     if workspace:
-        from meterworks.plans.billing import _read_if_exists
-        extra = _read_if_exists(spark, f"{workspace}/events")
+        extra = read_if_exists(spark, f"{workspace}/events")
         if extra is not None:
             earlier = extra.where(F.col("run_id") != ing.run_id).select(*EVENT_COLUMNS)
             ing.history_events = t.usage_events.unionByName(earlier)

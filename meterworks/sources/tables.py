@@ -106,6 +106,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet folder as a DataFrame, or None when nothing was written there yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class Tables:
     """Lazy accessors for the tables of one folder."""
 
