@@ -128,8 +128,9 @@ def authorize(scoped: DataFrame) -> DataFrame:
     """Authentication outcome and status per request (see :func:`with_scope`), in rule order."""
     path = url_path(F.col("url"))
     kc = F.col("key_customer_id")
-    mismatch = ((non_empty(F.col("query_customer_id")) & (F.col("query_customer_id") != kc))
-                | (non_empty(F.col("body_customer_id")) & (F.col("body_customer_id") != kc)))
+    # Null-safe: a named customer differs from a key that has no customer.
+    mismatch = ((non_empty(F.col("query_customer_id")) & ~F.col("query_customer_id").eqNullSafe(kc))
+                | (non_empty(F.col("body_customer_id")) & ~F.col("body_customer_id").eqNullSafe(kc)))
     outcome = (F.when(is_public_path(path), F.lit("public"))
                .when(~non_empty(F.col("key_hash")), F.lit("missing_key"))
                .when(~F.col("key_valid"), F.lit("invalid_key"))
