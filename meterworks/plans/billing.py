@@ -115,7 +115,7 @@ def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, wor
     run_dir = f"{workspace}/runs/run_at={tag}"
     # Materialise the due set first: once the ledger grows, recomputing it would bill nothing.
     due.write.mode("overwrite").parquet(f"{run_dir}/run_summary")
-    due_rows = spark.read.parquet(f"{run_dir}/run_summary")
+    due_rows = spark.read.schema(due.schema).parquet(f"{run_dir}/run_summary")
     keys = due_rows.select(*P.PERIOD)
     inv.join(keys, P.PERIOD, "left_semi").write.mode("overwrite").parquet(f"{run_dir}/invoices")
     lines.join(keys, P.PERIOD, "left_semi").write.mode("overwrite").parquet(f"{run_dir}/invoice_lines")

@@ -107,8 +107,9 @@ def anomaly_sweep(spark: SparkSession, folder: str, first=D.SWEEP_START, last=D.
     d = _Detect(spark, folder)
     rows = A.anomaly_sweep(d.events, d.catalog, to_date(first), to_date(last), baseline_days, threshold)
     out = f"{workspace or scratch_dir(spark, 'anomalies')}/anomalies"
-    rows.select(*A.SWEEP_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(out)
-    return spark.read.parquet(out).select(*A.SWEEP_COLUMNS)
+    rows = rows.select(*A.SWEEP_COLUMNS)
+    rows.write.mode("overwrite").partitionBy("date").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select(*A.SWEEP_COLUMNS)
 
 
 def hourly_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +172,8 @@ def baseline_refresh(spark: SparkSession, folder: str, today=D.TODAY, days: int
     built = weekday_baselines(spark, folder, today, days, metric)
     append_baselines(built, store_dir, to_datetime(build_at))
     d = _Detect(spark, folder, metric, store_dir=store_dir)
-    saved = spark.read.parquet(f"{store_dir}/built_at={to_datetime(build_at).strftime('%Y%m%dT%H%M%S')}")
+    saved = spark.read.schema(d.t.baseline_versions.schema).parquet(
+        f"{store_dir}/built_at={to_datetime(build_at).strftime('%Y%m%dT%H%M%S')}")
     counts = built.select(*PT.KEY, "days_used")
     return PT.build_report(saved.join(counts, PT.KEY), d.customers, metric)
 
@@ -303,6 +305,6 @@ def detection_run(spark: SparkSession, folder: str, date=D.TODAY, baseline_days:
                         (checks.select(*PT.CHECK_COLUMNS), "fraud_checks"), (alerts, "alerts")):
         (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{workspace}/{name}"))
-    back = spark.read.parquet(f"{workspace}/alerts").where(F.col("date") == F.lit(day))
+    back = spark.read.schema(alerts.schema).parquet(f"{workspace}/alerts").where(F.col("date") == F.lit(day))
     return back.select("customer_id", "metric", "date", "alert_type", "severity", "z_score", "similarity",
                        "volume_change_percent")

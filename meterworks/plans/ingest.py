@@ -75,8 +75,9 @@ class Ingest:
             self.workspace = scratch_dir(self.spark, "ingest")
         keep = ["batch_id", "received_at", "pos", "transaction_id", "customer_id", "event_type", "timestamp",
                 "properties", "status", "reason"]
-        self.labelled().select(*keep).write.mode("overwrite").parquet(self._dir("statuses"))
-        rows = self.spark.read.parquet(self._dir("statuses"))
+        labelled = self.labelled().select(*keep)
+        labelled.write.mode("overwrite").parquet(self._dir("statuses"))
+        rows = self.spark.read.schema(labelled.schema).parquet(self._dir("statuses"))
         accepted = rows.where(F.col("status") == "accepted")
         write_events_table(I.stored_rows(accepted), self._dir("events"))
         (I.archive_objects(accepted)
@@ -169,7 +170,8 @@ def write_events(spark: SparkSession, folder: str, workspace: str | None = None,
     the rows it added, read back."""
     ing = _ingest(spark, folder, workspace, run_id)
     ing.run()
-    return spark.read.parquet(ing._dir("events")).select(*EVENT_COLUMNS, "event_date")
+    schema = I.stored_rows(ing.parsed().where(F.lit(False)).withColumn("status", F.lit(None))).schema
+    return spark.read.schema(schema).parquet(ing._dir("events")).select(*EVENT_COLUMNS, "event_date")
 
 
 def archive_events(spark: SparkSession, folder: str, workspace: str | None = None,
@@ -195,8 +197,9 @@ def replay_archive(spark: SparkSession, folder: str, first=None, last=None, work
     ws = workspace or scratch_dir(spark, "replay")
     keep = ["batch_id", "received_at", "pos", "transaction_id", "customer_id", "event_type", "timestamp",
             "properties", "status", "reason"]
-    rows.select(*keep).write.mode("overwrite").parquet(f"{ws}/statuses")
-    back = spark.read.parquet(f"{ws}/statuses")
+    rows = rows.select(*keep)
+    rows.write.mode("overwrite").parquet(f"{ws}/statuses")
+    back = spark.read.schema(rows.schema).parquet(f"{ws}/statuses")
     write_events_table(I.stored_rows(back.where(F.col("status") == "accepted")), f"{ws}/events")
     return back.select(F.col("batch_id").alias("object_key"), "pos", "transaction_id", "customer_id", "status",
                        "reason")

@@ -123,3 +123,31 @@ def test_report_counts_add_up(spark):
     assert rep["b001"].rejected and rep["b001"].accepted == 0 and rep["b001"].failures == []
     stored = I.stored_rows(rows.where(F.col("status") == "accepted")).collect()[0]
     assert stored.ingested_at == NOW.replace(tzinfo=None) and stored.event_date == NOW.date()
+
+
+def test_empty_input_writes_no_event_files(spark, workspace):
+    import os
+    from meterworks.plans.ingest import write_events_table
+    empty = frame(spark, "usage_events", []).select(
+        "transaction_id", "customer_id", "event_type", "timestamp", "properties", "ingested_at",
+        F.to_date("timestamp").alias("event_date"))
+    path = f"{workspace}/events"
+    write_events_table(empty, path)
+    files = [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
+    assert files == []
+    assert spark.read.schema(empty.schema).parquet(path).count() == 0
+
+
+def test_stored_files_are_sorted_within_dates(spark, workspace):
+    from meterworks.plans.ingest import write_events_table
+    rows = [event(f"t{i}", f"c{i % 3}", "api_request" if i % 2 else "storage", ts(2026, 12, 1 + i % 2, i % 24), {})
+            for i in range(40)]
+    df = frame(spark, "usage_events", rows).select("*", F.to_date("timestamp").alias("event_date"))
+    path = f"{workspace}/sorted"
+    write_events_table(df, path, partitions=3)
+    back = spark.read.parquet(path).select("*", F.input_file_name().alias("f")).collect()
+    by_file = {}
+    for r in back:
+        by_file.setdefault(r.f, []).append((r.customer_id, r.event_type, r.timestamp))
+    assert sum(len(v) for v in by_file.values()) == 40
+    assert all(v == sorted(v) for v in by_file.values())
