@@ -15,6 +15,7 @@ from meterworks.functions import json as J
 from meterworks.functions.numbers import QTY
 from meterworks.functions.times import to_datetime
 from meterworks.operators.catalog import MetricCatalog, small
+from meterworks.session import cut_lineage
 
 EMPTY_DIMENSION = "(empty)"
 
@@ -130,20 +131,45 @@ def usage_single_metric(events: DataFrame, catalog: MetricCatalog, metric: str,
             .select("customer_id", F.lit(metric).alias("metric"), value.alias("value")))
 
 
+def rank_within(df: DataFrame, key: str, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Adds ``rank`` (1, 2, ... in ``order``) within each ``key`` without a window per key.
+
+    The rows are range-partitioned and sorted on (key, order), so one key's rows
+    may span several tasks; each row's position in its task is read from
+    ``monotonically_increasing_id`` (contiguous within a task), and the rows the
+    same key holds in earlier tasks come from a small per-(key, task) count table.
+    A key holding a third of all rows is thus ranked by many tasks, not one.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+    # Materialised once: both branches below must see the same partitioning and ids.
+    tagged = cut_lineage(ordered.select("*", F.spark_partition_id().alias("_part"),
+                                        F.monotonically_increasing_id().alias("_row")))
+    spans = tagged.groupBy(key, "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.select(key, "_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (tagged.join(offsets, [key, "_part"])
+            .select("*", (F.col("_off") + F.col("_row") - F.col("_first") + 1).cast("int").alias("rank"))
+            .drop("_part", "_row", "_first", "_off"))
+
+
 def usage_by_dimension(events: DataFrame, catalog: MetricCatalog, metric: str, dimension: str,
                        start=None, end=None) -> DataFrame:
     """Per customer and dimension value: the metric value, the customer's total of the
-    group values, and a rank (largest first, ties by dimension value)."""
+    group values, and a rank (largest first, ties by dimension value).
+
+    Totals are a grouped sum joined back; ranks come from :func:`rank_within`, so a
+    customer with very many distinct values is not sorted in a single task.
+    """
     m = catalog.get(metric)
     rows = metered(scan_events(events, None, [m.event_type], start, end), MetricCatalog([m]),
                    dimension=dimension)
     groups = rows.groupBy("customer_id", "dimension_value", "aggregation").agg(metric_value().alias("value"))
-    by_customer = Window.partitionBy("customer_id")
-    ranked = Window.partitionBy("customer_id").orderBy(F.col("value").desc(), F.col("dimension_value").asc())
-    return groups.select(
-        "customer_id", "dimension_value", "value",
-        F.sum("value").over(by_customer).cast(QTY).alias("total"),
-        F.row_number().over(ranked).alias("rank"))
+    groups = groups.select("customer_id", "dimension_value", "value")
+    totals = groups.groupBy("customer_id").agg(F.sum("value").cast(QTY).alias("total"))
+    ranked = rank_within(groups, "customer_id", [F.col("value").desc(), F.col("dimension_value").asc()])
+    return ranked.join(totals, "customer_id").select("customer_id", "dimension_value", "value", "total", "rank")
 
 
 def usage_by_event_type(events: DataFrame, start=None, end=None) -> DataFrame:

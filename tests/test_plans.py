@@ -35,3 +35,20 @@ def test_metered_scan_pushes_event_types(spark, data_dir):
     plan = formatted(usage.daily_usage(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"PushedFilters: \[In\(event_type, \[", plan)
     assert "ReadSchema: struct<customer_id:string,event_type:string,timestamp:timestamp,properties:string>" in plan
+
+
+def test_rank_within_spreads_a_hot_key_and_matches_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from meterworks.operators.usage import rank_within
+    rows = [("hot", f"d{i:04d}", i % 37) for i in range(3000)] + [(f"c{i}", f"d{i}", i % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id string, dimension_value string, value int")
+    order = [F.col("value").desc(), F.col("dimension_value").asc()]
+    got = rank_within(df, "customer_id", order, partitions=8)
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    expected = df.select("*", F.row_number().over(w).alias("rank"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    hot_tasks = (df.repartitionByRange(8, F.col("customer_id"), *order)
+                 .where(F.col("customer_id") == "hot").select(F.spark_partition_id()).distinct().count())
+    assert hot_tasks > 1
