@@ -151,3 +151,14 @@ def test_stored_files_are_sorted_within_dates(spark, workspace):
         by_file.setdefault(r.f, []).append((r.customer_id, r.event_type, r.timestamp))
     assert sum(len(v) for v in by_file.values()) == 40
     assert all(v == sorted(v) for v in by_file.values())
+
+
+def test_history_window_edges_with_many_copies(spark):
+    arrivals = spark.createDataFrame(
+        [("b", 0, "x", NOW), ("b", 1, "y", NOW), ("b", 2, "z", NOW), ("b", 3, "w", NOW)],
+        "batch_id string, pos int, transaction_id string, received_at timestamp")
+    copies = [("x", NOW - dt.timedelta(days=30))] * 50 + [("x", NOW + dt.timedelta(seconds=1))] * 50
+    copies += [("y", NOW - dt.timedelta(days=30) + dt.timedelta(milliseconds=1)), ("z", NOW), ("w", NOW - dt.timedelta(days=45))]
+    history = spark.createDataFrame(copies, "transaction_id string, accepted_at timestamp")
+    got = {r.transaction_id: r.seen for r in I.seen_in_history(arrivals, history).collect()}
+    assert got == {"x": False, "y": True, "z": True, "w": False}
