@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import QTY, half_up
 from meterworks.operators.catalog import MetricCatalog
-from meterworks.operators.usage import metered, time_range
+from meterworks.operators.usage import events_between, metered
 
 WARNING_SHARE = 0.66
 
@@ -55,8 +55,7 @@ def _customer_metric_grid(customers: DataFrame, catalog: MetricCatalog) -> DataF
 
 
 def _daily(events: DataFrame, catalog: MetricCatalog, start, end, half_open: bool) -> DataFrame:
-    rows = metered(events.where(time_range(F.col("timestamp"), start, end,
-                                           "half_open" if half_open else "closed")), catalog)
+    rows = metered(events_between(events, start, end, "half_open" if half_open else "closed"), catalog)
     return (rows.groupBy("customer_id", "metric", "aggregation", F.to_date("timestamp").alias("date"))
             .agg(F.when(F.col("aggregation") == "MAX", F.max("quantity")).otherwise(F.sum("quantity"))
                  .cast(QTY).alias("value")).drop("aggregation"))
@@ -83,7 +82,7 @@ def zscore_anomalies(events: DataFrame, customers: DataFrame, catalog: MetricCat
     if not 1 <= threshold <= 10:
         raise ValueError("threshold must be 1-10")
     base = volume_baseline(events, customers, catalog, period_start, days)
-    rows = metered(events.where(time_range(F.col("timestamp"), period_start, period_end)), catalog)
+    rows = metered(events_between(events, period_start, period_end), catalog)
     cur = (rows.groupBy("customer_id", "metric", "aggregation")
            .agg(F.when(F.col("aggregation") == "MAX", F.max("quantity")).otherwise(F.sum("quantity"))
                 .cast(QTY).alias("_cur")).drop("aggregation"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterworks.functions.numbers import half_up
 from meterworks.functions.times import WEEKDAYS, weekday_name
 from meterworks.operators.catalog import MetricCatalog
-from meterworks.operators.usage import metered, time_range
+from meterworks.operators.usage import events_between, metered
 
 HOURS = 24
 SIMILARITY_THRESHOLD = 0.9
@@ -38,8 +38,7 @@ def day_vectors(events: DataFrame, catalog: MetricCatalog, start=None, end=None)
     ``day_value`` is the day's own value (for MAX metrics the true daily maximum,
     which can differ from the sum of hourly maxima). One hash aggregation.
     """
-    rows = metered(events if start is None and end is None
-                   else events.where(time_range(F.col("timestamp"), start, end)), catalog)
+    rows = metered(events_between(events, start, end), catalog)
     rows = rows.select("customer_id", "metric", "aggregation", F.to_date("timestamp").alias("date"),
                        F.hour("timestamp").alias("_h"), "quantity")
     is_max = F.col("aggregation") == "MAX"

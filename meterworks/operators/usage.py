@@ -44,19 +44,36 @@ def _where(df: DataFrame, cond: Column | None) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
+def events_between(events: DataFrame, start=None, end=None, mode: str = "closed") -> DataFrame:
+    """Events with ``timestamp`` in a range (see :func:`time_range`).
+
+    When the events carry the ``event_date`` partition column of the stored table,
+    the matching date bounds are added as well, so whole date folders are pruned
+    before any file is opened (a timestamp predicate alone only skips row groups).
+    """
+    out = _where(events, time_range(F.col("timestamp"), start, end, mode))
+    if "event_date" in events.columns and (start is not None or end is not None):
+        lo = None if start is None else to_datetime(start).date()
+        hi = None if end is None else to_datetime(end).date()
+        if lo is not None:
+            out = out.where(F.col("event_date") >= F.lit(lo))
+        if hi is not None:
+            out = out.where(F.col("event_date") <= F.lit(hi))
+    return out
+
+
 def scan_events(events: DataFrame, customers=None, event_types=("api_request",),
                 start=None, end=None, mode: str = "closed") -> DataFrame:
     """Stored events of the given customers and exact event types within a time range.
 
     Every literal predicate is pushed to the Parquet scan."""
-    cond = time_range(F.col("timestamp"), start, end, mode)
+    cond = None
     if event_types is not None:
-        t = F.col("event_type").isin(list(event_types))
-        cond = t if cond is None else cond & t
+        cond = F.col("event_type").isin(list(event_types))
     if customers is not None:
         c = F.col("customer_id").isin(list(customers))
         cond = c if cond is None else cond & c
-    return _where(events, cond)
+    return _where(events_between(events, start, end, mode), cond)
 
 
 def metered(events: DataFrame, catalog: MetricCatalog, keep: tuple[str, ...] = (),
@@ -174,7 +191,7 @@ def usage_by_dimension(events: DataFrame, catalog: MetricCatalog, metric: str, d
 
 def usage_by_event_type(events: DataFrame, start=None, end=None) -> DataFrame:
     """Event counts per customer and exact event type, plus one total row per customer."""
-    rows = _where(events, time_range(F.col("timestamp"), start, end))
+    rows = events_between(events, start, end)
     rolled = (rows.rollup("customer_id", "event_type")
               .agg(F.count(F.lit(1)).alias("events"),
                    F.grouping("customer_id").alias("_gc"), F.grouping("event_type").alias("_ge")))
@@ -210,14 +227,14 @@ def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCata
 
 def daily_usage(events: DataFrame, catalog: MetricCatalog, start=None, end=None) -> DataFrame:
     """Metric value per customer and UTC date; dates without rows are absent."""
-    rows = metered(_where(events, time_range(F.col("timestamp"), start, end)), catalog)
+    rows = metered(events_between(events, start, end), catalog)
     return (rows.groupBy("customer_id", "metric", F.to_date("timestamp").alias("date"), "aggregation")
             .agg(metric_value().alias("value")).drop("aggregation"))
 
 
 def hourly_usage(events: DataFrame, catalog: MetricCatalog, start=None, end=None) -> DataFrame:
     """Metric value per customer, UTC date and hour of day; empty hours are absent."""
-    rows = metered(_where(events, time_range(F.col("timestamp"), start, end)), catalog)
+    rows = metered(events_between(events, start, end), catalog)
     return (rows.groupBy("customer_id", "metric", F.to_date("timestamp").alias("date"),
                          F.hour("timestamp").alias("hour"), "aggregation")
             .agg(metric_value().alias("value")).drop("aggregation"))

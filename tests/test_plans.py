@@ -52,3 +52,23 @@ def test_rank_within_spreads_a_hot_key_and_matches_a_window(spark):
     hot_tasks = (df.repartitionByRange(8, F.col("customer_id"), *order)
                  .where(F.col("customer_id") == "hot").select(F.spark_partition_id()).distinct().count())
     assert hot_tasks > 1
+
+
+def test_date_partitions_are_pruned(spark, workspace):
+    import datetime as dt
+
+    from helpers import default_catalog, event, frame, ts
+    from meterworks.operators import usage as U
+    from meterworks.operators.catalog import MetricCatalog
+    from meterworks.plans.ingest import write_events_table
+    from pyspark.sql import functions as F
+    rows = [event(f"t{d}", "c", "api_request", ts(2026, 12, d, 5), {"bytes": d}) for d in range(1, 29)]
+    df = frame(spark, "usage_events", rows).select("*", F.to_date("timestamp").alias("event_date"))
+    write_events_table(df, f"{workspace}/events")
+    stored = spark.read.parquet(f"{workspace}/events")
+    catalog = MetricCatalog.from_frame(default_catalog(spark))
+    daily = U.daily_usage(stored, catalog, ts(2026, 12, 10), ts(2026, 12, 11, 23, 59, 59, 999000))
+    plan = formatted(daily)
+    assert re.search(r"PartitionFilters: \[.*event_date", plan)
+    assert sorted(r.date for r in daily.where("metric = 'api_calls'").collect()) == [dt.date(2026, 12, 10),
+                                                                                    dt.date(2026, 12, 11)]
