@@ -36,17 +36,20 @@ def day_vectors(events: DataFrame, catalog: MetricCatalog, start=None, end=None)
     Slot h is the hour's value (count, sum, or max for MAX metrics); ``total_count``
     is the sum of the slots; ``vector`` is slots / total (24 zeros when total is 0).
     ``day_value`` is the day's own value (for MAX metrics the true daily maximum,
-    which can differ from the sum of hourly maxima). One hash aggregation.
+    the largest hourly maximum, which can differ from the sum of hourly maxima).
+
+    Two aggregations: events to hourly values (one small aggregate per event row),
+    then at most 24 hourly rows per day folded into the vector.
     """
     rows = metered(events_between(events, start, end), catalog)
-    rows = rows.select("customer_id", "metric", "aggregation", F.to_date("timestamp").alias("date"),
-                       F.hour("timestamp").alias("_h"), "quantity")
     is_max = F.col("aggregation") == "MAX"
-    slots = [F.when(is_max, F.max(F.when(F.col("_h") == h, F.col("quantity"))))
-             .otherwise(F.sum(F.when(F.col("_h") == h, F.col("quantity")))) for h in range(HOURS)]
-    day_value = F.when(is_max, F.max("quantity")).otherwise(F.sum("quantity")).cast("decimal(24,6)")
-    agg = rows.groupBy("customer_id", "metric", "aggregation", "date").agg(
-        F.array(*[F.coalesce(s, F.lit(0)).cast("decimal(38,6)") for s in slots]).alias("_slots"),
+    hourly = (rows.groupBy("customer_id", "metric", "aggregation", F.to_date("timestamp").alias("date"),
+                           F.hour("timestamp").alias("_h"))
+              .agg(F.when(is_max, F.max("quantity")).otherwise(F.sum("quantity")).alias("_v")))
+    slots = [F.sum(F.when(F.col("_h") == h, F.col("_v"))) for h in range(HOURS)]
+    day_value = F.when(is_max, F.max("_v")).otherwise(F.sum("_v")).cast("decimal(24,6)")
+    agg = hourly.groupBy("customer_id", "metric", "aggregation", "date").agg(
+        F.array(*[F.coalesce(x, F.lit(0)).cast("decimal(38,6)") for x in slots]).alias("_slots"),
         day_value.alias("day_value"))
     total = F.aggregate("_slots", F.lit(0).cast("decimal(38,6)"), lambda acc, x: (acc + x).cast("decimal(38,6)"))
     with_total = agg.select("customer_id", "metric", "date", "_slots", "day_value",
