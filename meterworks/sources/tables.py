@@ -96,6 +96,22 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Tables whose rows feed per-row JSON parsing or large aggregations.
+HEAVY_TABLES = ("usage_events", "event_batches", "event_archive", "api_requests")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer partitions
+    than there are cores (a table stored as a few large files or row groups).
+
+    Per-row work after the scan, such as parsing JSON payloads, then runs in
+    parallel. Large tables already split into many more partitions than cores and
+    are left as they are. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -103,7 +119,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     prepare(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in HEAVY_TABLES else df
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
