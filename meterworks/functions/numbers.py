@@ -43,8 +43,3 @@ def decimal_text(col: Column) -> Column:
 def grouped_quantity_text(col: Column) -> Column:
     """en-US display of a quantity: comma groups, at most 3 decimals, half away from zero."""
     return F.call_function("format_number", F.round(col.cast("decimal(38,6)"), 3), F.lit("#,##0.###"))
-
-
-def safe_divide(num: Column, den: Column) -> Column:
-    """``num / den`` as double, null when ``den`` is 0 (ANSI division would raise)."""
-    return F.when(den != 0, num.cast("double") / den.cast("double"))

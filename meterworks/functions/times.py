@@ -16,10 +16,6 @@ def epoch_ms(ts: Column) -> Column:
     return F.unix_millis(ts)
 
 
-def from_epoch_ms(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
-
-
 def weekday_name(date: Column) -> Column:
     """Lowercase English weekday name of a date, e.g. 'thursday'."""
     return F.lower(F.date_format(date, "EEEE"))
@@ -30,20 +26,6 @@ def iso_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
-def ts_literal(value) -> Column:
-    """A timestamp literal from a datetime or ISO text (read as UTC)."""
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=_dt.timezone.utc)
-        return F.lit(value).cast("timestamp")
-    text = str(value).replace("T", " ").rstrip("Z")
-    return F.to_timestamp(F.lit(text))
-
-
-def date_literal(value) -> Column:
-    return F.lit(str(value)).cast("date")
-
-
 def to_datetime(value) -> _dt.datetime:
     """Parse ISO text or a date into an aware UTC datetime (for driver-side parameters)."""
     if isinstance(value, _dt.datetime):

@@ -145,19 +145,6 @@ class PricingCatalog:
             "metric_code string, model string, currency string, unit_price decimal(13,8), "
             "tiers array<struct<up_to:decimal(24,6),unit_price:decimal(13,8)>>")
 
-    def tier_frame(self, spark) -> DataFrame:
-        """One row per tier of every tiered rule with tiers: bounds, price and label."""
-        rows = []
-        for r in self.rules:
-            if r.model != "tiered" or r.tiers is None:
-                continue
-            lower = 0
-            for i, t in enumerate(r.tiers, start=1):
-                rows.append((r.metric_code, i, lower, t.up_to, t.unit_price))
-                lower = t.up_to if t.up_to is not None else lower
-        return spark.createDataFrame(
-            rows, "metric string, tier int, lower decimal(24,6), up_to decimal(24,6), unit_price decimal(13,8)")
-
 
 def small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast hint for a dimension whose row count was checked against ``max_rows``."""

@@ -73,14 +73,6 @@ def billing_run(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE
     return B.billing_run(_Billing(spark, folder).invoices(), source)
 
 
-def billing_run_outputs(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE):
-    """Invoices, lines, payment operations and the run summary from one shared plan."""
-    b = _Billing(spark, folder)
-    lines = b.lines()
-    inv = b.invoices(lines)
-    return inv, lines, B.payment_operations(inv, lines, source), B.billing_run(inv, source)
-
-
 def unbilled_invoices(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE) -> DataFrame:
     """Billing-run rows for periods the ledger has not recorded."""
     b = _Billing(spark, folder)
