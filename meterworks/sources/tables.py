@@ -108,8 +108,13 @@ def spread(df: DataFrame) -> DataFrame:
     parallel. Large tables already split into many more partitions than cores and
     are left as they are. Filters and column pruning still reach the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def table_path(folder: str, name: str) -> str:
