@@ -26,6 +26,15 @@ def iso_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
+def collect_span(df, lo: Column, hi: Column) -> tuple:
+    """(min of ``lo``, max of ``hi``) as UTC-aware datetimes, or Nones for no rows.
+
+    Collected as epoch milliseconds: plain collected timestamps are naive values in
+    the Python process's own zone."""
+    row = df.agg(F.min(F.unix_millis(lo)), F.max(F.unix_millis(hi))).collect()[0]
+    return tuple(None if v is None else _dt.datetime.fromtimestamp(v / 1000, _dt.timezone.utc) for v in row)
+
+
 def to_datetime(value) -> _dt.datetime:
     """Parse ISO text or a date into an aware UTC datetime (for driver-side parameters)."""
     if isinstance(value, _dt.datetime):

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import decimal_text, grouped_quantity_text
-from meterworks.functions.times import epoch_ms, iso_text
+from meterworks.functions.times import collect_span, epoch_ms, iso_text
 from meterworks.operators.catalog import small
 from meterworks.operators.pricing import PERIOD
+from meterworks.operators.usage import events_between
 
 DEFAULT_SOURCE = "metering"
 ACTION_CREATE = "stripe.invoices.create"
@@ -139,6 +140,10 @@ def late_usage_after_billing(ledger: DataFrame, events: DataFrame, broadcast_row
     billed = ledger.groupBy("idempotency_key").agg(
         F.min("customer_id").alias("_lc"), F.min("period_start").alias("period_start"),
         F.min("period_end").alias("period_end"), F.min("billed_at").alias("billed_at"))
+    # The ledger's overall span reaches the Parquet scan; the per-period range stays a join condition.
+    lo, hi = collect_span(billed, F.col("period_start"), F.col("period_end"))
+    if lo is not None:
+        events = events_between(events, lo, hi)
     ev = events.select("customer_id", "timestamp", "ingested_at")
     joined = ev.join(small(billed, broadcast_rows),
                      (ev["customer_id"] == F.col("_lc"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterworks.functions import json as J
 from meterworks.functions.numbers import QTY
-from meterworks.functions.times import to_datetime
+from meterworks.functions.times import collect_span, to_datetime
 from meterworks.operators.catalog import MetricCatalog, small
 from meterworks.session import cut_lineage
 
@@ -209,7 +209,9 @@ def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCata
     adaptive execution splits a hot customer's partition.
     """
     p = periods.select("customer_id", "period_start", "period_end").distinct()
-    rows = metered(events, catalog)
+    # Join conditions never reach the Parquet scan; the periods' overall span does.
+    lo, hi = collect_span(p, F.col("period_start"), F.col("period_end"))
+    rows = metered(events if lo is None else events_between(events, lo, hi), catalog)
     ps = small(p, broadcast_rows)
     joined = rows.join(
         ps.withColumnRenamed("customer_id", "_pc"),
