@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm import bpe, exact_dedup, mixing, quality, simhash
+from meterworks.llm import bpe, exact_dedup, line_chunks, mixing, quality, sentence_spans, simhash
 from meterworks.llm.texts import read_table
 from meterworks.session import cut_lineage
 
@@ -42,3 +42,15 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     limits = quality.cutoffs(quality.good_texts(counted, read_table(spark, folder, "labels")))
     return quality.judged(counted, limits).select(
         F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "severity", "cutoff")
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, with what was removed."""
+    found = sentence_spans.drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "text", "n_sentences", "n_removed", "repeats_of")
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    found = line_chunks.drop_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "text", "n_chunks", "n_removed")

@@ -45,3 +45,22 @@ def per_text(returns: str, start: Callable[[], Callable[[str], tuple]]) -> Calla
 def packed(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct, so that no name can clash with added columns."""
     return F.struct(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def identity(id: str, text: str) -> Column:
+    """Tells rows apart even where ids repeat; equal rows are the same."""
+    return F.xxhash64(F.col(id), F.col(text))
+
+
+#: Stands for a missing id; after all others.
+NO_ID = (1 << 63) - 1
+
+
+def place(id: Column, position: Column) -> Column:
+    """A number that orders positions within texts by an integer id, null last."""
+    return F.coalesce(id.cast("long"), F.lit(NO_ID)).cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + position.cast("decimal(10,0)")
+
+
+def id_of(place: str) -> Column:
+    """The id that :func:`place` was made from."""
+    return F.nullif(F.expr(f"`{place}` div 4294967296"), F.lit(NO_ID))
