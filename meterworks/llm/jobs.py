@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm import bpe, exact_dedup, line_chunks, mixing, quality, sentence_spans, simhash
+from meterworks.llm import bpe, exact_dedup, licenses, line_chunks, mixing, quality, sentence_spans, simhash, token_files, warc
 from meterworks.llm.texts import read_table
-from meterworks.session import cut_lineage
+from meterworks.session import cut_lineage, scratch_dir
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +54,25 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the blocks of lines that an earlier one has."""
     found = line_chunks.drop_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "text", "n_chunks", "n_removed")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to web archives, equal payloads once, and reads them back."""
+    records = warc.archived(spark, read_table(spark, folder, "pages"))
+    response = F.col("record_type") == "response"
+    return records.select(
+        "page_id", F.when(response, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(response, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licenses.scan(read_table(spark, folder, "documents"))
+
+
+def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of every document to binary files and reads them back."""
+    target = scratch_dir(spark, "tokens")
+    token_files.write(read_table(spark, folder, "documents"), target)
+    return token_files.read(spark, target).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
