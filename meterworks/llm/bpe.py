@@ -26,8 +26,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: A match of :data:`PATTERN` that ends this many characters before the end of the text
 #: stays as it is whatever is appended (``'l`` may still become ``'ll``).
 SETTLED = 2
-#: Entries of the memo tables, beyond which they start afresh; they only save time.
-MEMO = 1 << 20
+#: Entries of each memo table, beyond which it takes no more; they only save time. The most
+#: frequent ones come early.
+MEMO = 1 << 18
 
 
 def default_vocabulary() -> str:
@@ -47,7 +48,7 @@ class Encoder(dict):
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.pattern = regex.compile(pattern)
-        self._follows: dict[tuple[int, int, float], bool] = {}
+        self._follows: dict[int, bool] = {}
         self._splits: dict[int, tuple[int, int]] = {}
 
     def split(self, token: int) -> tuple[int, int]:
@@ -67,7 +68,7 @@ class Encoder(dict):
         """Whether ``right`` may stand after ``left``, if only joins ranked under ``before``
         are made. Goes back in time along the boundary, undoing the younger of its two
         neighbours: nowhere may joining both have been due before what did happen."""
-        key = (left, right, before)
+        key = left << 32 | right if before == math.inf else None
         known = self._follows.get(key)
         if known is None:
             ranks, tokens = self.ranks, self.tokens
@@ -86,9 +87,8 @@ class Encoder(dict):
                     until_left, left = left, self.split(left)[1]
                 else:
                     until_right, right = right, self.split(right)[0]
-            if len(self._follows) >= MEMO:
-                self._follows.clear()
-            self._follows[key] = known
+            if key is not None and len(self._follows) < MEMO:
+                self._follows[key] = known
         return known
 
     def last_tokens(self, data: bytes, known: Sequence[int] = ()) -> list[int]:
@@ -101,7 +101,7 @@ class Encoder(dict):
                 if token is None:
                     continue
                 if start:
-                    valid = memo((last[start - 1], token, math.inf))
+                    valid = memo(last[start - 1] << 32 | token)
                     if valid is None:
                         valid = self.follows(last[start - 1], token)
                 else:
@@ -123,13 +123,11 @@ class Encoder(dict):
         return found[::-1]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MEMO // 2:
-            self.clear()
         data = piece.encode()
         known = self.ranks.get(data)
         found = [known] if known is not None else self.ids(data, self.last_tokens(data))
         packed = np.array(found, "<u4").tobytes()
-        if len(piece) < 100:
+        if len(self) < MEMO and len(piece) < 100:
             self[piece] = packed
         return packed
 
