@@ -1,14 +1,15 @@
 """Tokenised corpora as binary files.
 
-A folder holds ``data`` (files of coded blocks of whole texts, in the order of their ids),
-``frequencies`` (the table that all blocks are coded with) and ``blocks`` (where each block
-lies and which token of the corpus it begins with). Blocks can be read on their own.
+A folder holds ``data``, files of whole texts in the order of their ids, and ``blocks``, a
+table of where each block of a file lies. A file starts with the table of frequencies that
+all its blocks share; with it, each block can be read on its own.
 """
 
 from __future__ import annotations
 
 import os
 import struct
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,10 +22,10 @@ from tokenizers import Tokenizer
 from meterworks.llm.rans import Coder, quantised
 from meterworks.llm.storage import create, open_at
 
-#: A block ends with the text that brings it to so many tokens.
-BLOCK = 1 << 18
+#: A block, and a file, ends with the text that brings it to so many tokens.
+BLOCK, FILE = 1 << 18, 1 << 23
 #: Entries of the memo of words, beyond which it starts afresh; it only saves time.
-MEMO = 1 << 19
+MEMO = 300_000
 
 
 def default_tokenizer() -> str:
@@ -32,25 +33,49 @@ def default_tokenizer() -> str:
 
 
 class WordTokenizer(dict):
-    """A tokenizer that drops white space, so that words can be encoded one by one. As a dict
-    it remembers their ids as little-endian unsigned 32-bit integers."""
+    """A tokenizer that lowers case, drops white space and marks word ends with ``</w>``, so
+    that words can be encoded apart from each other. As a dict it remembers their ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MEMO:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Remembers the ids of words. Those of letters alone are encoded together, as each
+        ends with the only token that can end a word; if some don't, one by one."""
+        plain, others = [], []
+        for word in words:
+            text = word.decode()
+            (plain if text.isalpha() else others).append((word, text))
+        if plain:
+            ids, = self._ids(["\n".join([text for _, text in plain])])
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(plain) and ends[-1] == len(ids):
+                data, start = ids.tobytes(), 0
+                for (word, _), end in zip(plain, (4 * ends).tolist()):
+                    self[word] = data[start:end]
+                    start = end
+            else:
+                others += plain
+        if others:
+            self.update(zip([word for word, _ in others], [x.tobytes() for x in self._ids([text for _, text in others])]))
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of a text and the id that ends it; null counts as the empty text."""
-        words = text.encode().split() if isinstance(text, str) else []
+        words = text.encode().lower().split() if isinstance(text, str) else []  # of A-Z only; the tokenizer lowers all
+        if len(self) > MEMO:
+            self.clear()
+        unknown = set(words).difference(self)
+        if unknown:
+            self.learn(unknown)
         return np.frombuffer(b"".join(map(self.__getitem__, words)) + struct.pack("<I", end), "<u4")
 
 
@@ -59,9 +84,17 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(definition)
 
 
-@lru_cache(maxsize=2)
-def _coder(frequencies: bytes) -> Coder:
-    return Coder(np.frombuffer(frequencies, np.int64))
+def _table(frequencies: np.ndarray) -> bytes:
+    """The start of a file: the length of the table, and the table compressed."""
+    data = zlib.compress(frequencies.astype("<u4").tobytes())
+    return struct.pack("<I", len(data)) + data
+
+
+@lru_cache(maxsize=4)
+def _coder_of(path: str) -> Coder:
+    with open_at(path) as file:
+        length, = struct.unpack("<I", file.read_at(4, 0))
+        return Coder(np.frombuffer(zlib.decompress(file.read_at(length, 4)), "<u4").astype(np.int64))
 
 
 def _packed(ids: list, texts: list[np.ndarray], coder: Coder) -> bytes:
@@ -78,90 +111,64 @@ def _unpacked(block: bytes, coder: Coder) -> tuple[list, np.ndarray, np.ndarray]
     return [int(i) if k else None for i, k in zip(numbers, known)], np.frombuffer(block, "<u4", n, 4 + 9 * n), coder.decode(block[4 + 13 * n:])
 
 
-def _counts(texts: DataFrame, definition: str, end: int) -> np.ndarray:
-    """How often each token occurs; as many numbers as the vocabulary has tokens."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(definition)
-        total = np.zeros(max(end + 1, tokenizer.tokenizer.get_vocab_size()), np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total += np.bincount(tokenizer.encode(text, end), minlength=len(total)) if len(text or "") > 100_000 else 0
-            short = [tokenizer.encode(x, end) for x in batch["text"] if len(x or "") <= 100_000]
-            if short:
-                total += np.bincount(np.concatenate(short), minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"token": seen, "n": total[seen]})
-
-    rows = texts.select("text").mapInPandas(count, "token int, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(1 + max((r.token for r in rows), default=end), np.int64)
-    for r in rows:
-        total[r.token] = r.n
-    return total
-
-
 def write(df: DataFrame, folder: str, id: str = "doc_id", text: str = "text", tokenizer: str | None = None, end: int = 1) -> None:
     """Tokenises texts, ends each with the id ``end`` and writes them to a new shared folder
     in ascending order of their integer ids, rows without one first. Null texts are empty;
     rows with equal ids follow each other in a repeatable order."""
-    spark = df.sparkSession
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
     texts = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    frequencies = quantised(_counts(texts, definition, end))
-    table = pd.DataFrame({"token": np.arange(len(frequencies)), "frequency": frequencies})
-    spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/frequencies")
-    packed = frequencies.tobytes()
+
+    def save_file(part: int, ids: list, held: list[np.ndarray]) -> pd.DataFrame:
+        """Writes one file and returns a row for each of its blocks."""
+        frequencies = quantised(np.bincount(np.concatenate(held)))
+        coder, (path, file), rows = Coder(frequencies), create(f"{folder}/data", ".tokens"), []
+        with file:
+            head = _table(frequencies)
+            file.write(head)
+            at, first, n = len(head), 0, 0
+            for i, tokens in enumerate(held):
+                n += len(tokens)
+                if n >= BLOCK or i == len(held) - 1:
+                    block = _packed(ids[first:i + 1], held[first:i + 1], coder)
+                    file.write(block)
+                    rows.append((part, path, at, len(block), n))
+                    at, first, n = at + len(block), i + 1, 0
+        return pd.DataFrame(rows, columns=["part", "path", "at", "bytes", "tokens"])
 
     def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, coder, file, rows, at = _tokenizer(definition), _coder(packed), None, [], 0
-        ids, held, n = [], [], 0
-
-        def flush() -> None:
-            nonlocal path, file, at, ids, held, n
-            if file is None:
-                path, file = create(f"{folder}/data", ".tokens")
-            block = _packed(ids, held, coder)
-            file.write(block)
-            rows.append((part, path, at, len(block), n))
-            at, ids, held, n = at + len(block), [], [], 0
-
-        path, part = None, None
+        words, ids, held, n, files, part = _tokenizer(definition), [], [], 0, 0, None
         for batch in batches:
             for part, i, text in zip(batch["part"], batch["id"], batch["text"]):
                 ids.append(i)
                 held.append(words.encode(text, end))
                 n += len(held[-1])
-                if n >= BLOCK:
-                    flush()
+                if n >= FILE:
+                    yield save_file(part, ids, held).assign(file=files)
+                    ids, held, n, files = [], [], 0, files + 1
         if ids:
-            flush()
-        if file is not None:
-            file.close()
-            yield pd.DataFrame(rows, columns=["part", "path", "at", "bytes", "tokens"])
+            yield save_file(part, ids, held).assign(file=files)
 
     order = [F.col("id").asc_nulls_first(), F.xxhash64("text").asc(), F.col("text").asc()]
     ordered = texts.repartitionByRange(*order[:2]).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     ordered = ordered.withColumn("id", F.col("id").cast("decimal(19,0)"))  # keeps nulls and all digits in pandas
-    ordered.mapInPandas(save, "part int, path string, at long, bytes long, tokens long").write.parquet(f"{folder}/blocks")
+    ordered.mapInPandas(save, "part int, path string, at long, bytes long, tokens long, file int").write.parquet(f"{folder}/blocks")
 
 
 def read(spark: SparkSession, folder: str, id: str = "doc_id") -> DataFrame:
     """``(<id>, start, ids)`` of every text: the tokens of the corpus before it, and its own as
     little-endian unsigned 32-bit integers."""
-    table = spark.read.parquet(f"{folder}/frequencies").orderBy("token").toPandas()
-    packed = table["frequency"].to_numpy(np.int64).tobytes()
     blocks = spark.read.parquet(f"{folder}/blocks")
-    files = blocks.groupBy("part").agg(F.sum("tokens").alias("n"))  # one row for each file
+    files = blocks.groupBy("part").agg(F.sum("tokens").alias("n"))  # one row for each writing task
     before = files.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    within = F.sum("tokens").over(Window.partitionBy("part").orderBy("at")) - F.col("tokens")
+    within = F.sum("tokens").over(Window.partitionBy("part").orderBy("file", "at")) - F.col("tokens")
     placed = blocks.withColumn("within", within).join(before, "part").select("path", "at", "bytes", (F.col("before") + F.col("within")).alias("start"))
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = _coder(packed)
         for batch in batches:
             for path, at, size, start in zip(batch["path"], batch["at"], batch["bytes"], batch["start"]):
                 with open_at(path) as file:
-                    ids, lengths, tokens = _unpacked(file.read_at(int(size), int(at)), coder)
+                    ids, lengths, tokens = _unpacked(file.read_at(int(size), int(at)), _coder_of(path))
                 ends = np.cumsum(lengths, dtype=np.int64)
                 texts = [tokens[e - n:e].astype("<u4").tobytes() for e, n in zip(ends, lengths)]
                 yield pd.DataFrame({"id": pd.array(ids, "Int64"), "start": start + ends - lengths, "ids": texts})

@@ -88,10 +88,9 @@ def test_frequencies_are_whole_and_cover_rare_tokens():
     assert found.sum() == 1 << rans.SCALE and (found[:-1] >= 1).all() and found[-1] == 0
 
 
-def test_token_files_round_trip(spark, tmp_path, monkeypatch):
+def test_token_files_round_trip(spark, tmp_path):
     ids = [5, None, 3, 3, -7, 1 << 60, 8, 9, 10, 11, 12, 13, 13]
     rows = spark.createDataFrame([(i, t, "x") for i, t in zip(ids, TEXTS)], "doc_id long, text string, part string").repartition(3)
-    monkeypatch.setattr(token_files, "BLOCK", 1000)
     token_files.write(rows, str(tmp_path / "tokens"))
     found = token_files.read(spark, str(tmp_path / "tokens")).orderBy("start").collect()
     library = Tokenizer.from_file(token_files.default_tokenizer())
@@ -110,3 +109,16 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
 def test_empty_table_of_tokens(spark, tmp_path):
     token_files.write(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"))
     assert token_files.read(spark, str(tmp_path / "none")).count() == 0
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(max_size=40) | st.text("aBcé'sİ \u0301\u0958\n1!.", max_size=40))
+def test_word_by_word_equals_whole_text(words, text):
+    expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert words.encode(text, 1).tolist() == expected + [1]
+
+
+@pytest.fixture(scope="module")
+def words():
+    with open(token_files.default_tokenizer(), encoding="utf-8") as file:
+        return token_files.WordTokenizer(file.read())
