@@ -32,12 +32,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-class WordTokenizer(dict):
+class WordTokenizer:
     """A tokenizer that lowers case, drops white space and marks word ends with ``</w>``, so
-    that words can be encoded apart from each other. As a dict it remembers their ids as little-endian unsigned 32-bit integers."""
+    that words can be encoded apart from each other. It remembers their ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
-        super().__init__()
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
 
@@ -61,22 +61,22 @@ class WordTokenizer(dict):
             if len(ends) == len(plain) and ends[-1] == len(ids):
                 data, start = ids.tobytes(), 0
                 for (word, _), end in zip(plain, (4 * ends).tolist()):
-                    self[word] = data[start:end]
+                    self.known[word] = data[start:end]
                     start = end
             else:
                 others += plain
         if others:
-            self.update(zip([word for word, _ in others], [x.tobytes() for x in self._ids([text for _, text in others])]))
+            self.known.update(zip([word for word, _ in others], [x.tobytes() for x in self._ids([text for _, text in others])]))
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of a text and the id that ends it; null counts as the empty text."""
         words = text.encode().lower().split() if isinstance(text, str) else []  # of A-Z only; the tokenizer lowers all
-        if len(self) > MEMO:
-            self.clear()
-        unknown = set(words).difference(self)
+        if len(self.known) > MEMO:
+            self.known.clear()
+        unknown = set(words).difference(self.known)
         if unknown:
             self.learn(unknown)
-        return np.frombuffer(b"".join(map(self.__getitem__, words)) + struct.pack("<I", end), "<u4")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + struct.pack("<I", end), "<u4")
 
 
 @lru_cache(maxsize=2)
@@ -173,4 +173,4 @@ def read(spark: SparkSession, folder: str, id: str = "doc_id") -> DataFrame:
                 texts = [tokens[e - n:e].astype("<u4").tobytes() for e, n in zip(ends, lengths)]
                 yield pd.DataFrame({"id": pd.array(ids, "Int64"), "start": start + ends - lengths, "ids": texts})
 
-    return placed.repartition("path", "at").mapInPandas(load, "id long, start long, ids binary").withColumnRenamed("id", id)
+    return placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path", "at").mapInPandas(load, "id long, start long, ids binary").withColumnRenamed("id", id)

@@ -147,7 +147,8 @@ def read(archives: DataFrame, range_bytes: int = RANGE) -> DataFrame:
     """All records of archives ``(path, bytes)`` as :data:`FIELDS`, in parallel also within an
     archive. For revisits, digest and size are those of the payload they stand for."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))
-    ranges = archives.where("bytes > 0").select("path", "bytes", starts.alias("start")).repartition("path", "start")
+    ranges = archives.where("bytes > 0").select("path", "bytes", starts.alias("start"))
+    ranges = ranges.repartition(int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path", "start")  # few bytes, much work
 
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [x.split()[0] for x in FIELDS.split(", ")]
