@@ -14,7 +14,7 @@ from meterworks.functions.numbers import QTY
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_KINDS = _INTEGER_KINDS + ("FLOAT", "DOUBLE")
 #: Text that is wholly a finite decimal number: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def parse(text: Column) -> Column:
@@ -84,12 +84,16 @@ def quantity(v: Column) -> Column:
     """Billable quantity of a property value, as ``decimal(24,6)``.
 
     A JSON number, or a string that is wholly a finite decimal number, rounded
-    half away from zero to 6 places. Absent, null, boolean, other text
-    ('NaN', 'n/a') and values too large for the type give 0.
+    half away from zero to 6 places. Absent, null, boolean and other text
+    ('NaN', 'n/a') give 0. A number too large for the type stops the job: as 0 it
+    would never be billed.
     """
     wide = "decimal(38,18)"
     from_number = F.try_variant_get(v, "$", wide)
     text = string_value(v)
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast(wide))
     raw = F.when(is_number(v), from_number).when(is_string(v), from_text)
-    return F.coalesce(F.round(raw, 6).try_cast(QTY), F.lit(0).cast(QTY))
+    fits = F.round(raw, 6).try_cast(QTY)
+    is_quantity = is_number(v) | F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
+    too_large = F.raise_error(F.concat(F.lit("quantity out of range: "), F.to_json(v))).cast(QTY)
+    return F.when(fits.isNotNull(), fits).when(is_quantity, too_large).otherwise(F.lit(0).cast(QTY))

@@ -213,7 +213,8 @@ def rolling_weekday_baselines(vectors: DataFrame, metric: str, first: _dt.date,
     pairs = used.select("customer_id", "metric").distinct()
     probes = pairs.select("customer_id", "metric",
                           F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
-    probes = probes.select("customer_id", "metric", weekday_name(F.col("date")).alias("weekday"), "date",
+    weekdays = F.explode(F.array(*[F.lit(w) for w in WEEKDAYS]))  # each build makes all seven
+    probes = probes.select("customer_id", "metric", weekdays.alias("weekday"), "date",
                            F.lit(None).cast("array<double>").alias("vector"),
                            F.lit(None).cast("double").alias("total_count"), F.lit(1).alias("k"))
     dn = F.datediff(F.col("date"), F.lit(_dt.date(1970, 1, 1)))

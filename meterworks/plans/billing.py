@@ -10,7 +10,7 @@ from meterworks.operators import pricing as P
 from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog, PricingCatalog
 from meterworks.plans import defaults as D
-from meterworks.session import scratch_dir
+from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources.tables import Tables, read_if_exists
 
 
@@ -73,10 +73,17 @@ def billing_run(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE
     return B.billing_run(_Billing(spark, folder).invoices(), source)
 
 
+def _unbilled_periods(periods: DataFrame, ledger: DataFrame, source: str) -> DataFrame:
+    """The periods that the ledger has not recorded; their key needs no usage."""
+    named = periods.withColumn("invoice_id", P.invoice_id(*[F.col(c) for c in P.PERIOD]))
+    return B.unbilled(named.withColumn("idempotency_key", B.idempotency_key(source)), ledger).select(*periods.columns)
+
+
 def unbilled_invoices(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE) -> DataFrame:
     """Billing-run rows for periods the ledger has not recorded."""
     b = _Billing(spark, folder)
-    return B.unbilled(B.billing_run(b.invoices(), source), b.t.invoice_ledger)
+    b.periods = _unbilled_periods(b.periods, b.t.invoice_ledger, source)
+    return B.billing_run(b.invoices(), source)
 
 
 def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, workspace: str | None = None,
@@ -85,33 +92,38 @@ def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, wor
 
     Writes under ``workspace``: ``invoices/``, ``invoice_lines/``,
     ``payment_operations/`` and ``run_summary/`` partitioned by ``run_at``
-    (overwritten per run, so a retried run replaces its own output), then
+    and at last
     appends the billed periods to ``ledger/``. The ledger read is the given
     ledger table plus every earlier append, so a later run bills none of these
-    periods again. The returned rows are read back from the written summary.
+    periods again. A retry with the same ``run_at`` writes nothing if that run was
+    recorded, and replaces its unfinished output if it was not. Periods that are
+    not due are left out before any event is read. The returned rows are read back
+    from the written summary.
     """
     from meterworks.functions.times import to_datetime
     run_at = to_datetime(run_at)
     workspace = workspace or scratch_dir(spark, "billing")
+    tag = run_at.strftime("%Y%m%dT%H%M%S")
+    run_dir = f"{workspace}/runs/run_at={tag}"
     b = _Billing(spark, folder, generated_at=run_at)
     ledger = b.t.invoice_ledger
     ledger_dir = f"{workspace}/ledger"
     appended = read_if_exists(spark, ledger_dir)
     if appended is not None:
+        if read_if_exists(spark, f"{ledger_dir}/run_at={tag}") is not None:
+            return spark.read.parquet(f"{run_dir}/run_summary")
         ledger = ledger.unionByName(appended.select(*ledger.columns))
-    lines = b.lines()
+    ended = b.periods.where(F.col("period_end") < F.lit(run_at))
+    b.periods = cut_lineage(_unbilled_periods(ended, ledger, source))
+    lines = cut_lineage(b.lines())
     inv = b.invoices(lines)
-    run = B.billing_run(inv, source)
-    due = B.unbilled(run, ledger).where(F.col("period_end") < F.lit(run_at))
-    tag = run_at.strftime("%Y%m%dT%H%M%S")
-    run_dir = f"{workspace}/runs/run_at={tag}"
+    due = B.billing_run(inv, source)
     # Materialise the due set first: once the ledger grows, recomputing it would bill nothing.
     due.write.mode("overwrite").parquet(f"{run_dir}/run_summary")
     due_rows = spark.read.schema(due.schema).parquet(f"{run_dir}/run_summary")
-    keys = due_rows.select(*P.PERIOD)
-    inv.join(keys, P.PERIOD, "left_semi").write.mode("overwrite").parquet(f"{run_dir}/invoices")
-    lines.join(keys, P.PERIOD, "left_semi").write.mode("overwrite").parquet(f"{run_dir}/invoice_lines")
-    (B.payment_operations(inv.join(keys, P.PERIOD, "left_semi"), lines.join(keys, P.PERIOD, "left_semi"), source)
+    inv.write.mode("overwrite").parquet(f"{run_dir}/invoices")
+    lines.write.mode("overwrite").parquet(f"{run_dir}/invoice_lines")
+    (B.payment_operations(inv, lines, source)
      .write.mode("overwrite").parquet(f"{run_dir}/payment_operations"))
     B.ledger_rows(due_rows, run_at).write.mode("overwrite").parquet(f"{ledger_dir}/run_at={tag}")
     return due_rows

@@ -108,8 +108,17 @@ def anomaly_sweep(spark: SparkSession, folder: str, first=D.SWEEP_START, last=D.
     rows = A.anomaly_sweep(d.events, d.catalog, to_date(first), to_date(last), baseline_days, threshold)
     out = f"{workspace or scratch_dir(spark, 'anomalies')}/anomalies"
     rows = rows.select(*A.SWEEP_COLUMNS)
-    rows.write.mode("overwrite").partitionBy("date").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out).select(*A.SWEEP_COLUMNS)
+    swept_again = read_if_exists(spark, out)
+    rows = cut_lineage(rows)
+    stale = []
+    if swept_again is not None:  # days of the range that now have no anomalies
+        dates = swept_again.where(F.col("date").between(F.lit(to_date(first)), F.lit(to_date(last)))).select("date").distinct()
+        stale = [r.date for r in dates.join(rows, "date", "left_anti").collect()]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(out)
+    for day in stale:
+        rows.drop("date").limit(0).write.mode("overwrite").parquet(f"{out}/date={day}")
+    swept = F.col("date").between(F.lit(to_date(first)), F.lit(to_date(last)))
+    return spark.read.schema(rows.schema).parquet(out).where(swept).select(*A.SWEEP_COLUMNS)
 
 
 def hourly_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,17 +160,20 @@ def baseline_store(spark: SparkSession, folder: str, as_of=D.end_of_day(D.TODAY)
     return PT.live_baselines(d.versions(), to_datetime(as_of))
 
 
-def append_baselines(baselines: DataFrame, store_dir: str, updated_at: _dt.datetime) -> None:
-    """Append built baselines to the store as versions written at ``updated_at``.
+def _build_dir(store_dir: str, updated_at: _dt.datetime, metric: str) -> str:
+    return f"{store_dir}/build={updated_at:%Y%m%dT%H%M%S}-{metric}"
 
-    Each build lands in its own ``built_at=`` folder written in overwrite mode, so a
+
+def append_baselines(baselines: DataFrame, store_dir: str, updated_at: _dt.datetime, metric: str) -> None:
+    """Append a metric's built baselines to the store as versions written at ``updated_at``.
+
+    Each build lands in its own ``build=`` folder written in overwrite mode, so a
     retried build replaces its own versions and never duplicates them; earlier
     versions are never rewritten.
     """
-    tag = updated_at.strftime("%Y%m%dT%H%M%S")
     (baselines.select("customer_id", "metric", "weekday", "vector", "avg_volume",
                       F.lit(updated_at).cast("timestamp").alias("updated_at"))
-     .write.mode("overwrite").parquet(f"{store_dir}/built_at={tag}"))
+     .write.mode("overwrite").parquet(_build_dir(store_dir, updated_at, metric)))
 
 
 def baseline_refresh(spark: SparkSession, folder: str, today=D.TODAY, days: int = 30, metric: str = "api_calls",
@@ -170,10 +182,10 @@ def baseline_refresh(spark: SparkSession, folder: str, today=D.TODAY, days: int
     return the build report."""
     store_dir = store_dir or f"{scratch_dir(spark, 'baselines')}/store"
     built = weekday_baselines(spark, folder, today, days, metric)
-    append_baselines(built, store_dir, to_datetime(build_at))
+    append_baselines(built, store_dir, to_datetime(build_at), metric)
     d = _Detect(spark, folder, metric, store_dir=store_dir)
     saved = spark.read.schema(d.t.baseline_versions.schema).parquet(
-        f"{store_dir}/built_at={to_datetime(build_at).strftime('%Y%m%dT%H%M%S')}")
+        _build_dir(store_dir, to_datetime(build_at), metric))
     counts = built.select(*PT.KEY, "days_used")
     return PT.build_report(saved.join(counts, PT.KEY), d.customers, metric)
 
@@ -293,7 +305,7 @@ def combined_alerts(spark: SparkSession, folder: str, first=D.SWEEP_START, last=
 def detection_run(spark: SparkSession, folder: str, date=D.TODAY, baseline_days: int = 30, threshold: float = 3.0,
                   metric: str = "api_calls", workspace: str | None = None) -> DataFrame:
     """Daily detection job for one date: writes that day's volume anomalies, pattern
-    checks and merged alerts (replacing only that date's partitions) and returns the
+    checks and merged alerts (replacing only that metric's partitions of that date) and returns the
     alerts as read back."""
     day = to_date(date)
     workspace = workspace or scratch_dir(spark, "detection")
@@ -303,8 +315,9 @@ def detection_run(spark: SparkSession, folder: str, date=D.TODAY, baseline_days:
     alerts = R.combined_alerts(volume, checks)
     for frame, name in ((volume.select(*A.SWEEP_COLUMNS), "anomalies"),
                         (checks.select(*PT.CHECK_COLUMNS), "fraud_checks"), (alerts, "alerts")):
-        (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(f"{workspace}/{name}"))
-    back = spark.read.schema(alerts.schema).parquet(f"{workspace}/alerts").where(F.col("date") == F.lit(day))
+        # The partition is named outright, so a day without rows replaces its old ones too.
+        frame.drop("metric", "date").write.mode("overwrite").parquet(f"{workspace}/{name}/metric={metric}/date={day}")
+    back = (spark.read.schema(alerts.drop("metric", "date").schema).parquet(f"{workspace}/alerts/metric={metric}/date={day}")
+            .withColumns({"metric": F.lit(metric), "date": F.lit(day)}))
     return back.select("customer_id", "metric", "date", "alert_type", "severity", "z_score", "similarity",
                        "volume_change_percent")

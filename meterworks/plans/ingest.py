@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.functions.times import collect_span
 from meterworks.operators import ingest as I
 from meterworks.plans import defaults as D
 from meterworks.session import cut_lineage, scratch_dir
@@ -33,15 +35,19 @@ class Ingest:
                  workspace: str | None = None, run_id: str | None = None):
         self.spark = spark
         self.batches = batches
-        bounds = batches.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi"),
-                             F.count(F.lit(1)).alias("n")).collect()[0]
-        self.lo, self.hi = bounds.lo, bounds.hi
+        self.lo, self.hi = collect_span(batches, F.col("received_at"), F.col("received_at"))
         self.span = None if self.lo is None else (self.hi - self.lo) / _dt.timedelta(days=1)
-        self.run_id = run_id or "run-" + hashlib.sha256(f"{self.lo}|{self.hi}|{bounds.n}".encode()).hexdigest()[:16]
+        self.run_id = run_id or self._input_id()
         self.workspace = workspace
         self.history_events = history
         self._parsed = None
 
+    def _input_id(self) -> str:
+        """A run id that depends on all batches: the same input gives the same one."""
+        batch = F.xxhash64("batch_id", "received_at").cast("decimal(38,0)")
+        row = self.batches.agg(F.count(F.lit(1)).alias("n"), F.sum(batch).alias("h")).collect()[0]
+        return "run-" + hashlib.sha256(f"{self.lo}|{self.hi}|{row.n}|{row.h}".encode()).hexdigest()[:16]
+
     def history(self) -> DataFrame:
         h = I.history_from_events(self.history_events)
         if self.lo is not None:
@@ -108,12 +114,15 @@ def _ingest(spark, folder, workspace=None, run_id=None) -> Ingest:
     """An ingestion run over the folder's batches. With a ``workspace``, the history is
     the stored table plus the events earlier runs wrote there (never this run's own)."""
     t = Tables(spark, folder)
-    ing = Ingest(spark, t.event_batches, t.usage_events, workspace, run_id)
-    if workspace:
-        extra = read_if_exists(spark, f"{workspace}/events")
-        if extra is not None:
-            earlier = extra.where(F.col("run_id") != ing.run_id).select(*EVENT_COLUMNS)
-            ing.history_events = t.usage_events.unionByName(earlier)
+    return _with_earlier_runs(Ingest(spark, t.event_batches, t.usage_events, workspace, run_id))
+
+
+def _with_earlier_runs(ing: Ingest) -> Ingest:
+    """The run with the events of all other runs in its workspace added to its history."""
+    extra = read_if_exists(ing.spark, f"{ing.workspace}/events") if ing.workspace else None
+    if extra is not None:
+        earlier = extra.where(F.col("run_id") != ing.run_id).select(*EVENT_COLUMNS)
+        ing.history_events = ing.history_events.unionByName(earlier)
     return ing
 
 
@@ -187,20 +196,23 @@ def archive_events(spark: SparkSession, folder: str, workspace: str | None = Non
 
 def replay_archive(spark: SparkSession, folder: str, first=None, last=None, workspace: str | None = None) -> DataFrame:
     """Re-run validation and dedup over archived events of a date range; only events
-    missing from the stored table come back accepted (and are appended)."""
+    missing from the stored table come back accepted (and are appended).
+
+    Each replay writes a run of its own, and everything that earlier runs stored in the
+    workspace counts as history, so replaying twice accepts nothing the second time."""
     t = Tables(spark, folder)
     as_batches = archive_as_batches(t.event_archive, first, last)
-    ing = Ingest(spark, as_batches, t.usage_events, workspace, None)
+    ws = workspace or scratch_dir(spark, "replay")
+    ing = _with_earlier_runs(Ingest(spark, as_batches, t.usage_events, ws, f"replay-{uuid.uuid4().hex[:16]}"))
     ex = SB.explode_events(SB.with_schema_check(as_batches).withColumn("schema_ok", F.lit(True)))
     parsed = cut_lineage(I.validate(ex.where(F.col("pos").isNotNull())).select(*I.PARSED_COLUMNS))
     rows = I.statuses(parsed, ing.history(), ing.span)
-    ws = workspace or scratch_dir(spark, "replay")
     keep = ["batch_id", "received_at", "pos", "transaction_id", "customer_id", "event_type", "timestamp",
             "properties", "status", "reason"]
     rows = rows.select(*keep)
-    rows.write.mode("overwrite").parquet(f"{ws}/statuses")
-    back = spark.read.schema(rows.schema).parquet(f"{ws}/statuses")
-    write_events_table(I.stored_rows(back.where(F.col("status") == "accepted")), f"{ws}/events")
+    rows.write.parquet(ing._dir("statuses"))
+    back = spark.read.schema(rows.schema).parquet(ing._dir("statuses"))
+    write_events_table(I.stored_rows(back.where(F.col("status") == "accepted")), ing._dir("events"))
     return back.select(F.col("batch_id").alias("object_key"), "pos", "transaction_id", "customer_id", "status",
                        "reason")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -14,6 +15,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # A key that JSON text repeats keeps its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -28,14 +31,16 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must already be set to shared storage. Only when it is
-    unset (a local test session) is a fresh temporary folder chosen.
+    On a cluster it must be set to shared storage, or this raises an error. Only a
+    local session, whose tasks share this machine's disk, gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="meterworks-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and not context.getCheckpointDir():

@@ -63,6 +63,14 @@ def check_batch_schema(batches: DataFrame) -> DataFrame:
     return with_schema_check(batches).select("batch_id", "event_count", "schema_ok", "problem")
 
 
+def _milliseconds(v: Column) -> Column:
+    """A JSON number as whole epoch milliseconds: a fraction is dropped, and a number too
+    large for the type becomes one that is far in the future."""
+    whole = F.when(J.is_integer(v), F.try_variant_get(v, "$", "bigint"))
+    other = F.greatest(F.least(F.try_variant_get(v, "$", "double"), F.lit(9e18)), F.lit(-9e18)).cast("bigint")
+    return F.when(J.is_number(v), F.coalesce(whole, other))
+
+
 def explode_events(checked: DataFrame) -> DataFrame:
     """One row per element of each checked batch's list (position from 0); an unreadable
     or empty batch gives one row with a null position.
@@ -85,8 +93,7 @@ def explode_events(checked: DataFrame) -> DataFrame:
         J.string_value(J.field(e, "transaction_id")).alias("transaction_id"),
         J.string_value(J.field(e, "customer_id")).alias("customer_id"),
         J.string_value(J.field(e, "event_type")).alias("event_type"),
-        F.when(J.is_integer(J.field(e, "timestamp")),
-               F.try_variant_get(J.field(e, "timestamp"), "$", "bigint")).alias("timestamp"),
+        _milliseconds(J.field(e, "timestamp")).alias("timestamp"),
         F.when(J.is_object(props), F.coalesce(F.col("_z.o"), F.to_json(props))).alias("properties"),
         props.alias("_props"))
 

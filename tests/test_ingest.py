@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from helpers import event, frame, ms, ts
@@ -162,3 +164,23 @@ def test_history_window_edges_with_many_copies(spark):
     history = spark.createDataFrame(copies, "transaction_id string, accepted_at timestamp")
     got = {r.transaction_id: r.seen for r in I.seen_in_history(arrivals, history).collect()}
     assert got == {"x": False, "y": True, "z": True, "w": False}
+
+
+def test_odd_but_legal_json(spark):
+    """Bodies made up for this test: fractions, huge numbers and repeated keys."""
+    from meterworks.functions import json as J
+    from meterworks.operators import ingest as I
+    from meterworks.sources import batches as SB
+    now = dt.datetime(2026, 12, 20, tzinfo=dt.timezone.utc)
+    base = int(now.timestamp() * 1000)
+    stamps = ["1.9e12", "1900000000000.5", "1000.5", "1e30", f"{base}.25", str(base)]
+    events = ",".join('{"transaction_id":"t%d","customer_id":"c","event_type":"a","event_type":"b","timestamp":%s,"properties":{}}' % (i, t) for i, t in enumerate(stamps))
+    from meterworks.session import prepare
+    batches = prepare(spark).createDataFrame([("x", 1, now, '{"events":[%s]}' % events)], "batch_id string, request_id long, received_at timestamp, body string")
+    rows = I.validate(SB.explode_events(SB.with_schema_check(batches))).orderBy("pos").collect()
+    assert [r.reason for r in rows] == [I.REASON_FUTURE, I.REASON_FUTURE, I.REASON_TOO_OLD, I.REASON_FUTURE, None, None]
+    assert {r.event_type for r in rows} == {"b"} and rows[4].timestamp == base
+    texts = spark.createDataFrame([('{"q":"12\\n"}',), ('{"q":1,"q":"7.5"}',)], "p string")
+    assert [float(r[0]) for r in texts.select(J.quantity(J.field(J.parse("p"), "q"))).collect()] == [0.0, 7.5]
+    with pytest.raises(Exception, match="quantity out of range"):
+        spark.createDataFrame([('{"q":1e25}',)], "p string").select(J.quantity(J.field(J.parse("p"), "q"))).collect()

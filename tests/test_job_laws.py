@@ -58,3 +58,36 @@ def test_ingest_rerun_adds_no_rows(spark, sf001, workspace):
     second = ingest.write_events(spark, sf001, workspace=workspace).count()
     assert first == second
     assert spark.read.parquet(f"{workspace}/events").count() == first
+
+
+def test_retried_billing_cycle_keeps_its_output(spark, sf001, workspace):
+    first = {tuple(r) for r in billing.billing_cycle(spark, sf001, workspace=workspace).collect()}
+    assert first and {tuple(r) for r in billing.billing_cycle(spark, sf001, workspace=workspace).collect()} == first
+    assert spark.read.parquet(f"{workspace}/ledger").count() == len(first)
+    assert spark.read.parquet(f"{workspace}/runs").count() > 0
+
+
+def test_replay_keeps_stored_events_and_accepts_nothing_twice(spark, sf001, workspace):
+    stored = ingest.write_events(spark, sf001, workspace=workspace).count()
+    accepted = ingest.replay_archive(spark, sf001, workspace=workspace).where("status = 'accepted'").count()
+    assert ingest.replay_archive(spark, sf001, workspace=workspace).where("status = 'accepted'").count() == 0
+    assert spark.read.parquet(f"{workspace}/events").count() == stored + accepted
+
+
+def test_jobs_of_two_metrics_keep_each_others_output(spark, sf001, workspace):
+    store = f"{workspace}/store"
+    detection.baseline_refresh(spark, sf001, store_dir=store)
+    before = spark.read.parquet(store).count()
+    detection.baseline_refresh(spark, sf001, metric="bandwidth", store_dir=store)
+    kinds = {r.metric: r["count"] for r in spark.read.parquet(store).groupBy("metric").count().collect()}
+    assert kinds["api_calls"] == before and kinds["bandwidth"] > 0
+    n = detection.detection_run(spark, sf001, workspace=workspace).count()
+    detection.detection_run(spark, sf001, metric="bandwidth", workspace=workspace)
+    assert spark.read.parquet(f"{workspace}/alerts").where("metric = 'api_calls'").count() == n
+
+
+def test_sweeps_replace_only_their_days(spark, sf001, workspace):
+    early = detection.anomaly_sweep(spark, sf001, "2026-12-01", "2026-12-10", workspace=workspace).count()
+    late = detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", workspace=workspace).count()
+    assert early and late and spark.read.parquet(f"{workspace}/anomalies").count() == early + late
+    assert detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", threshold=1e300, workspace=workspace).where("z_score < 1e300").count() == 0
