@@ -13,8 +13,8 @@ from meterworks.operators import reports as R
 from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog
 
-DAY_SHAPE = [10, 5, 3, 2, 2, 5, 15, 40, 80, 100, 100, 95, 90, 95, 100, 95, 85, 70, 50, 35, 25, 15, 10, 8]
-NIGHT_SHAPE = [100, 95, 90, 85, 80, 60, 40, 20, 15, 10, 10, 15, 20, 15, 10, 10, 15, 20, 40, 60, 80, 95, 100, 100]
+DAY_SHAPE = [4, 3, 2, 1, 1, 3, 9, 20, 44, 60, 62, 58, 50, 55, 61, 57, 48, 36, 24, 18, 14, 10, 7, 5]
+NIGHT_SHAPE = DAY_SHAPE[12:] + DAY_SHAPE[:12]  # twelve hours later
 
 
 def bandwidth_only(spark):
@@ -81,8 +81,8 @@ def check(spark, rows, with_baseline=True):
 
 @pytest.mark.parametrize("shape,scale,similarity,change,fraud,deviation,alert", [
     (DAY_SHAPE, 1000, 1.0, 0.0, False, None, "all_clear"),
-    (NIGHT_SHAPE, 1000, 0.285, 4.4, True, "pattern", "fraud"),
-    (NIGHT_SHAPE, 2000, 0.285, 108.8, False, "both", "pattern_warning"),
+    (NIGHT_SHAPE, 1000, 0.21, 0.0, True, "pattern", "fraud"),
+    (NIGHT_SHAPE, 2000, 0.21, 100.0, False, "both", "pattern_warning"),
     (DAY_SHAPE, 2000, 1.0, 100.0, False, "volume", "all_clear"),
     (None, 0, 0.0, -100.0, False, "both", "no_data"),
 ])
@@ -130,9 +130,9 @@ def test_rolling_builds_equal_single_builds(spark):
     rolled = PT.rolling_weekday_baselines(vectors, "bandwidth", dt.date(2026, 12, 20), dt.date(2026, 12, 31), 10)
     for today in (dt.date(2026, 12, 20), dt.date(2026, 12, 27), dt.date(2026, 12, 31)):
         single = {r.weekday: r for r in PT.weekday_baselines(vectors, "bandwidth", today, 10).collect()}
-        wd = today.strftime("%A").lower()
-        got = rolled.where(F.col("date") == F.lit(today)).collect()
-        assert len(got) == 1 and got[0].weekday == wd
-        assert got[0].days_used == single[wd].days_used
-        assert got[0].avg_volume == pytest.approx(single[wd].avg_volume)
-        assert got[0].vector == pytest.approx(single[wd].vector)
+        got = {r.weekday: r for r in rolled.where(F.col("date") == F.lit(today)).collect()}
+        assert got.keys() == single.keys()
+        for wd, r in got.items():
+            assert r.days_used == single[wd].days_used
+            assert r.avg_volume == pytest.approx(single[wd].avg_volume)
+            assert r.vector == pytest.approx(single[wd].vector)

@@ -90,4 +90,4 @@ def test_sweeps_replace_only_their_days(spark, sf001, workspace):
     early = detection.anomaly_sweep(spark, sf001, "2026-12-01", "2026-12-10", workspace=workspace).count()
     late = detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", workspace=workspace).count()
     assert early and late and spark.read.parquet(f"{workspace}/anomalies").count() == early + late
-    assert detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", threshold=1e300, workspace=workspace).where("z_score < 1e300").count() == 0
+    assert detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", threshold=1e300, workspace=workspace).where("abs(z_score) < 1e300").count() == 0
