@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterworks.functions.text import is_public_path, non_empty, url_path
-from meterworks.operators.catalog import small
 
 DEFAULT_RATE_LIMIT = 100
 WINDOW_SECONDS = 60
@@ -23,32 +22,13 @@ BUCKET_SECONDS = 3600
 EVENTS_PATH = "/v1/events"
 
 
-#: Lookup tables (keys, batches) up to this many rows are broadcast after a count.
-BROADCAST_LOOKUP_ROWS = 5_000_000
-
-
-def left_join_present(df: DataFrame, other: DataFrame, key: str, other_key: str,
-                      broadcast_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
+def left_join_lookup(df: DataFrame, other: DataFrame, key: str, other_key: str) -> DataFrame:
     """``df`` left-joined to the lookup ``other`` on ``df[key] == other[other_key]``.
 
-    A lookup whose checked size allows is broadcast: each row is matched where it
-    lies, so rows with a null key (requests without a key or batch) cost nothing.
-    A larger lookup is joined only by rows whose key is present; null-key rows can
-    never match and would otherwise all land in the one partition null hashes to,
-    so they bypass the join with null lookup columns.
-
-    A stream keeps the single join (a stream-static lookup per micro-batch): splitting
-    it would duplicate any stateful operator upstream, which Structured Streaming forbids.
+    Spark broadcasts a lookup of few bytes. In a sort-merge join all rows without a key
+    meet in one partition, which adaptive execution splits as it does any hot key.
     """
-    if df.isStreaming:
-        return df.join(other, df[key] == other[other_key], "left")
-    if other.limit(broadcast_rows + 1).count() <= broadcast_rows:
-        return df.join(F.broadcast(other), df[key] == other[other_key], "left")
-    present = df.where(F.col(key).isNotNull())
-    absent = df.where(F.col(key).isNull())
-    joined = present.join(other, present[key] == other[other_key], "left")
-    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in other.schema.fields]
-    return joined.unionByName(absent.select("*", *fill))
+    return df.join(other, df[key] == other[other_key], "left")
 
 
 def batch_lookup(checked_batches: DataFrame, batch_events: DataFrame) -> DataFrame:
@@ -86,10 +66,10 @@ def valid_at(t: Column, valid_from: Column, valid_to: Column) -> Column:
 
 def with_keys(requests: DataFrame, validity: DataFrame) -> DataFrame:
     """Adds the presented key's validity record (``k_*`` columns) and ``key_valid``."""
-    v = small(validity.select(F.col("key_hash").alias("_kh"), F.col("customer_id").alias("k_customer"),
-                              F.col("rate_limit").alias("k_limit"), F.col("valid_from").alias("k_from"),
-                              F.col("valid_to").alias("k_to")), 5_000_000)
-    j = left_join_present(requests, v, "key_hash", "_kh").drop("_kh")
+    v = validity.select(F.col("key_hash").alias("_kh"), F.col("customer_id").alias("k_customer"),
+                        F.col("rate_limit").alias("k_limit"), F.col("valid_from").alias("k_from"),
+                        F.col("valid_to").alias("k_to"))
+    j = left_join_lookup(requests, v, "key_hash", "_kh").drop("_kh")
     ok = F.coalesce(valid_at(F.col("requested_at"), F.col("k_from"), F.col("k_to")), F.lit(False))
     return j.select("*", ok.alias("key_valid"),
                     F.when(ok, F.col("k_customer")).alias("key_customer_id"))
@@ -108,7 +88,7 @@ def with_scope(keyed: DataFrame, customers: DataFrame) -> DataFrame:
     request's batch events name a customer other than the valid key's (null without a
     valid key or batch). ``customers`` is :func:`batch_customers`; the lookup is a plain
     join against it, so it also runs on a stream of requests."""
-    j = left_join_present(keyed, customers.select("_b", "_customers"), "batch_id", "_b")
+    j = left_join_lookup(keyed, customers.select("_b", "_customers"), "batch_id", "_b")
     kc = F.col("key_customer_id")
     empty = F.array().cast("array<struct<customer_id:string,n:bigint>>")
     foreign = F.aggregate(F.filter(F.coalesce(F.col("_customers"), empty), lambda c: c["customer_id"] != kc),
@@ -173,7 +153,7 @@ def rate_limit(counted: DataFrame) -> DataFrame:
     return j.select("request_id", "customer_id", n.alias("window_count"), F.col("rate_limit").cast("int"),
                     (n <= F.col("rate_limit")).alias("allowed"),
                     F.greatest(F.lit(0), F.col("rate_limit") - n).cast("int").alias("remaining"),
-                    F.lit(WINDOW_SECONDS).alias("reset_in_seconds"))
+                    F.lit(WINDOW_SECONDS).alias("reset_in_seconds"), "requested_at")
 
 
 def counted_requests(authorized: DataFrame, schema: DataFrame) -> DataFrame:
@@ -181,7 +161,7 @@ def counted_requests(authorized: DataFrame, schema: DataFrame) -> DataFrame:
     envelope schema (those are rejected before the limiter)."""
     bad = schema.where(~F.col("schema_ok")).select(F.col("batch_id").alias("_bb"))
     a = authorized.where(F.col("outcome") == "allowed")
-    a = left_join_present(a, bad, "batch_id", "_bb").where(
+    a = left_join_lookup(a, bad, "batch_id", "_bb").where(
         ~(is_events_post(F.col("method"), F.col("url")) & F.col("_bb").isNotNull())).drop("_bb")
     return a.select("request_id", F.col("key_customer_id").alias("customer_id"), "requested_at",
                     F.col("k_limit").alias("rate_limit"))
@@ -199,10 +179,9 @@ def revoked_attempts(requests_keyed: DataFrame) -> DataFrame:
                     F.floor(off_ms / 1000).cast("bigint").alias("seconds_off"))
 
 
-def rate_limit_peaks(decisions: DataFrame, requests: DataFrame) -> DataFrame:
-    t = requests.select(F.col("request_id").alias("_r"), "requested_at")
-    j = decisions.join(t, decisions["request_id"] == t["_r"])
-    return j.groupBy("customer_id", F.to_date("requested_at").alias("day")).agg(
+def rate_limit_peaks(decisions: DataFrame) -> DataFrame:
+    """Daily peaks of :func:`rate_limit` decisions."""
+    return decisions.groupBy("customer_id", F.to_date("requested_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.max("window_count").alias("peak_count"),
         F.count_if(~F.col("allowed")).alias("denied"), F.min("rate_limit").alias("min_limit"))
 
@@ -212,7 +191,7 @@ def key_access_audit(authorized: DataFrame, schema: DataFrame, decisions: DataFr
     bad = schema.where(~F.col("schema_ok")).select(F.col("batch_id").alias("_bb"))
     d = decisions.select(F.col("request_id").alias("_dr"), F.col("allowed").alias("_allowed"))
     keyed = authorized.where(non_empty(F.col("key_hash")))
-    a = left_join_present(keyed, bad, "batch_id", "_bb")
+    a = left_join_lookup(keyed, bad, "batch_id", "_bb")
     a = a.join(d, a["request_id"] == d["_dr"], "left")
     cat = (F.when(F.col("outcome") == "public", F.lit("public"))
            .when(is_events_post(F.col("method"), F.col("url")) & F.col("_bb").isNotNull(), F.lit("bad_batch"))

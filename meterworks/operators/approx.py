@@ -1,16 +1,14 @@
 """Approximate analytics: distinct customers per metric and day (HLL sketches),
-quantiles of customers' daily values, and a compact probabilistic set of
-recently accepted transaction ids.
+quantiles of customers' daily values, and a compact set of recently
+accepted transaction ids.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterworks.operators.catalog import small
+from meterworks.operators.ingest import ARRIVAL, seen_in_history
 
 #: HLL sketch size: 2^14 registers give about 0.8% standard error; small sets are
 #: kept as exact coupon lists, so counts of a few hundred come out exact.
@@ -50,39 +48,15 @@ def daily_quantiles(daily: DataFrame) -> DataFrame:
         F.col("_q")[2].alias("p99"))
 
 
-class RecentIdFilter:
-    """A Bloom filter whose cells keep the newest acceptance time hashed into them.
+def seen_fingerprints(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds ``seen``: whether the history accepted an id with the same 64-bit hash in the
+    30 days up to the arrival.
 
-    An id accepted at time ``a`` sets its ``k`` cells to at least ``a``; an
-    arrival at ``r`` is "seen" when all its cells hold a time after
-    ``r - window``. A true duplicate is therefore never missed; a false alarm
-    needs all ``k`` cells to be set by other recent ids, which the sizing keeps
-    near ``(1 - e^(-k/bits_per_id))^k``. The filter is a table of at most
-    ``n * k`` (cell, time) rows for ``n`` ids: it is broadcast when its checked
-    size allows, else joined by cell.
+    The hash takes the place of an id of any length, and the history shrinks to one row
+    per hash and day. No true duplicate is missed; among n ids, a new one is taken for a
+    duplicate with a chance of n / 2^64.
     """
-
-    def __init__(self, history: DataFrame, bits_per_id: int = 20, hashes: int = 7, window_days: int = 30):
-        self.k = hashes
-        self.window_ms = window_days * 86_400_000
-        n = max(history.count(), 1)
-        self.m = 1 << max(10, math.ceil(math.log2(n * bits_per_id)))
-        cells = self._cells(history.select("transaction_id", F.unix_millis("accepted_at").alias("t")))
-        self.table = cells.groupBy("cell").agg(F.max("t").alias("newest"))
-
-    def _cells(self, df: DataFrame) -> DataFrame:
-        h1 = F.xxhash64("transaction_id")
-        h2 = F.hash("transaction_id").cast("bigint") * 2 + 1
-        cells = F.transform(F.sequence(F.lit(0), F.lit(self.k - 1)),
-                            lambda i: F.pmod(h1 + i.cast("bigint") * h2, F.lit(self.m)))
-        return df.select("*", F.explode(cells).alias("cell"))
-
-    def seen(self, arrivals: DataFrame, keys: list[str]) -> DataFrame:
-        """Adds ``seen`` to arrivals (``keys`` identify an arrival; needs received_at)."""
-        probes = self._cells(arrivals.select(*keys, "transaction_id", F.unix_millis("received_at").alias("r")))
-        table = small(self.table, 4_000_000)
-        hit = probes.join(table, "cell", "left").select(
-            *keys, (F.col("newest").isNotNull() & (F.col("newest") > F.col("r") - F.lit(self.window_ms)))
-            .alias("_h"))
-        flags = hit.groupBy(*keys).agg(F.bool_and("_h").alias("seen"))
-        return arrivals.join(flags, keys, "left")
+    code = F.xxhash64("transaction_id").alias("transaction_id")
+    hashed = arrivals.select(*ARRIVAL, code, "received_at")
+    known = history.where(F.col("transaction_id").isNotNull()).select(code, "accepted_at")
+    return arrivals.join(seen_in_history(hashed, known).select(*ARRIVAL, "seen"), ARRIVAL)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import decimal_text, grouped_quantity_text
 from meterworks.functions.times import collect_span, epoch_ms, iso_text
-from meterworks.operators.catalog import small
 from meterworks.operators.pricing import PERIOD
 from meterworks.operators.usage import events_between
 
@@ -88,7 +87,7 @@ def billing_run(invoices: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
 def unbilled(run: DataFrame, ledger: DataFrame) -> DataFrame:
     """Run rows whose idempotency key the ledger has not recorded (exact match)."""
     keys = ledger.select("idempotency_key").distinct()
-    return run.join(small(keys, 5_000_000), "idempotency_key", "left_anti").select(*run.columns)
+    return run.join(keys, "idempotency_key", "left_anti").select(*run.columns)
 
 
 def ledger_rows(run: DataFrame, billed_at) -> DataFrame:
@@ -135,7 +134,7 @@ def check_billing_periods(periods: DataFrame, events: DataFrame) -> DataFrame:
                     F.col("_c").isNotNull().alias("has_events")))
 
 
-def late_usage_after_billing(ledger: DataFrame, events: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def late_usage_after_billing(ledger: DataFrame, events: DataFrame) -> DataFrame:
     """Billed periods that received events ingested after they were billed."""
     billed = ledger.groupBy("idempotency_key").agg(
         F.min("customer_id").alias("_lc"), F.min("period_start").alias("period_start"),
@@ -145,7 +144,7 @@ def late_usage_after_billing(ledger: DataFrame, events: DataFrame, broadcast_row
     if lo is not None:
         events = events_between(events, lo, hi)
     ev = events.select("customer_id", "timestamp", "ingested_at")
-    joined = ev.join(small(billed, broadcast_rows),
+    joined = ev.join(billed,
                      (ev["customer_id"] == F.col("_lc"))
                      & (ev["timestamp"] >= F.col("period_start")) & (ev["timestamp"] <= F.col("period_end"))
                      & (ev["ingested_at"] > F.col("billed_at")))

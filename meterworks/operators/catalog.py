@@ -144,9 +144,3 @@ class PricingCatalog:
               None if r.tiers is None else [(t.up_to, t.unit_price) for t in r.tiers]) for r in self.rules],
             "metric_code string, model string, currency string, unit_price decimal(13,8), "
             "tiers array<struct<up_to:decimal(24,6),unit_price:decimal(13,8)>>")
-
-
-def small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint for a dimension whose row count was checked against ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

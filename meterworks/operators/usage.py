@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterworks.functions import json as J
 from meterworks.functions.numbers import QTY
 from meterworks.functions.times import collect_span, to_datetime
-from meterworks.operators.catalog import MetricCatalog, small
+from meterworks.operators.catalog import MetricCatalog
 from meterworks.session import cut_lineage
 
 EMPTY_DIMENSION = "(empty)"
@@ -199,22 +199,19 @@ def usage_by_event_type(events: DataFrame, start=None, end=None) -> DataFrame:
         "customer_id", "event_type", (F.col("_ge") == 1).alias("is_total"), F.col("events").cast("bigint"))
 
 
-def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCatalog,
-                      broadcast_rows: int = 2_000_000) -> DataFrame:
+def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCatalog) -> DataFrame:
     """Every catalog metric for each distinct billing period; periods without rows give 0.
 
     Events join their customer's periods on ``customer_id`` with the closed time range
-    as a join condition. The period table is broadcast when its checked row count is
-    under ``broadcast_rows``; above that it is a sort-merge join on customer_id where
-    adaptive execution splits a hot customer's partition.
+    as a join condition. Spark broadcasts the periods if they are few bytes; otherwise it
+    is a sort-merge join where adaptive execution splits a hot customer's partition.
     """
     p = periods.select("customer_id", "period_start", "period_end").distinct()
     # Join conditions never reach the Parquet scan; the periods' overall span does.
     lo, hi = collect_span(p, F.col("period_start"), F.col("period_end"))
     rows = metered(events if lo is None else events_between(events, lo, hi), catalog)
-    ps = small(p, broadcast_rows)
     joined = rows.join(
-        ps.withColumnRenamed("customer_id", "_pc"),
+        p.withColumnRenamed("customer_id", "_pc"),
         (F.col("customer_id") == F.col("_pc"))
         & (F.col("timestamp") >= F.col("period_start")) & (F.col("timestamp") <= F.col("period_end")))
     agg = (joined.groupBy("customer_id", "period_start", "period_end", "metric", "aggregation")

@@ -68,7 +68,7 @@ def authorize_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 60-second rate-limit decision for every counted request."""
-    return _Access(spark, folder).decisions()
+    return _Access(spark, folder).decisions().drop("requested_at")
 
 
 def key_access_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +85,7 @@ def revoked_key_attempts(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_limit_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer and UTC day: peak trailing-minute count, tightest limit, denials."""
-    a = _Access(spark, folder)
-    return X.rate_limit_peaks(a.decisions(), a.requests)
+    return X.rate_limit_peaks(_Access(spark, folder).decisions())
 
 
 def ingest_requests(spark: SparkSession, folder: str, workspace: str | None = None,

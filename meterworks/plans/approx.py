@@ -36,6 +36,4 @@ def approx_seen_ids(spark: SparkSession, folder: str) -> DataFrame:
     from meterworks.plans.ingest import _ingest
     ing = _ingest(spark, folder)
     valid = ing.parsed().where(F.col("valid")).select("batch_id", "pos", "transaction_id", "received_at")
-    flt = AP.RecentIdFilter(ing.history())
-    return flt.seen(valid, ["batch_id", "pos"]).select(
-        "batch_id", "pos", "transaction_id", F.coalesce(F.col("seen"), F.lit(False)).alias("seen"))
+    return AP.seen_fingerprints(valid, ing.history()).select("batch_id", "pos", "transaction_id", "seen")

@@ -96,27 +96,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-#: Tables whose rows feed per-row JSON parsing or large aggregations.
-HEAVY_TABLES = ("usage_events", "event_batches", "event_archive", "api_requests")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it yields fewer partitions
-    than there are cores (a table stored as a few large files or row groups).
-
-    Per-row work after the scan, such as parsing JSON payloads, then runs in
-    parallel. Large tables already split into many more partitions than cores and
-    are left as they are. Filters and column pruning still reach the scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -124,16 +103,19 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema."""
     prepare(spark)
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if name in HEAVY_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """Parquet folder as a DataFrame, or None when nothing was written there yet."""
+    """Parquet folder as a DataFrame, or None when nothing was written there yet.
+
+    Only a missing folder, or one without data files, counts as nothing."""
     from pyspark.errors import AnalysisException
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

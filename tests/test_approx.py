@@ -38,7 +38,7 @@ def test_quantiles_rank_bound(spark, sf001):
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
-def test_recent_id_filter_misses_no_duplicate(spark, sf001):
+def test_seen_fingerprints_miss_no_duplicate(spark, sf001):
     exact = ingest.dedup_against_history(spark, sf001).select("batch_id", "pos", F.col("seen").alias("e"))
     got = approx.approx_seen_ids(spark, sf001).join(exact, ["batch_id", "pos"])
     assert got.where("e and not seen").count() == 0
