@@ -95,6 +95,20 @@ def ledger_rows(run: DataFrame, billed_at) -> DataFrame:
                       F.lit(billed_at).cast("timestamp").alias("billed_at"), F.lit("dry_run").alias("mode"))
 
 
+def ledger_differences(billed: DataFrame, run: DataFrame) -> DataFrame:
+    """Billed periods whose latest record differs from a fresh ``run`` in invoice id or total."""
+    recorded = billed.groupBy(*PERIOD).agg(F.max_by(
+        F.struct("billed_at", "invoice_id", "total_amount_cents"), F.struct("billed_at", "invoice_id")).alias("r"))
+    fresh = run.select(*[F.col(c).alias(f"_{c}") for c in PERIOD], "invoice_id", "total_amount_cents")
+    same_period = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PERIOD]
+    return (recorded.join(fresh, same_period)
+            .where(~F.col("r.invoice_id").eqNullSafe(F.col("invoice_id"))
+                   | ~F.col("r.total_amount_cents").eqNullSafe(F.col("total_amount_cents")))
+            .select(*PERIOD, F.col("r.billed_at").alias("billed_at"), F.col("r.invoice_id").alias("recorded_invoice_id"),
+                    "invoice_id", F.col("r.total_amount_cents").alias("recorded_amount_cents"), "total_amount_cents",
+                    (F.col("total_amount_cents") - F.col("r.total_amount_cents")).alias("difference_cents")))
+
+
 def check_billing_periods(periods: DataFrame, events: DataFrame) -> DataFrame:
     """Per distinct period: copies, inverted bounds, overlapping periods, has events.
 

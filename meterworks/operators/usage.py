@@ -189,6 +189,14 @@ def usage_by_dimension(events: DataFrame, catalog: MetricCatalog, metric: str, d
     return ranked.join(totals, "customer_id").select("customer_id", "dimension_value", "value", "total", "rank")
 
 
+def usage_by_region(events: DataFrame, catalog: MetricCatalog, metric: str, start=None, end=None) -> DataFrame:
+    """A metric per UTC date and region of the events, over all customers."""
+    m = catalog.get(metric)
+    rows = metered(scan_events(events, None, [m.event_type], start, end), MetricCatalog([m]), dimension="region")
+    return (rows.groupBy("metric", F.to_date("timestamp").alias("date"), F.col("dimension_value").alias("region"),
+                         "aggregation").agg(metric_value().alias("value")).drop("aggregation"))
+
+
 def usage_by_event_type(events: DataFrame, start=None, end=None) -> DataFrame:
     """Event counts per customer and exact event type, plus one total row per customer."""
     rows = events_between(events, start, end)

@@ -15,7 +15,7 @@ e AS (
          m.aggregation, m.property, m.unit
   FROM usage_events u JOIN m ON u.event_type = m.event_type
 )
-SELECT transaction_id, customer_id, event_type, "timestamp", metric, aggregation, unit,
+SELECT transaction_id, customer_id, event_type, "timestamp", properties, metric, aggregation, unit,
   CASE WHEN aggregation = 'COUNT' THEN CAST(1 AS DECIMAL(24,6))
        ELSE COALESCE(TRY_CAST(ROUND(
          CASE WHEN json_type(properties, '$."' || property || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
@@ -200,6 +200,15 @@ SELECT customer_id, dimension_value, value,
 FROM g
 """
 
+# compute_time over all customers per UTC date and region text; '(empty)' without one.
+USAGE_BY_REGION_SQL = f"""
+WITH q AS ({METERED_EVENTS_SQL})
+SELECT metric, CAST(timezone('UTC', "timestamp") AS DATE) AS date,
+       COALESCE(NULLIF(json_extract_string(properties, '$.region'), ''), '(empty)') AS region,
+       CAST(SUM(quantity) AS DECIMAL(24,6)) AS value
+FROM q WHERE metric = 'compute_time' GROUP BY 1, 2, 3
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "usage_count": USAGE_COUNT_SQL,
     "usage_sum": USAGE_SUM_SQL,
@@ -214,4 +223,5 @@ ORACLE_SQL: dict[str, str] = {
     "volume_baseline": VOLUME_BASELINE_SQL,
     "zscore_anomalies": ZSCORE_ANOMALIES_SQL,
     "usage_by_dimension": USAGE_BY_DIMENSION_SQL,
+    "usage_by_region": USAGE_BY_REGION_SQL,
 }

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterworks.functions.numbers import MONEY
 from meterworks.operators import billing as B
+from meterworks.operators import ingest as I
 from meterworks.operators import pricing as P
 from meterworks.operators import usage as U
-from meterworks.operators.catalog import MetricCatalog, PricingCatalog
+from meterworks.operators.catalog import MetricCatalog, PricingCatalog, PricingRule, Tier
 from meterworks.plans import defaults as D
 from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources.tables import Tables, read_if_exists
@@ -139,3 +143,64 @@ def late_usage_after_billing(spark: SparkSession, folder: str) -> DataFrame:
     """Billed periods that received events after they were billed."""
     t = Tables(spark, folder)
     return B.late_usage_after_billing(t.invoice_ledger, t.usage_events)
+
+
+def ledger_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed periods whose recorded invoice id or total a fresh billing run does not repeat."""
+    b = _Billing(spark, folder)
+    b.periods = b.t.billed_invoices.select(*P.PERIOD).distinct()
+    return B.ledger_differences(b.t.billed_invoices, B.billing_run(b.invoices()))
+
+
+#: An example of a new price list: metric, model, currency, unit price, tiers (up to, unit price).
+PROPOSED_PRICES = PricingCatalog([
+    PricingRule("api_calls", "tiered", "USD", None, (
+        Tier(Decimal(1000), Decimal(0)), Tier(Decimal(10000), Decimal("0.001")), Tier(None, Decimal("0.0005")))),
+    PricingRule("bandwidth", "flat", "USD", Decimal("0.00001"), None),
+    PricingRule("storage_peak", "flat", "USD", Decimal("0.10"), None),
+    PricingRule("compute_time", "flat", "USD", Decimal("0.00001"), None),
+])
+
+
+def price_change_impact(spark: SparkSession, folder: str, proposed: PricingCatalog = PROPOSED_PRICES) -> DataFrame:
+    """What each customer period costs now and under a proposed price list.
+
+    Usage is computed once and priced by both lists."""
+    b = _Billing(spark, folder)
+    usage = cut_lineage(U.usage_for_periods(b.t.usage_events, b.periods, b.catalog))
+
+    def subtotals(prices: PricingCatalog, name: str) -> DataFrame:
+        lines = P.invoice_lines(P.with_metric_names(P.attach_pricing(usage, prices), b.catalog))
+        return lines.groupBy(*P.PERIOD).agg(F.sum("subtotal").alias(name))
+
+    def cost(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast(MONEY)
+
+    both = (b.periods.select(*P.PERIOD).distinct()
+            .join(subtotals(b.pricing, "_now"), P.PERIOD, "left").join(subtotals(proposed, "_new"), P.PERIOD, "left"))
+    return both.select(*P.PERIOD, cost("_now").alias("current_subtotal"), cost("_new").alias("proposed_subtotal"),
+                       (cost("_new") - cost("_now")).cast(MONEY).alias("change"))
+
+
+def double_billing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer periods charged for events that were stored more than once, and the overcharge.
+
+    A stored row is a copy if a row with its transaction id was kept less than 30 days
+    before. Only periods with copies are billed again, with and without them.
+    """
+    b = _Billing(spark, folder)
+    events = cut_lineage(I.mark_copies(b.t.usage_events))
+    copies = events.where("is_copy").select(F.col("customer_id").alias("_c"), "timestamp")
+    hit = copies.join(b.periods.select(*P.PERIOD).distinct(),
+                      (F.col("_c") == F.col("customer_id")) & F.col("timestamp").between(F.col("period_start"), F.col("period_end")))
+    counts = cut_lineage(hit.groupBy(*P.PERIOD).agg(F.count(F.lit(1)).alias("duplicate_events")))
+    b.periods = counts.select(*P.PERIOD)
+
+    def cents(rows: DataFrame, name: str) -> DataFrame:
+        usage = U.usage_for_periods(rows, b.periods, b.catalog)
+        lines = P.invoice_lines(P.with_metric_names(P.attach_pricing(usage, b.pricing), b.catalog))
+        return B.billing_run(b.invoices(lines)).select(*P.PERIOD, F.col("total_amount_cents").alias(name))
+
+    return (counts.join(cents(events, "billed_cents"), P.PERIOD)
+            .join(cents(events.where(~F.col("is_copy")), "correct_cents"), P.PERIOD)
+            .select("*", (F.col("billed_cents") - F.col("correct_cents")).alias("overcharge_cents")))

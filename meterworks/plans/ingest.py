@@ -16,9 +16,11 @@ from meterworks.operators import ingest as I
 from meterworks.plans import defaults as D
 from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources import batches as SB
-from meterworks.sources.archive import archive_as_batches, archive_events_flat
+from meterworks.sources.archive import archive_as_batches, archive_events_flat, in_date_range
 from meterworks.sources.tables import Tables, read_if_exists
 
+#: Files that the accepted ids of one date are spread over.
+ID_FILES_PER_DATE = 16
 EVENT_COLUMNS = ["transaction_id", "customer_id", "event_type", "timestamp", "properties", "ingested_at"]
 
 
@@ -39,7 +41,7 @@ class Ingest:
         self.span = None if self.lo is None else (self.hi - self.lo) / _dt.timedelta(days=1)
         self.run_id = run_id or self._input_id()
         self.workspace = workspace
-        self.history_events = history
+        self.history_ids = I.history_from_events(history)
         self._parsed = None
 
     def _input_id(self) -> str:
@@ -49,7 +51,7 @@ class Ingest:
         return "run-" + hashlib.sha256(f"{self.lo}|{self.hi}|{row.n}|{row.h}".encode()).hexdigest()[:16]
 
     def history(self) -> DataFrame:
-        h = I.history_from_events(self.history_events)
+        h = self.history_ids
         if self.lo is not None:
             h = h.where((F.col("accepted_at") > F.lit(self.lo - _dt.timedelta(days=I.DEDUP_DAYS)))
                         & (F.col("accepted_at") <= F.lit(self.hi)))
@@ -71,7 +73,8 @@ class Ingest:
         return f"{self.workspace}/{name}/run_id={self.run_id}"
 
     def run(self) -> DataFrame:
-        """Label, then write events, archive, quarantine and reports; returns the statuses.
+        """Label, then write events, their ids, archive, quarantine and reports; returns the
+        statuses.
 
         The labelled rows are written first and read back: every sink then derives
         from that fixed copy, so nothing downstream can re-run dedup against rows
@@ -86,6 +89,7 @@ class Ingest:
         rows = self.spark.read.schema(labelled.schema).parquet(self._dir("statuses"))
         accepted = rows.where(F.col("status") == "accepted")
         write_events_table(I.stored_rows(accepted), self._dir("events"))
+        write_accepted_ids(accepted, self._dir("accepted_ids"))
         (I.archive_objects(accepted)
          .select("*", F.date_format("archive_date", "yyyy").alias("year"),
                  F.date_format("archive_date", "MM").alias("month"), F.date_format("archive_date", "dd").alias("day"))
@@ -110,6 +114,24 @@ def write_events_table(rows: DataFrame, path: str, partitions: int | None = None
      .write.mode("overwrite").partitionBy("event_date").parquet(path))
 
 
+def write_accepted_ids(accepted: DataFrame, path: str) -> None:
+    """Write the ids of accepted arrivals in one folder per acceptance date, so that a later
+    run's 30-day history opens only the dates it needs."""
+    (accepted.select("transaction_id", F.col("received_at").alias("accepted_at"),
+                     F.to_date("received_at").alias("accepted_date"))
+     .repartition("accepted_date", F.pmod(F.xxhash64("transaction_id"), F.lit(ID_FILES_PER_DATE)))
+     .write.mode("overwrite").partitionBy("accepted_date").parquet(path))
+
+
+def earlier_ids(spark: SparkSession, workspace: str, own_run: F.Column, first, last) -> DataFrame | None:
+    """Ids that other runs accepted in the 30 days before ``first`` and until ``last``."""
+    stored = read_if_exists(spark, f"{workspace}/accepted_ids")
+    if stored is None or first is None:
+        return None
+    days = F.col("accepted_date").between(F.lit((first - _dt.timedelta(days=I.DEDUP_DAYS)).date()), F.lit(last.date()))
+    return stored.where(days & ~own_run).select("transaction_id", "accepted_at")
+
+
 def _ingest(spark, folder, workspace=None, run_id=None) -> Ingest:
     """An ingestion run over the folder's batches. With a ``workspace``, the history is
     the stored table plus the events earlier runs wrote there (never this run's own)."""
@@ -118,11 +140,11 @@ def _ingest(spark, folder, workspace=None, run_id=None) -> Ingest:
 
 
 def _with_earlier_runs(ing: Ingest) -> Ingest:
-    """The run with the events of all other runs in its workspace added to its history."""
-    extra = read_if_exists(ing.spark, f"{ing.workspace}/events") if ing.workspace else None
-    if extra is not None:
-        earlier = extra.where(F.col("run_id") != ing.run_id).select(*EVENT_COLUMNS)
-        ing.history_events = ing.history_events.unionByName(earlier)
+    """The run with the ids of all other runs in its workspace added to its history."""
+    if ing.workspace:
+        ids = earlier_ids(ing.spark, ing.workspace, F.col("run_id") == ing.run_id, ing.lo, ing.hi)
+        if ids is not None:
+            ing.history_ids = ing.history_ids.unionByName(ids)
     return ing
 
 
@@ -136,10 +158,17 @@ def check_batch_schema(spark: SparkSession, folder: str) -> DataFrame:
     return SB.check_batch_schema(Tables(spark, folder).event_batches)
 
 
-def validate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Business rules over the events of schema-valid batches: valid, or the first reason."""
+def validate_events(spark: SparkSession, folder: str, workspace: str | None = None) -> DataFrame:
+    """Business rules over the events of schema-valid batches: valid, or the first reason.
+
+    Failing events go to the table ``<workspace>/invalid_events`` with their reason and
+    all their fields; a rerun replaces it."""
     ex = SB.explode_events(SB.with_schema_check(Tables(spark, folder).event_batches))
-    return I.validate(ex).where(F.col("schema_ok")).select("batch_id", "pos", "transaction_id", "valid", "reason")
+    judged = cut_lineage(I.validate(ex).where(F.col("schema_ok")).select(*I.PARSED_COLUMNS))
+    workspace = workspace or scratch_dir(spark, "validate")
+    (judged.where(~F.col("valid")).drop("schema_ok", "valid")
+     .write.mode("overwrite").parquet(f"{workspace}/invalid_events"))
+    return judged.select("batch_id", "pos", "transaction_id", "valid", "reason")
 
 
 def dedup_against_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,14 +223,17 @@ def archive_events(spark: SparkSession, folder: str, workspace: str | None = Non
     return back.select("batch_id", "archive_date", "backed_up_at", "event_count", "events")
 
 
-def replay_archive(spark: SparkSession, folder: str, first=None, last=None, workspace: str | None = None) -> DataFrame:
+def replay_archive(spark: SparkSession, folder: str, first=None, last=None, workspace: str | None = None,
+                   archive: DataFrame | None = None) -> DataFrame:
     """Re-run validation and dedup over archived events of a date range; only events
     missing from the stored table come back accepted (and are appended).
 
     Each replay writes a run of its own, and everything that earlier runs stored in the
-    workspace counts as history, so replaying twice accepts nothing the second time."""
+    workspace counts as history, so replaying twice accepts nothing the second time.
+    ``archive`` takes the place of the folder's ``event_archive`` table; see
+    :func:`~meterworks.sources.archive.written_archive` for one that ingestion wrote."""
     t = Tables(spark, folder)
-    as_batches = archive_as_batches(t.event_archive, first, last)
+    as_batches = archive_as_batches(t.event_archive if archive is None else archive, first, last)
     ws = workspace or scratch_dir(spark, "replay")
     ing = _with_earlier_runs(Ingest(spark, as_batches, t.usage_events, ws, f"replay-{uuid.uuid4().hex[:16]}"))
     ex = SB.explode_events(SB.with_schema_check(as_batches).withColumn("schema_ok", F.lit(True)))
@@ -212,7 +244,9 @@ def replay_archive(spark: SparkSession, folder: str, first=None, last=None, work
     rows = rows.select(*keep)
     rows.write.parquet(ing._dir("statuses"))
     back = spark.read.schema(rows.schema).parquet(ing._dir("statuses"))
-    write_events_table(I.stored_rows(back.where(F.col("status") == "accepted")), ing._dir("events"))
+    accepted = back.where(F.col("status") == "accepted")
+    write_events_table(I.stored_rows(accepted), ing._dir("events"))
+    write_accepted_ids(accepted, ing._dir("accepted_ids"))
     return back.select(F.col("batch_id").alias("object_key"), "pos", "transaction_id", "customer_id", "status",
                        "reason")
 
@@ -222,7 +256,8 @@ def archive_reconcile(spark: SparkSession, folder: str, window_start=D.ARCHIVE_W
     from meterworks.functions.times import to_datetime
     t = Tables(spark, folder)
     start = to_datetime(window_start)
-    archived = archive_events_flat(t.event_archive).where(F.col("backed_up_at") >= F.lit(start))
+    archived = archive_events_flat(in_date_range(t.event_archive, first=start)).where(
+        F.col("backed_up_at") >= F.lit(start))
     a = archived.groupBy("transaction_id", "customer_id").agg(F.count(F.lit(1)).alias("_a"))
     s = (t.usage_events.where(F.col("ingested_at") >= F.lit(start))
          .groupBy("transaction_id", "customer_id").agg(F.count(F.lit(1)).alias("_s")))

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.functions import json as J
@@ -33,6 +33,16 @@ def backed_up_at(body: F.Column) -> F.Column:
     return F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss.SSSX")
 
 
+def written_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The objects that ingestion wrote below ``path``, as ``object_key, last_modified, body``."""
+    lines = spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("body"))
+    root = J.parse(F.col("body"))
+    day = F.date_format(J.string_value(J.field(root, "archive_date")).cast("date"), "yyyy/MM/dd")
+    return lines.select(
+        F.concat(F.lit("events/"), day, F.lit("/"), J.string_value(J.field(root, "batch_id")), F.lit(".json")).alias("object_key"),
+        backed_up_at(F.col("body")).alias("last_modified"), "body")
+
+
 def archive_as_batches(archive: DataFrame, first=None, last=None) -> DataFrame:
     """Archive objects shaped as batches: batch_id = object_key, received_at = backed_up_at.
 

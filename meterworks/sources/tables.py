@@ -88,6 +88,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("billed_at", T.TimestampType()),
         T.StructField("mode", T.StringType()),
     ]),
+    "billed_invoices": T.StructType([
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("period_start", T.TimestampType()),
+        T.StructField("period_end", T.TimestampType()),
+        T.StructField("billed_at", T.TimestampType()),
+        T.StructField("total_amount_cents", T.LongType()),
+    ]),
     "event_archive": T.StructType([
         T.StructField("object_key", T.StringType()),
         T.StructField("last_modified", T.TimestampType()),
