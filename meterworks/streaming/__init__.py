@@ -29,9 +29,9 @@ def read_files(spark: SparkSession, path: str, schema, files_per_trigger: int =
             .option("maxFilesPerTrigger", files_per_trigger).load(path))
 
 
-def upsert_log(batch: DataFrame, batch_id: int, path: str) -> None:
+def upsert_log(batch: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>``, replacing that folder on a retry."""
-    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    batch.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/batch_id={batch_id}")
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:

@@ -1,6 +1,5 @@
 """Custom stateful stream operators: exact first-arrival deduplication with a
-30-day memory, the per-customer trailing-minute rate limit, and key validity
-tracked from a stream of provision and revoke records.
+30-day memory, and the per-customer trailing-minute rate limit.
 
 Each is a grouped ``applyInPandasWithState``: Spark partitions the stream by
 key and keeps one small state row per key in its checkpointed state store; the
@@ -116,63 +115,3 @@ def rate_limit(counted: DataFrame) -> DataFrame:
             .withWatermark("requested_at", "1 minute")
             .groupBy("customer_id")
             .applyInPandasWithState(_rate_group, RATE_OUT, RATE_STATE, "append", GroupStateTimeout.EventTimeTimeout))
-
-
-# --- key validity ------------------------------------------------------------
-
-REQUEST_FIELDS = ["request_id", "requested_at", "method", "url", "key_hash", "query_customer_id",
-                  "body_customer_id", "batch_id"]
-KEY_OUT = ("request_id long, requested_at timestamp, method string, url string, key_hash string, "
-           "query_customer_id string, body_customer_id string, batch_id string, k_customer string, k_limit int, "
-           "k_from timestamp, k_to timestamp, key_valid boolean")
-KEY_STATE = "customer_id string, rate_limit int, valid_from_ms long, valid_to_ms long"
-
-
-def _key_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.assign(t_ms=rows["at"].map(_ms), k_order=(rows["kind"] != "change").astype(int))
-    rows = rows.sort_values(["t_ms", "k_order", "request_id"], kind="stable", na_position="first")
-    key_hash = key[0]
-    cur = state.get if state.exists else (None, None, None, None)
-    customer, limit, vfrom, vto = cur
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.kind == "change":
-            if r.action == "provision" and (vfrom is None or r.t_ms < vfrom):
-                customer, limit, vfrom = r.customer_id, (100 if pd.isna(r.rate_limit) else int(r.rate_limit)), r.t_ms
-                if vto is not None and vto < vfrom:
-                    vto = None
-            elif r.action == "revoke" and vfrom is not None and r.t_ms >= vfrom and (vto is None or r.t_ms < vto):
-                vto = r.t_ms
-            continue
-        valid = vfrom is not None and vfrom <= r.t_ms and (vto is None or r.t_ms < vto)
-        out.append((int(r.request_id), r.at, r.method, r.url, key_hash, r.query_customer_id, r.body_customer_id,
-                    r.batch_id, customer, limit,
-                    None if vfrom is None else pd.Timestamp(vfrom, unit="ms"),
-                    None if vto is None else pd.Timestamp(vto, unit="ms"), valid))
-    state.update((customer, limit, vfrom, vto))
-    if out:
-        frame = pd.DataFrame(out, columns=REQUEST_FIELDS + ["k_customer", "k_limit", "k_from", "k_to", "key_valid"])
-        frame["k_limit"] = frame["k_limit"].astype("Int32")
-        yield frame
-
-
-def key_lookups(requests: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each request with a non-empty key judged against the key's changes at or before it.
-
-    Both inputs are streams read in time order; they are unioned and grouped by
-    key hash, and a key's state holds its interval as known so far. A key's
-    state lives as long as the key exists (one small row per key).
-    """
-    r = requests.where(F.col("key_hash").isNotNull() & (F.col("key_hash") != "")).select(
-        "key_hash", F.col("requested_at").alias("at"), F.lit("request").alias("kind"), "request_id",
-        "method", "url", "query_customer_id", "body_customer_id", "batch_id",
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("string").alias("customer_id"),
-        F.lit(None).cast("int").alias("rate_limit"))
-    c = changes.select("key_hash", F.col("changed_at").alias("at"), F.lit("change").alias("kind"),
-                       F.lit(None).cast("long").alias("request_id"),
-                       *[F.lit(None).cast("string").alias(n) for n in
-                         ("method", "url", "query_customer_id", "body_customer_id", "batch_id")],
-                       "action", "customer_id", "rate_limit")
-    return (r.unionByName(c).groupBy("key_hash")
-            .applyInPandasWithState(_key_group, KEY_OUT, KEY_STATE, "append", GroupStateTimeout.NoTimeout))

@@ -5,11 +5,12 @@ import json
 import time
 import uuid
 
-from helpers import frame, ms, ts
-from meterworks.operators import access as X
+from helpers import default_catalog, event, frame, ms, ts
+from meterworks.operators.catalog import MetricCatalog
 from meterworks.sources.tables import SCHEMAS
 from meterworks.streaming import jobs, read_files, run
 from meterworks.streaming import stateful as S
+from meterworks.streaming import usage as SU
 
 T0 = ts(2026, 12, 1, 10)
 
@@ -52,24 +53,38 @@ def _as_stream(spark, df, path):
     return read_files(spark, path, df.schema, files_per_trigger=2)
 
 
-def test_key_lookups_follow_changes_in_time(spark, workspace):
-    t = ts(2026, 12, 1)
-    requests = frame(spark, "api_requests", [
-        (1, t - dt.timedelta(days=1), "GET", "/v1/usage", "k1", None, None, None),
-        (2, t + dt.timedelta(hours=1), "GET", "/v1/usage", "k1", None, None, None),
-        (3, t + dt.timedelta(days=2), "GET", "/v1/usage", "k1", None, None, None),
-    ])
-    changes = frame(spark, "api_key_changes", [
-        ("k1", "provision", t, "c1", "prod", None),
-        ("k1", "revoke", t + dt.timedelta(days=1), None, None, None),
-    ])
+def test_requests_wait_for_the_key_changes_before_them(spark, workspace):
+    t, hour = ts(2026, 12, 1), dt.timedelta(hours=1)
     rpath, cpath = f"{workspace}/req", f"{workspace}/chg"
-    land(spark, requests, rpath)
-    land(spark, changes, cpath)
-    out = f"{workspace}/auth"
-    run(jobs.authorize_stream(read_files(spark, rpath, SCHEMAS["api_requests"]),
+    for i, after in enumerate([-24, 1, 3, 48, 60]):
+        land(spark, frame(spark, "api_requests", [(i, t + after * hour, "GET", "/v1/usage", "k1", None, None, None)]), rpath)
+    # The first file of changes holds nothing on this key, so the requests are ahead of it.
+    for change in [("other", "provision", t - 48 * hour, "c9", "old", None), ("k1", "provision", t, "c1", "prod", None),
+                   ("k1", "revoke", t + 24 * hour, None, None, None)]:
+        land(spark, frame(spark, "api_key_changes", [change]), cpath)
+    work = f"{workspace}/auth"
+    run(jobs.authorize_stream(read_files(spark, rpath, SCHEMAS["api_requests"], files_per_trigger=2),
                               read_files(spark, cpath, SCHEMAS["api_key_changes"]),
-                              frame(spark, "event_batches", []), f"{out}/sink", f"{out}/ckpt"))
-    got = {r.request_id: (r.status, r.outcome, r.customer_id) for r in spark.read.parquet(f"{out}/sink").collect()}
-    assert got == {1: (401, "invalid_key", None), 2: (200, "allowed", "c1"), 3: (401, "invalid_key", None)}
-    assert X.key_validity(changes).count() == 1
+                              frame(spark, "event_batches", []), work, f"{workspace}/ckpt"))
+    jobs.flush_authorizations(spark, work)
+    got = {r.request_id: (r.status, r.customer_id) for r in spark.read.parquet(f"{work}/decisions").collect()}
+    assert got == {0: (401, None), 1: (200, "c1"), 2: (200, "c1"), 3: (401, None), 4: (401, None)}
+
+
+def test_hourly_usage_drops_only_rows_that_are_too_late(spark, workspace):
+    path, work = f"{workspace}/events", f"{workspace}/usage"
+    old = T0 - SU.LATENESS
+    ms1 = dt.timedelta(milliseconds=1)
+
+    def sent(*rows):
+        land(spark, frame(spark, "usage_events", [event(i, "c", "api_request", when, {"bytes": size}, T0)
+                                                  for i, when, size in rows]), path)
+    sent(("a", T0, 1), ("b", old - ms1, 2))
+    sent(("c", old - ms1, 4), ("d", old, 8), ("e", T0, 16), ("f", T0 + dt.timedelta(hours=2), 32))
+    sent(("g", old, 64), ("h", T0 + ms1, 128))
+    catalog = MetricCatalog.from_frame(default_catalog(spark)).only("bandwidth")
+    run(SU.hourly_usage_stream(read_files(spark, path, SCHEMAS["usage_events"]), catalog, work, f"{workspace}/ckpt"))
+    got = {r.hour_start.timestamp(): int(r.value) for r in SU.hourly_values(spark, work).collect()}
+    hour = dt.timedelta(hours=1)
+    start = (old - ms1).replace(minute=0, second=0, microsecond=0)
+    assert got == {start.timestamp(): 10, T0.timestamp(): 145, (T0 + 2 * hour).timestamp(): 32}
