@@ -7,7 +7,9 @@ all its blocks share; with it, each block can be read on its own.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -15,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +28,10 @@ from meterworks.llm.storage import create, open_at
 #: A block, and a file, ends with the text that brings it to so many tokens.
 BLOCK, FILE = 1 << 18, 1 << 23
 #: Entries of the memo of words, beyond which it starts afresh; it only saves time.
-MEMO = 300_000
+MEMO = 1 << 20
+#: Characters that the tokenizer changes one by one, if at all: visible ASCII and Latin letters
+#: but the dotted capital I, which becomes two characters.
+_LATIN = re.compile("[\x21-\x7E\u00C0-\u012F\u0131-\u024F]+")
 
 
 def default_tokenizer() -> str:
@@ -40,7 +46,7 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # in a text, their names are ordinary text
-
+        self.pieces = regex.compile(json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(1 + max(vocabulary.values()), bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -49,24 +55,35 @@ class WordTokenizer:
         return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: set[bytes]) -> None:
-        """Remembers the ids of words. Those of letters alone are encoded together, as each
-        ends with the only token that can end a word; if some don't, one by one."""
-        plain, others = [], []
+        """Remembers the ids of words. A word with digits or marks is the sequence of its
+        pieces, which are words too and mostly known. New ones are encoded together, as each
+        ends with the only token that can end a word. Rare scripts go to the tokenizer word by word."""
+        fresh, composed, others = set(), [], []
         for word in words:
             text = word.decode()
-            (plain if text.isalpha() else others).append((word, text))
+            if text.isalpha():
+                fresh.add(word)
+            elif _LATIN.fullmatch(text):
+                pieces = [x.encode() for x in self.pieces.findall(text)]
+                fresh.update(pieces)
+                composed.append((word, pieces))
+            else:
+                others.append(word)
+        plain = list(fresh.difference(self.known))
         if plain:
-            ids, = self._ids(["\n".join([text for _, text in plain])])
+            ids, = self._ids([b"\n".join(plain).decode()])
             ends = np.flatnonzero(self.ends[ids]) + 1
             if len(ends) == len(plain) and ends[-1] == len(ids):
                 data, start = ids.tobytes(), 0
-                for (word, _), end in zip(plain, (4 * ends).tolist()):
+                for word, end in zip(plain, (4 * ends).tolist()):
                     self.known[word] = data[start:end]
                     start = end
             else:
                 others += plain
         if others:
-            self.known.update(zip([word for word, _ in others], [x.tobytes() for x in self._ids([text for _, text in others])]))
+            self.known.update(zip(others, [x.tobytes() for x in self._ids([word.decode() for word in others])]))
+        for word, pieces in composed:
+            self.known[word] = b"".join([self.known[x] for x in pieces])
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """The ids of a text and the id that ends it; null counts as the empty text."""
