@@ -119,7 +119,8 @@ def score_daily(daily: DataFrame, first: _dt.date, last: _dt.date, days: int = 3
 
     A range window over day numbers gives each date the statistics of the
     ``days`` dates before it. A date spine is added only for pairs with data, so
-    idle days inside the range are scored with a current value of 0.
+    idle days inside the range are scored with a current value of 0. ``z_raw`` is the
+    score before rounding.
     """
     lo = first - _dt.timedelta(days=days)
     daily = daily.where(F.col("date").between(F.lit(lo), F.lit(last))).select(
@@ -141,10 +142,11 @@ def score_daily(daily: DataFrame, first: _dt.date, last: _dt.date, days: int = 3
         "customer_id", "metric", "date", current.cast("double").alias("current_value"),
         half_up(F.col("baseline_mean"), 2).alias("baseline_mean"),
         half_up(F.col("baseline_stddev"), 2).alias("baseline_stddev"), "sample_count",
-        half_up(z, 2).alias("z_score"), severity.alias("severity"))
+        half_up(z, 2).alias("z_score"), severity.alias("severity"), z.alias("z_raw"))
 
 
 def anomaly_sweep(events: DataFrame, catalog: MetricCatalog, first: _dt.date, last: _dt.date,
                   days: int = 30, threshold: float = 3.0) -> DataFrame:
     """The critical (anomalous) days of every customer and metric in a date range."""
-    return scored_days(events, catalog, first, last, days, threshold).where(F.col("severity") == "critical")
+    scored = scored_days(events, catalog, first, last, days, threshold)
+    return scored.where(F.col("severity") == "critical").select(*SWEEP_COLUMNS)

@@ -4,7 +4,9 @@ dashboard documents and merged volume/pattern alerts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.functions.numbers import QTY, half_up
@@ -97,4 +99,21 @@ def combined_alerts(volume: DataFrame, checks: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_c"), F.col("_c2")).alias("volume_change_percent"))
 
 
-
+def threshold_counts(scores: DataFrame, signal: str, thresholds: Sequence[float],
+                     flags: Callable[[Column, Column], Column]) -> DataFrame:
+    """How many of the scored days ``(customer_id, score)``, and of how many customers, each
+    threshold flags: one row per threshold, also without any days.
+
+    Scores are compared at nine decimals. Days are counted per customer first, so distinct
+    customers need no shuffle of their own.
+    """
+    score = F.round("score", 9)
+    per = scores.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.count_if(flags(score, F.lit(float(t)))).alias(f"n{i}") for i, t in enumerate(thresholds)])
+    found = [F.struct(F.lit(t).cast("decimal(4,2)").alias("threshold"), F.coalesce(F.sum(f"n{i}"), F.lit(0)).alias("days"),
+                      F.count_if(F.col(f"n{i}") > 0).alias("customers")) for i, t in enumerate(thresholds)]
+    total = per.agg(F.coalesce(F.sum("days"), F.lit(0)).alias("checked_days"), F.array(*found).alias("found"))
+    return total.select("checked_days", F.explode("found").alias("f")).select(
+        F.lit(signal).alias("signal"), "f.threshold", "checked_days", F.col("f.days").alias("flagged_days"),
+        F.col("f.customers").alias("flagged_customers"))

@@ -4,6 +4,7 @@ baseline store, pattern checks, customer reports and merged alerts."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,6 +303,25 @@ def combined_alerts(spark: SparkSession, folder: str, first=D.SWEEP_START, last=
     return R.combined_alerts(volume, _pattern_checks_each_day(d, first, last))
 
 
+def threshold_tuning(spark: SparkSession, folder: str, first=D.SWEEP_START, last=D.RANGE_END, metric: str = "api_calls",
+                     baseline_days: int = 30, volume: Sequence[float] = (2, 2.5, 3, 3.5, 4, 5),
+                     similarity: Sequence[float] = (0.5, 0.7, 0.8, 0.85, 0.9, 0.95)) -> DataFrame:
+    """How many customer days each candidate threshold of the two detectors would have flagged.
+
+    Volume counts every customer on every date, idle days too; a day is flagged if its
+    z-score, up or down, reaches the threshold. Pattern counts the days that have a live
+    baseline and flags those less similar to it than the threshold.
+    """
+    d = _Detect(spark, folder, metric)
+    first, last = to_date(first), to_date(last)
+    scored = A.scored_days(d.events, d.one(), first, last, baseline_days)
+    days = PT.date_spine(d.customers, metric, first, last).join(scored, ["customer_id", "metric", "date"], "left")
+    deviations = days.select("customer_id", F.coalesce(F.abs("z_raw"), F.lit(0.0)).alias("score"))
+    shapes = _pattern_checks_each_day(d, first, last).where("has_baseline").select("customer_id", F.col("similarity_raw").alias("score"))
+    return (R.threshold_counts(deviations, "volume", volume, lambda score, limit: score >= limit)
+            .unionByName(R.threshold_counts(shapes, "pattern", similarity, lambda score, limit: score < limit)))
+
+
 def detection_run(spark: SparkSession, folder: str, date=D.TODAY, baseline_days: int = 30, threshold: float = 3.0,
                   metric: str = "api_calls", workspace: str | None = None) -> DataFrame:
     """Daily detection job for one date: writes that day's volume anomalies, pattern
