@@ -77,9 +77,11 @@ class Templates:
         joined = b" %b " % b" ".join(found)
         places, labels, score = [], set(), 0.0
         for phrase, label in PHRASES.items():
-            sought, at = b" %b " % phrase.encode(), -1
+            sought, before, at, place = b" %b " % phrase.encode(), 0, -1, 0
             while (at := joined.find(sought, at + 1)) >= 0:
-                places.append(joined.count(b" ", 0, at))
+                place += joined.count(b" ", before, at)
+                before = at
+                places.append(place)
                 labels.add(label)
                 score = 1.0
         base = ",".join(sorted(labels))
