@@ -52,13 +52,13 @@ def drop_repeated_chunks(df: DataFrame, id: str = "doc_id", text: str = "text",
     """``(row, text, n_chunks, n_removed)`` for each row of ``df``, which is packed into ``row``.
 
     A chunk of at least two lines with words that occurs several times stays where it is
-    first, by id and position, and is removed elsewhere. Copies are grouped by their full
+    first, by id, text and position, and is removed elsewhere. Copies are grouped by their full
     text; should two texts ever have the same digest, both stay. Ids are integers; rows
     without one come last. Rows that repeat id and text are one text: all are treated alike.
     """
     own = identity(id, text).alias("own")
     each = df.select(F.col(id).alias("id"), own, F.posexplode(chunks(F.col(text), average)).alias("i", "chunk")).where(F.col("chunk").rlike(r"\A\s*\S[^\n]*\n\s*\S"))
-    each = each.select("own", "i", place(F.col("id"), F.col("i")).alias("place"), "chunk", F.sha2("chunk", 256).alias("digest"))
+    each = each.select("own", "i", place(F.col("id"), F.col("own"), F.col("i")).alias("place"), "chunk", F.sha2("chunk", 256).alias("digest"))
     alike = each.groupBy("digest", "chunk").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     repeated = (alike.groupBy("digest").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
                 .where("n > 1 AND texts = 1").select("digest", "first"))

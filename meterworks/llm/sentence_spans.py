@@ -54,14 +54,14 @@ def drop_repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text"
     packed into ``row``.
 
     A run of sentences that occurs several times, in one text or in many, stays where it is
-    first, by id and position; elsewhere all its sentences are removed. ``repeats_of`` lists
+    first, by id, text and position; elsewhere all its sentences are removed. ``repeats_of`` lists
     the ids of the texts that keep them. Ids are integers; rows without one come last. A
     null text is empty. Rows that repeat id and text are one text: all are treated alike.
     """
     found = df.select(F.col(id).alias("id"), identity(id, text).alias("own"),
                       per_text("starts array<int>, high array<long>, low array<long>", lambda: runs)(F.col(text)).alias("r"))
     spans = found.select("id", "own", F.explode(F.arrays_zip("r.starts", "r.high", "r.low")).alias("s")).select(
-        "own", "s.starts", "s.high", "s.low", place(F.col("id"), F.col("s.starts")).alias("place"))
+        "own", "s.starts", "s.high", "s.low", place(F.col("id"), F.col("own"), F.col("s.starts")).alias("place"))
     repeated = cut_lineage(spans.groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     later = (spans.join(repeated, ["high", "low"]).where("place != first")
              .groupBy("own").agg(F.collect_set("starts").alias("starts"), F.sort_array(F.collect_set(id_of("first"))).alias("repeats_of")))

@@ -56,11 +56,13 @@ def identity(id: str, text: str) -> Column:
 NO_ID = (1 << 63) - 1
 
 
-def place(id: Column, position: Column) -> Column:
-    """A number that orders positions within texts by an integer id, null last."""
-    return F.coalesce(id.cast("long"), F.lit(NO_ID)).cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + position.cast("decimal(10,0)")
+def place(id: Column, own: Column, position: Column) -> Column:
+    """A number that orders positions within texts by an integer id, null last. Texts that
+    share an id are told apart by their :func:`identity` ``own``."""
+    number = F.coalesce(id.cast("long"), F.lit(NO_ID)).cast("decimal(19,0)") * F.expr(str(1 << 63))
+    return number + (F.pmod(own, F.lit(1 << 31)) * F.lit(1 << 32) + position).cast("decimal(19,0)")
 
 
 def id_of(place: str) -> Column:
     """The id that :func:`place` was made from."""
-    return F.nullif(F.expr(f"`{place}` div 4294967296"), F.lit(NO_ID))
+    return F.nullif(F.expr(f"(`{place}` - pmod(`{place}`, {1 << 63})) div {1 << 63}"), F.lit(NO_ID))

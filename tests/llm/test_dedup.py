@@ -150,3 +150,12 @@ def test_repeated_line_chunks_by_brute_force(spark):
     found = {r.row.doc_id: r for r in line_chunks.drop_repeated_chunks(frame(spark, texts)).collect()}
     assert {i: r.text for i, r in found.items()} == expected
     assert sum(r.n_removed > 0 for r in found.values()) >= 29
+
+
+def test_texts_that_share_an_id_keep_one_copy(spark):
+    for remove, shared in ((sentence_spans.drop_repeated_passages, PASSAGE), (line_chunks.drop_repeated_chunks, "\n".join(f"menu entry {i}" for i in range(12)))):
+        for i in (None, 7, -7):
+            texts = [(i, f"{shared}\nThis is the end of text {k}.") for k in range(4)]
+            found = remove(frame(spark, texts)).collect()
+            assert sum(shared[20:60] in r.text for r in found) == 1
+            assert all(r.repeats_of in (None, [i] if i else []) for r in found if "repeats_of" in r)
