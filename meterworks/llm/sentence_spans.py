@@ -3,50 +3,105 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.texts import id_of, identity, packed, per_text, place
 from meterworks.session import cut_lineage
 
-#: Sentences in a run, words that a run must have to count, and words after which a long
-#: sentence is cut, so that a long passage always has a run.
-RUN, LEAST_WORDS, LONGEST = 3, 10, 16
+#: Sentences in a run and words that it must have; so many words are a run of any number of
+#: sentences.
+RUN, LEAST_WORDS, ENOUGH_WORDS = 3, 10, 24
+#: Words after which a long sentence is cut, and neighbouring places of which one is cut.
+LONGEST, WINDOW = 16, 8
+#: Characters of scripts without spaces between words: each counts as a word.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}][^\w\s。！？]*[。！？]*|[^\s{_UNSPACED}。！？]+[。！？]*|[。！？]+")
 _ENDS = re.compile(r"[.!?][ \t\r\f\v]+|\n\s*")
-_PARTS = re.compile(r"\s*(?:\S+\s*){1,%d}" % LONGEST)
+_ENDS_UNSPACED = re.compile(rf"[。！？]+\s*|{_ENDS.pattern}")
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}。！？]")
+
+
+def cuts(found: list[str], borders: np.ndarray) -> np.ndarray:
+    """Where to cut long sentences, as indexes of words; ``borders`` are those of all
+    sentences, from 0 on. Of each few neighbouring places, the one whose two words have the
+    smallest hash is cut, so equal words are cut alike whatever comes before them."""
+    if len(found) <= LONGEST or np.diff(borders).max() <= LONGEST:
+        return borders[:0]
+    hashes = np.fromiter(map(crc32, "\n".join(found).encode().split(b"\n")), np.uint64, len(found))
+    pairs = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    sizes = np.diff(borders)
+    sentence = np.repeat(np.where(sizes > LONGEST, np.arange(len(sizes)), -1), sizes)
+    begins = np.flatnonzero((sentence[:-WINDOW] == sentence[WINDOW:]) & (sentence[WINDOW:] >= 0))
+    windows = sliding_window_view(pairs, WINDOW)[begins]
+    least = windows.argmin(axis=1)
+    alone = least == WINDOW - 1 - windows[:, ::-1].argmin(axis=1)
+    return np.unique((begins + least + 1)[alone])
+
+
+def _parts(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Where sentences and the parts of long ones begin, as indexes of words, and the end of
+    the last; which of these are sentence borders; and the words."""
+    found, borders, start = [], [0], 0
+    spaced = text.isascii() or not _ANY_UNSPACED.search(text)
+    ends, words = (_ENDS, str.split) if spaced else (_ENDS_UNSPACED, _WORD.findall)
+    for end in [*(x.end() for x in ends.finditer(text)), len(text)]:
+        found += words(text[start:end])
+        borders.append(len(found))
+        start = end
+    borders = np.unique(borders)
+    places = np.union1d(borders, cuts(found, borders)) if found else borders
+    wide = np.flatnonzero(np.diff(places) > LONGEST)  # where the same words only repeat
+    if len(wide):
+        places = np.union1d(places, np.concatenate([np.arange(places[i], places[i + 1], LONGEST) for i in wide]))
+    return places, np.isin(places, borders), found
+
+
+def _split(text: str, places: np.ndarray) -> list[str]:
+    begins = [x.start() for x in _WORD.finditer(text)]
+    return [text[a:b] for a, b in pairwise([0, *(begins[i] for i in places[1:-1].tolist()), len(text)])]
 
 
 def sentences(text: str) -> list[str]:
-    """The sentences of a text with all that follows them; joined, they are the text."""
-    found, start = [], 0
-    for end in _ENDS.finditer(text):
-        found.append(text[start:end.end()])
-        start = end.end()
-    found.append(text[start:])
-    return [part for s in found if s for part in (_PARTS.findall(s) if s.count(" ") >= LONGEST else [s])]
+    """The sentences of a text with all that follows them, long ones in parts; joined, they
+    are the text."""
+    return _split(text, _parts(text)[0])
+
+
+def _ends_of_runs(places: np.ndarray, full: np.ndarray) -> np.ndarray:
+    """For each part, where the shortest run from there ends; beyond the last part if the
+    text is too short."""
+    n_full = np.cumsum(full)
+    reach = lambda total, more: np.searchsorted(total, total[:-1] + more)
+    return np.minimum(np.maximum(reach(n_full, RUN), reach(places, LEAST_WORDS)), reach(places, ENOUGH_WORDS))
 
 
 def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and 128-bit hash, as two integers, of each run of sentences that has enough
-    words. White space doesn't count."""
-    split = [s.split() for s in sentences(text)]
-    plain = [" ".join(s).encode() for s in split]
-    words = np.cumsum([0, *map(len, split)])
-    starts = np.flatnonzero(words[RUN:] - words[:-RUN] >= LEAST_WORDS) if len(split) >= RUN else np.zeros(0, int)
-    hashes = b"".join([xxhash.xxh3_128_digest(b"\n".join(plain[i:i + RUN])) for i in starts.tolist()])
+    """Start and 128-bit hash, as two integers, of each run of sentences. White space
+    doesn't count."""
+    places, full, found = _parts(text)
+    ends = _ends_of_runs(places, full)
+    starts = np.flatnonzero(ends < len(places))
+    hashes = b"".join([xxhash.xxh3_128_digest(" ".join(found[i:j]).encode()) for i, j in zip(places[starts].tolist(), places[ends[starts]].tolist())])
     both = np.frombuffer(hashes, "<i8").reshape(-1, 2)
     return starts.astype(np.int32), both[:, 0], both[:, 1]
 
 
 def without(text: str, starts: np.ndarray) -> tuple[str, int, int]:
     """A text without the runs that begin at ``starts``; its sentences, and those removed."""
-    found = sentences(text)
-    gone = {i + k for i in map(int, starts) for k in range(RUN)}
-    return "".join(s for i, s in enumerate(found) if i not in gone), len(found), len(gone)
+    places, full, _ = _parts(text)
+    if not len(starts):
+        return text, len(places) - 1, 0
+    ends = _ends_of_runs(places, full)
+    gone = {k for i in map(int, starts) for k in range(i, int(ends[i]))}
+    return "".join(part for i, part in enumerate(_split(text, places)) if i not in gone), len(places) - 1, len(gone)
 
 
 def drop_repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -118,6 +118,19 @@ def test_sentences_join_to_the_text():
     assert len(sentence_spans.sentences("word " * 100)) == 7
 
 
+def test_long_passages_are_found_at_any_offset():
+    rng = random.Random(10)
+    spaced = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + " "
+    unspaced = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(n))
+    hashes = lambda text: set(zip(*(x.tolist() for x in sentence_spans.runs(text)[1:])))
+    for invented in (spaced, unspaced):
+        for _ in range(300):
+            passage = invented(54)
+            one, other = (invented(rng.randint(17, 40)) + passage + invented(rng.randint(17, 40)) for _ in range(2))
+            assert hashes(one) & hashes(other)
+            assert "".join(sentence_spans.sentences(one)) == one
+
+
 def chunks(text):
     """The chunks of lines by definition, with Spark's hash."""
     lines = text.split("\n")
