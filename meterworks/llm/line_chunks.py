@@ -1,8 +1,8 @@
 """Removing blocks of lines that repeat across texts, such as menus and notices.
 
-Only built-in functions run here. A text is cut into chunks of lines where the lines
-themselves say so: after each line whose hash, rolled together with the one before, is
-divisible by a small number. So a block gets the same inner cuts wherever it stands.
+Only built-in functions run here. Each two lines with words that follow each other are a
+chunk, so chunks overlap, and a repeated block of two or more lines consists of repeated
+chunks wherever it stands.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from meterworks.llm.texts import identity, packed, place
 
-#: Lines between two cuts, on average.
-AVERAGE = 3
-
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, where ``value`` is computed once however often it is used."""
@@ -33,43 +30,48 @@ def _between(ends: Column, piece: Callable[[Column, Column], Column]) -> Column:
     return F.transform(ends, stretch)
 
 
-def chunks(text: Column, average: int = AVERAGE) -> Column:
-    """The chunks of a text in order. Joined by line feeds they are the text again; null
-    counts as the empty text."""
-    def cut(lines: Column, hashes: Column) -> Column:
-        def is_end(i: Column) -> Column:
-            rolled = F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-            return (i == F.size(lines) - 1) | (F.pmod(rolled, F.lit(average)) == 0)
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def chunks(text: Column) -> Column:
+    """``(start, end, digest)`` of each chunk: its first and last line, counted from 0, and
+    128 bits of the SHA-256 of its text. Blank lines may lie between the two."""
+    def found(lines: Column, full: Column) -> Column:
+        def chunk(start: Column, k: Column) -> Column:
+            end = F.get(full, k + 1)
+            whole = F.array_join(F.slice(lines, start + 1, end - start + 1), "\n")
+            return F.struct(start.alias("start"), end.alias("end"), F.substring(F.unhex(F.sha2(whole, 256)), 1, 16).alias("digest"))
+
+        return F.transform(F.slice(full, F.lit(1), F.greatest(F.size(full) - 1, F.lit(0))), chunk)
 
-        last_lines = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), is_end)
-        return _with(last_lines, lambda ends: _between(ends, lambda start, length: F.array_join(F.slice(lines, start + 1, length + 1), "\n")))
+    def with_words(lines: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
 
-    split = F.split(F.coalesce(text, F.lit("")), "\n")
-    return _with(split, lambda lines: _with(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: cut(lines, hashes)))
+    return _with(_lines(text), lambda lines: _with(with_words(lines), lambda full: found(lines, full)))
 
 
-def drop_repeated_chunks(df: DataFrame, id: str = "doc_id", text: str = "text", average: int = AVERAGE) -> DataFrame:
+def drop_repeated_chunks(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(row, text, n_chunks, n_removed)`` for each row of ``df``, which is packed into ``row``.
 
-    A chunk of at least two lines with words that occurs several times stays where it is
-    first, by id, text and position, and is removed elsewhere. Copies are grouped by their full
-    text; should two texts ever have the same digest, both stay. Ids are integers; rows
-    without one come last. Rows that repeat id and text are one text: all are treated alike.
+    A chunk that occurs several times stays where it is first, by id, text and position;
+    elsewhere all its lines are removed. ``n_removed`` counts such chunks. Ids are integers;
+    rows without one come last. Rows that repeat id and text are one text: all are treated
+    alike.
     """
     own = identity(id, text).alias("own")
-    each = df.select(F.col(id).alias("id"), own, F.posexplode(chunks(F.col(text), average)).alias("i", "chunk")).where(F.col("chunk").rlike(r"\A\s*\S[^\n]*\n\s*\S"))
-    each = each.select("own", "i", place(F.col("id"), F.col("own"), F.col("i")).alias("place"), "chunk", F.sha2("chunk", 256).alias("digest"))
-    alike = each.groupBy("digest", "chunk").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = (alike.groupBy("digest").agg(F.min("first").alias("first"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
-                .where("n > 1 AND texts = 1").select("digest", "first"))
-    gone = (each.select("own", "i", "place", "digest").join(repeated, "digest").where("place != first")
-            .groupBy("own").agg(F.sort_array(F.collect_set("i")).alias("gone")))
+    each = df.select(F.col(id).alias("id"), own, F.explode(chunks(F.col(text))).alias("c")).select(
+        "own", "c.*", place(F.col("id"), F.col("own"), F.col("c.start")).alias("place"))
+    repeated = each.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    gone = (each.join(repeated, "digest").where("place != first").select("own", "start", F.explode(F.sequence("start", "end")).alias("line"))
+            .groupBy("own").agg(F.sort_array(F.collect_set("line")).alias("gone"), F.size(F.collect_set("start")).alias("n_removed")))
     rows = df.select(packed(df).alias("row"), F.col(text).alias("whole"), own).join(gone, "own", "left")
-    gone_or_end = lambda parts: F.concat(F.coalesce("gone", F.array().cast("array<int>")), F.array(F.size(parts)))
 
-    def rebuilt(parts: Column) -> Column:
-        stays = _with(gone_or_end(parts), lambda ends: F.flatten(_between(ends, lambda start, length: F.slice(parts, start + 1, length))))
-        return F.struct(F.array_join(stays, "\n").alias("text"), F.size(parts).alias("n_chunks"))
+    def rebuilt(lines: Column) -> Column:
+        ends = F.concat(F.coalesce("gone", F.array().cast("array<int>")), F.array(F.size(lines)))
+        stays = _with(ends, lambda ends: F.flatten(_between(ends, lambda start, length: F.slice(lines, start + 1, length))))
+        n_full = F.size(F.filter(lines, lambda x: x.rlike(r"\S")))
+        return F.struct(F.array_join(stays, "\n").alias("text"), F.greatest(n_full - 1, F.lit(0)).alias("n_chunks"))
 
-    clean = rows.select("row", _with(chunks(F.col("whole"), average), rebuilt).alias("clean"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
-    return clean.select("row", "clean.text", "clean.n_chunks", F.greatest("n_removed", F.lit(0)).alias("n_removed"))
+    clean = rows.select("row", _with(_lines(F.col("whole")), rebuilt).alias("clean"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
+    return clean.select("row", "clean.text", "clean.n_chunks", "n_removed")

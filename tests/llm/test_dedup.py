@@ -3,7 +3,6 @@
 import random
 import re
 
-import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -131,38 +130,33 @@ def test_long_passages_are_found_at_any_offset():
             assert "".join(sentence_spans.sentences(one)) == one
 
 
-def chunks(text):
-    """The chunks of lines by definition, with Spark's hash."""
-    lines = text.split("\n")
-    signed = lambda x: x - (1 << 64) if x >> 63 else x
-    pair = lambda a, b: signed(xxhash.xxh64_intdigest(np.int64(b).tobytes(), seed=xxhash.xxh64_intdigest(np.int64(a).tobytes(), seed=42)))
-    hashes = [signed(xxhash.xxh64_intdigest(x.encode(), seed=42)) for x in lines]
-    found, start = [], 0
-    for i in range(len(lines)):
-        if i == len(lines) - 1 or i and pair(hashes[i - 1], hashes[i]) % line_chunks.AVERAGE == 0 or not i and signed(xxhash.xxh64_intdigest(np.int64(hashes[0]).tobytes(), seed=42)) % line_chunks.AVERAGE == 0:
-            found.append("\n".join(lines[start:i + 1]))
-            start = i + 1
-    return found
+def without_repeated_lines(texts):
+    """Texts by id, without all lines of each two lines with words that came before."""
+    seen, stay = set(), {}
+    for i, text in texts:
+        lines = (text or "").split("\n")
+        full = [k for k, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for a, b in zip(full, full[1:]):
+            chunk = tuple(lines[a:b + 1])
+            gone.update(range(a, b + 1) if chunk in seen else ())
+            seen.add(chunk)
+        stay[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    return stay
 
 
 def test_repeated_line_chunks_by_brute_force(spark):
     rng = random.Random(5)
-    menu = [f"menu entry {i}" for i in range(12)]
-    texts = [(i, "\n".join([f"own {i} {k}" for k in range(rng.randint(0, 4))] + menu + [f"end {i} {k}" for k in range(rng.randint(0, 4))])) for i in range(30)]
-    texts += [(100, ""), (101, None), (102, "\n\n\n"), (103, "\n\n\n"), (104, "one line")]
-    seen, expected = set(), {}
-    for i, text in texts:
-        stays = []
-        for chunk in chunks(text or ""):
-            counts = sum(bool(x.strip()) for x in chunk.split("\n")) >= 2
-            if not (counts and chunk in seen):
-                stays.append(chunk)
-            if counts:
-                seen.add(chunk)
-        expected[i] = "\n".join(stays)
+    menus = {n: [f"menu {n} entry {i}" for i in range(n)] for n in (2, 3, 4, 5, 6, 12)}
+    menus[3].insert(1, "")
+    texts = []
+    for i in range(60):
+        n = list(menus)[i % 6]
+        texts.append((i, "\n".join([f"own {i} {k}" for k in range(rng.randint(0, 4))] + menus[n] + [f"end {i} {k}" for k in range(rng.randint(0, 4))])))
+    texts += [(100, ""), (101, None), (102, "\n\n\n"), (103, "\n\n\n"), (104, "one line"), (105, "x\nx\nx\ny")]
     found = {r.row.doc_id: r for r in line_chunks.drop_repeated_chunks(frame(spark, texts)).collect()}
-    assert {i: r.text for i, r in found.items()} == expected
-    assert sum(r.n_removed > 0 for r in found.values()) >= 29
+    assert {i: r.text for i, r in found.items()} == without_repeated_lines(texts)
+    assert all("menu" not in found[i].text and found[i].n_removed == (1, 2, 3, 4, 5, 11)[i % 6] for i in range(6, 60))
 
 
 def test_texts_that_share_an_id_keep_one_copy(spark):
