@@ -2,16 +2,18 @@
 
 Named licences are found as phrases. Statements that say the same in other words are found
 by an exact set-similarity search: a line matches a template if it holds nearly all of the
-template's different words. Words are ordered by how many texts have them, the rarest first.
-A line that matches must have one of the template's first few words, so all others are left
+template's different words, and so does a window of words a little longer than the template,
+wherever lines break. Words are ordered by how many texts have them, the rarest first.
+Whatever matches must have one of the template's first few words, so all others are left
 out by a look at rare words alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +34,8 @@ TEMPLATES = (
 )
 #: The share of a template's words that a line must hold.
 CONTAINED = 0.9
+#: How many times as long as a template the windows are, for comment signs that are words.
+WIDER = 1.25
 _WORDS = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256)).lower()
 _WORDS_AND_LINES = _WORDS[:10] + b"\n" + _WORDS[11:]
 
@@ -51,12 +55,12 @@ class Templates:
         for k, (label, text) in enumerate(templates):
             order = sorted(set(words(text)), key=self.rank.__getitem__)
             needed = math.ceil(contained * len(order) - 1e-9)
-            self.templates.append((label, {w: i for i, w in enumerate(order)}, needed))
+            self.templates.append((label, {w: i for i, w in enumerate(order)}, needed, math.ceil(WIDER * len(words(text)))))
             for w in order[:len(order) - needed + 1]:
                 self.index.setdefault(w, []).append(k)
 
-    def matches(self, line: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and containment of each template that a line of words holds."""
+    def held(self, line: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Each template that a line of words holds, and how many words they share."""
         found = sorted(self.rank.keys() & set(line), key=self.rank.__getitem__)
         seen = set()
         for at, word in enumerate(found):
@@ -64,12 +68,37 @@ class Templates:
                 if k in seen:
                     continue
                 seen.add(k)  # this is the first word that both have
-                label, order, needed = self.templates[k]
+                _, order, needed, _ = self.templates[k]
                 if len(found) < needed or 1 + min(len(found) - at, len(order) - order[word]) - 1 < needed:
                     continue  # too few words are left in either
                 shared = sum(w in order for w in found)
                 if shared >= needed:
-                    yield label, shared / len(order)
+                    yield k, shared
+
+    def matches(self, line: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and containment of each template that a line of words holds."""
+        for k, shared in self.held(line):
+            yield self.templates[k][0], shared / len(self.templates[k][1])
+
+    def matches_across_lines(self, found: list[bytes]) -> Iterator[tuple[str, float]]:
+        """Label and largest containment of each template that a window of the words of a
+        text holds. Only templates that the whole text holds are looked for."""
+        for k, _ in self.held(found):
+            label, order, needed, width = self.templates[k]
+            window, inside, most = deque(), Counter(), 0
+            for at, word in enumerate(found):
+                if word not in order:
+                    continue
+                window.append((at, word))
+                inside[word] += 1
+                while window[0][0] <= at - width:
+                    _, left = window.popleft()
+                    inside[left] -= 1
+                    if not inside[left]:
+                        del inside[left]
+                most = max(most, len(inside))
+            if most >= needed:
+                yield label, most / len(order)
 
     def scan(self, text: str) -> tuple:
         """The values of :data:`FIELDS` for one text."""
@@ -86,10 +115,10 @@ class Templates:
                 score = 1.0
         base = ",".join(sorted(labels))
         if not self.index.keys().isdisjoint(found):
-            for line in text.encode().translate(_WORDS_AND_LINES).split(b"\n"):
-                for label, share in self.matches(line.split()):
-                    labels.add(label)
-                    score = max(score, share)
+            lines = text.encode().translate(_WORDS_AND_LINES).split(b"\n")
+            for label, share in chain(self.matches_across_lines(found), *(self.matches(line.split()) for line in lines)):
+                labels.add(label)
+                score = max(score, share)
         return len(found), len(places), min(places, default=None), max(places, default=None), base, ",".join(sorted(labels)), score
 
 
@@ -114,7 +143,7 @@ def scan(df: DataFrame, id: str = "doc_id", text: str = "text", templates: tuple
     ``n_base`` counts the places of :data:`PHRASES`, ``first_word`` and ``last_word`` are the
     first and last of their starts, counted in words from 0, and ``base_labels`` are their
     labels. ``labels`` has those of matching templates as well. ``score`` is 1 where a phrase
-    stands, else the largest share of a template that a line holds, or 0 without a match.
+    stands, else the largest share of a template that a line or window holds, or 0 without a match.
     Null texts are empty and empty texts have no labels. Repeated rows stay.
     """
     vocabulary = {w for _, t in templates for w in words(t)}

@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -128,6 +129,18 @@ def test_license_scan(spark):
     assert values(8)[1:3] == (1, 5000)
 
 
+def test_wrapped_license_notices():
+    known = licenses.Templates(licenses.TEMPLATES, {}, licenses.CONTAINED)
+    for label, notice in licenses.TEMPLATES:
+        for width in (20, 40, 72):
+            for sign in ("", "# ", " * ", "dnl "):
+                wrapped = "\n".join(sign + x for x in textwrap.wrap(f"Copyright of some people. {notice} and so on.", width))
+                if sign != "dnl " or width == 72:
+                    assert label in known.scan("Some text before.\n" + wrapped)[5].split(",")
+    scattered = "\n".join(f"{word} {'other ' * 9}" for word in licenses.TEMPLATES[4][1].split())
+    assert known.scan(scattered)[5] == ""
+
+
 def test_template_search_equals_trying_all():
     rng = random.Random(9)
     words = [f"w{i}" for i in range(12)]
