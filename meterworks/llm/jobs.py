@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.llm import bpe, exact_dedup, licenses, line_chunks, mixing, quality, sentence_spans, simhash, token_files, warc
+from meterworks.llm import bpe, exact_dedup, licenses, line_chunks, mixing, personal_data, quality, sentence_spans, simhash, token_files, warc
 from meterworks.llm.texts import read_table
 from meterworks.session import cut_lineage, scratch_dir
 
@@ -76,3 +76,15 @@ def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write(read_table(spark, folder, "documents"), target)
     return token_files.read(spark, target).select(
         "doc_id", "start", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data in every document: how many the strict patterns find of each
+    kind, a hash of their places, and all places with those that the model adds."""
+    found = personal_data.find(read_table(spark, folder, "documents"))
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("strict", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
