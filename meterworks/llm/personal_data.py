@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from meterworks.llm.texts import per_text
 
 KINDS = ("email", "ip", "card", "phone")
 #: Most tokens in a span, documents in the training sample, and regions that are learnt from.
-LONGEST, SAMPLE, REGIONS = 16, 5000, 1500
+LONGEST, SAMPLE, REGIONS = 16, 5000, 1000
 
 # Possessive repeats find what greedy ones would, in time linear in the text.
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -66,7 +67,7 @@ def strict_spans(text: str) -> list[Span]:
 
 _AT = r"(?:@|[\[(]at[\])])"
 _SIGNAL = re.compile(r"(?<!\S)[^\s0-9@(\[]*+(?:[(\[](?!at[\])])[^\s0-9@(\[]*+)*+[0-9@(\[]\S*+")
-_TOKEN = re.compile(r"[^\W_]+|[^\s]")
+_TOKEN = re.compile(r"[^\W_]+|([^\s])\1*")
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
@@ -75,7 +76,7 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
     for m in _SIGNAL.finditer(text):
         a = text.rfind(" ", max(0, m.start() - 40), max(0, m.start() - 1)) + 1 or m.start()
         b = text.find(" ", m.end() + 1, m.end() + 40)
-        b = m.end() if b < 0 else b
+        b = b if b >= 0 else len(text) if len(text) < m.end() + 40 else m.end()
         if a > end >= 0:
             yield start, end
         if a > end or end < 0:
@@ -112,7 +113,7 @@ class Lattice:
         where, features = [], []
         for r, ((text, _, _), tokens) in enumerate(zip(texts, self.tokens)):
             words = [text[a:b] for a, b in tokens]
-            at = np.cumsum([0, *(w in ("@", "at") for w in words)])
+            at = np.cumsum([0, *(w == "@" or w == "at" and before in "[(" for before, w in zip(["", *words], words))])
             numbers = np.cumsum([0, *(any("0" <= c <= "9" for c in w) for w in words)])
             letters = np.cumsum([0, *(w.isalnum() and not w.isdecimal() for w in words)])
             for i, (start, _) in enumerate(tokens):
@@ -214,7 +215,7 @@ def _variants(text: str, kind: int, rng: random.Random) -> list[str]:
     if KINDS[kind] == "email":
         return [text.replace("@", " @ "), text.replace("@", rng.choice((" (at) ", " [at] ", "(at)", "[at]")))]
     if KINDS[kind] == "ip":
-        return [text.replace(".", "[.]")]
+        return [text.replace(".", "[.]"), "[.]".join(str(rng.randrange(20)) for _ in range(4))]
     digits = _digits(text)
     if KINDS[kind] == "card":
         at = rng.randrange(len(digits))
@@ -241,7 +242,7 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[str, int, int, lis
     for a, b in regions(text):
         spans = [s for s in strict if a <= s[1] and s[2] <= b]
         spans = [s for s in spans if not any(o != s and o[1] <= s[1] and s[2] <= o[2] for o in spans)]
-        if sum(len(_digits(m.group())) > 6 for m in re.finditer(r"(?<![^\W\d])\d[\d .()-]*", text[a:b])) > sum(s[0] > 1 for s in spans):
+        if sum(len(_digits(m.group())) > 6 for m in re.finditer(r"(?<![^\W\d])\d[\d .()-]*", text[a:b])) > sum(s[0] > 0 for s in spans):
             continue
         yield text, a, b, spans
         if len(spans) == 1:
@@ -252,7 +253,7 @@ def examples(text: str, rng: random.Random) -> Iterator[tuple[str, int, int, lis
             yield text[a:start] + new + text[end:b], 0, b - a + len(new) - end + start, []
 
 
-def train(found: list[tuple[str, int, int, list[Span]]], steps: int = 100, rate: float = 0.3, decay: float = 1e-3) -> Model:
+def train(found: list[tuple[str, int, int, list[Span]]], steps: int = 60, rate: float = 0.4, decay: float = 1e-3) -> Model:
     """Fits a model to regions by the gradient of their likelihood, with steps of adaptive size."""
     model = Model(np.zeros((FEATURES, len(KINDS))), np.zeros((len(KINDS) + 1,) * 2))
     if not any(spans for *_, spans in found):
@@ -292,8 +293,17 @@ def learn(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Model:
         return [[t[a:b], [list(s[:1]) + [s[1] - a, s[2] - a] for s in spans]] for t, a, b, spans in examples(text, random.Random(len(text)))],
 
     parts = chosen.select(F.explode(per_text("found array<struct<text:string,spans:array<array<int>>>>", lambda: found)("text")["found"]).alias("r"))
-    rows = parts.select("r.*").distinct().orderBy(F.xxhash64("text"), "text").limit(REGIONS).collect()
-    return train([(r.text, 0, len(r.text), [tuple(s) for s in r.spans]) for r in rows])
+    rows = parts.select("r.*").distinct().orderBy(F.xxhash64("text"), "text").limit(REGIONS)
+
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("text")
+        model = train([(t, 0, len(t), [tuple(map(int, s)) for s in spans]) for t, spans in zip(rows["text"], rows["spans"])])
+        return pd.DataFrame({"weights": [model.weights.ravel()], "follows": [model.follows.ravel()]})
+
+    model = rows.groupBy(F.lit(0)).applyInPandas(fitted, "weights array<double>, follows array<double>").collect()
+    if not model:
+        return train([])
+    return Model(np.array(model[0].weights).reshape(FEATURES, -1), np.array(model[0].follows).reshape(len(KINDS) + 1, -1))
 
 
 # --- the job ---------------------------------------------------------------------------------
