@@ -117,7 +117,7 @@ class Lattice:
             numbers = np.cumsum([0, *(any("0" <= c <= "9" for c in w) for w in words)])
             letters = np.cumsum([0, *(w.isalnum() and not w.isdecimal() for w in words)])
             for i, (start, _) in enumerate(tokens):
-                if not (text[start].isalnum() or text[start] in "+("):
+                if not (text[start].isalnum() or text[start] in "+(") or text.startswith("(at)", start):
                     continue
                 for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
                     end = tokens[j - 1][1]
@@ -293,14 +293,14 @@ def learn(df: DataFrame, text: str = "text", sample: int = SAMPLE) -> Model:
         return [[t[a:b], [list(s[:1]) + [s[1] - a, s[2] - a] for s in spans]] for t, a, b, spans in examples(text, random.Random(len(text)))],
 
     parts = chosen.select(F.explode(per_text("found array<struct<text:string,spans:array<array<int>>>>", lambda: found)("text")["found"]).alias("r"))
-    rows = parts.select("r.*").distinct().orderBy(F.xxhash64("text"), "text").limit(REGIONS)
+    rows = parts.select("r.*").distinct().orderBy(F.xxhash64("text"), "text").limit(REGIONS).withColumn("all", F.lit(0))
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("text")
         model = train([(t, 0, len(t), [tuple(map(int, s)) for s in spans]) for t, spans in zip(rows["text"], rows["spans"])])
         return pd.DataFrame({"weights": [model.weights.ravel()], "follows": [model.follows.ravel()]})
 
-    model = rows.groupBy(F.lit(0)).applyInPandas(fitted, "weights array<double>, follows array<double>").collect()
+    model = rows.groupBy("all").applyInPandas(fitted, "weights array<double>, follows array<double>").collect()
     if not model:
         return train([])
     return Model(np.array(model[0].weights).reshape(FEATURES, -1), np.array(model[0].follows).reshape(len(KINDS) + 1, -1))

@@ -43,7 +43,7 @@ def cuts(found: list[str], borders: np.ndarray) -> np.ndarray:
     windows = sliding_window_view(pairs, WINDOW)[begins]
     least = windows.argmin(axis=1)
     alone = least == WINDOW - 1 - windows[:, ::-1].argmin(axis=1)
-    return np.unique((begins + least + 1)[alone])
+    return (begins + least + 1)[alone]
 
 
 def _parts(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -56,12 +56,16 @@ def _parts(text: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
         found += words(text[start:end])
         borders.append(len(found))
         start = end
-    borders = np.unique(borders)
-    places = np.union1d(borders, cuts(found, borders)) if found else borders
+    kind = np.zeros(len(found) + 1, np.int8)  # of each place between words
+    kind[borders] = 2
+    places = np.flatnonzero(kind)
+    kind[cuts(found, places)] |= 1
+    places = np.flatnonzero(kind)
     wide = np.flatnonzero(np.diff(places) > LONGEST)  # where the same words only repeat
-    if len(wide):
-        places = np.union1d(places, np.concatenate([np.arange(places[i], places[i + 1], LONGEST) for i in wide]))
-    return places, np.isin(places, borders), found
+    for start, end in zip(places[wide], places[wide + 1]):
+        kind[start:end:LONGEST] |= 1
+    places = np.flatnonzero(kind)
+    return places, kind[places] > 1, found
 
 
 def _split(text: str, places: np.ndarray) -> list[str]:
@@ -83,25 +87,23 @@ def _ends_of_runs(places: np.ndarray, full: np.ndarray) -> np.ndarray:
     return np.minimum(np.maximum(reach(n_full, RUN), reach(places, LEAST_WORDS)), reach(places, ENOUGH_WORDS))
 
 
-def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and 128-bit hash, as two integers, of each run of sentences. White space
-    doesn't count."""
+def runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Start and 128-bit hash, as two integers, of each run of sentences, and the number of
+    sentences. White space doesn't count."""
     places, full, found = _parts(text)
     ends = _ends_of_runs(places, full)
     starts = np.flatnonzero(ends < len(places))
     hashes = b"".join([xxhash.xxh3_128_digest(" ".join(found[i:j]).encode()) for i, j in zip(places[starts].tolist(), places[ends[starts]].tolist())])
     both = np.frombuffer(hashes, "<i8").reshape(-1, 2)
-    return starts.astype(np.int32), both[:, 0], both[:, 1]
+    return starts.astype(np.int32), both[:, 0], both[:, 1], len(places) - 1
 
 
-def without(text: str, starts: np.ndarray) -> tuple[str, int, int]:
-    """A text without the runs that begin at ``starts``; its sentences, and those removed."""
+def without(text: str, starts: np.ndarray) -> tuple[str, int]:
+    """A text without the runs that begin at ``starts``, and how many sentences they have."""
     places, full, _ = _parts(text)
-    if not len(starts):
-        return text, len(places) - 1, 0
     ends = _ends_of_runs(places, full)
     gone = {k for i in map(int, starts) for k in range(i, int(ends[i]))}
-    return "".join(part for i, part in enumerate(_split(text, places)) if i not in gone), len(places) - 1, len(gone)
+    return "".join(part for i, part in enumerate(_split(text, places)) if i not in gone), len(gone)
 
 
 def drop_repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,18 +115,27 @@ def drop_repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text"
     the ids of the texts that keep them. Ids are integers; rows without one come last. A
     null text is empty. Rows that repeat id and text are one text: all are treated alike.
     """
+    def marked(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs, and before them a row of its own with the number of sentences."""
+        starts, high, low, n = runs(text)
+        return np.append(np.int32(-1), starts), np.append(n, high), np.append(0, low)
+
     found = df.select(F.col(id).alias("id"), identity(id, text).alias("own"),
-                      per_text("starts array<int>, high array<long>, low array<long>", lambda: runs)(F.col(text)).alias("r"))
+                      per_text("starts array<int>, high array<long>, low array<long>", lambda: marked)(F.col(text)).alias("r"))
     spans = found.select("id", "own", F.explode(F.arrays_zip("r.starts", "r.high", "r.low")).alias("s")).select(
         "own", "s.starts", "s.high", "s.low", place(F.col("id"), F.col("own"), F.col("s.starts")).alias("place"))
-    repeated = cut_lineage(spans.groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    later = (spans.join(repeated, ["high", "low"]).where("place != first")
-             .groupBy("own").agg(F.collect_set("starts").alias("starts"), F.sort_array(F.collect_set(id_of("first"))).alias("repeats_of")))
+    repeated = cut_lineage(spans.where("starts >= 0").groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    whole = F.col("starts") < 0
+    later = (spans.join(repeated, ["high", "low"], "left").where(whole | (F.col("place") != F.col("first")))
+             .groupBy("own").agg(F.collect_set(F.when(~whole, F.col("starts"))).alias("starts"), F.max(F.when(whole, F.col("high"))).cast("int").alias("n_sentences"),
+                                 F.sort_array(F.collect_set(F.when(~whole, id_of("first")))).alias("repeats_of")))
 
     def cleaned(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        rows = [without(t if isinstance(t, str) else "", s if s is not None else ()) for t, s in zip(texts, starts)]
-        return pd.DataFrame(rows, columns=["text", "n_sentences", "n_removed"])
-
-    clean = F.pandas_udf(cleaned, "text string, n_sentences int, n_removed int")
-    rows = df.select(packed(df).alias("row"), F.col(text).alias("whole"), identity(id, text).alias("own")).join(later, "own", "left")
-    return rows.select("row", clean("whole", "starts").alias("c"), "repeats_of").select("row", "c.*", "repeats_of")
+        rows = [without(t, s) if isinstance(t, str) else (None, 0) for t, s in zip(texts, starts)]
+        return pd.DataFrame(rows, columns=["text", "n_removed"])
+
+    clean = F.pandas_udf(cleaned, "text string, n_removed int")
+    rows = df.select(packed(df).alias("row"), F.coalesce(text, F.lit("")).alias("whole"), identity(id, text).alias("own")).join(later, "own")
+    changed = F.when(F.size("starts") > 0, F.col("whole"))  # only these travel to Python
+    return rows.select("row", "whole", clean(changed, "starts").alias("c"), "n_sentences", "repeats_of").select(
+        "row", F.coalesce("c.text", "whole").alias("text"), "n_sentences", "c.n_removed", F.when(F.size("repeats_of") > 0, F.col("repeats_of")).alias("repeats_of"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterworks.llm.components import components
-from meterworks.llm.texts import words
+from meterworks.llm.texts import identity, packed, words
 from meterworks.session import cut_lineage
 
 BYTES = 8
@@ -114,6 +114,20 @@ def linked(fingerprints: DataFrame, max_distance: int = 3, block: int = BLOCK) -
     return groups.select(F.explode(pairs).alias("pair")).select("pair.a", "pair.b")
 
 
+def _groups(df: DataFrame, id: str, text: str, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """``(id, own, f)`` for each row, and ``(f, component_id, stays)`` for each fingerprint,
+    where ``stays`` is the :func:`~meterworks.llm.texts.identity` of one row of its group."""
+    prints = cut_lineage(df.select(F.col(id).alias("id"), identity(id, text).alias("own"), fingerprint(F.col(text), shingle).alias("f")))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "own"))
+    classes = prints.groupBy("f").agg(first.alias("first"))
+    members = components(linked(prints.select("f").distinct(), max_distance))
+    labelled = (classes.join(members, classes.f == members.node, "left")
+                .select("f", "first", F.coalesce("component", "f").alias("component")))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    return prints, labelled.drop("first").join(smallest, "component").select(
+        "f", F.col("first.id").alias("component_id"), F.col("first.own").alias("stays"))
+
+
 def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """``(<id>, fingerprint, component_id)``, one row for each row of ``df``.
 
@@ -123,20 +137,15 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shing
     have fingerprint zero and are linked like any others. Rows without an id get their
     group's smallest id, or null if no row of the group has one. Repeated rows stay.
     """
-    prints = cut_lineage(df.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("f")))
-    classes = prints.groupBy("f").agg(F.min("id").alias("first"))
-    members = components(linked(prints.select("f").distinct(), max_distance))
-    labelled = (classes.join(members, classes.f == members.node, "left")
-                .select("f", "first", F.coalesce("component", "f").alias("component")))
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = labelled.join(smallest, "component").select("f", "component_id")
-    return prints.join(found, "f").select(
+    prints, groups = _groups(df, id, text, shingle, max_distance)
+    return prints.join(groups, "f").select(
         F.col("id").alias(id), F.lpad(F.lower(F.hex("f")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, max_distance: int = 3) -> DataFrame:
-    """``df`` with the row of the smallest id of each group of near-duplicates. Rows
-    without an id stay, and so do all rows of an id that any group keeps."""
-    found = near_duplicates(df, id, text, shingle, max_distance).where(F.col(id).isNotNull())
-    dropped = found.groupBy(id).agg(F.every(F.col(id) != F.col("component_id")).alias("_extra")).where("_extra").select(id)
-    return df.join(dropped, id, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
+    """``df`` with one row of each group of near-duplicates, the one with the smallest id.
+    Rows without an id come last, in an order given by their text. Only rows that repeat both
+    id and text stay together."""
+    _, groups = _groups(df, id, text, shingle, max_distance)
+    rows = df.select(packed(df).alias("row"), identity(id, text).alias("stays"))
+    return rows.join(groups.select("stays").distinct(), "stays", "left_semi").select("row.*")

@@ -16,7 +16,14 @@ from meterworks.session import prepare
 SPACES = r"[\x20\x09-\x0D]+"
 
 
+#: Limits of what a Python worker gets at once: whole texts, and what it makes of them, are large.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Also sets :data:`BATCH_SETTINGS` on the session."""
+    for key, value in BATCH_SETTINGS.items():
+        spark.conf.set(key, value)
     return prepare(spark).read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from meterworks.llm.texts import packed
 from meterworks.session import cut_lineage
 
-#: Partial results that one task joins.
-JOINED = 16
+#: Partial results that one task joins, and vector entries that it adds at once.
+JOINED, ENTRIES = 16, 1 << 20
 #: Largest entry by which the covariance of whitened rows may differ from the identity.
 TOLERANCE = 1e-9
 _EPS = np.finfo(float).eps
@@ -133,7 +133,17 @@ def _folded(df: DataFrame, join: Callable[[pd.DataFrame], pd.DataFrame]) -> pd.D
 
 
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
-    return (np.stack(batch["x"].to_numpy()) for batch in batches if len(batch))
+    """The vectors, as many at once as :data:`ENTRIES` allows."""
+    held, entries = [], 0
+    for batch in batches:
+        if len(batch):
+            held.append(np.stack(batch["x"].to_numpy()))
+            entries += held[-1].size
+        if entries >= ENTRIES:
+            yield np.concatenate(held)
+            held, entries = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def _pack(s: Spectrum) -> dict:

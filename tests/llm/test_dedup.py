@@ -75,7 +75,7 @@ def test_near_duplicates_of_odd_rows(spark):
     assert {r.fingerprint for r in found if r.doc_id in (5, 7)} == {"0" * 16}
     kept = simhash.drop_near_duplicates(frame(spark, texts))
     assert kept.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
-    assert {2, 5, 11, None} <= {r.doc_id for r in kept.collect()} and not {4, 7} & {r.doc_id for r in kept.collect()}
+    assert {r.doc_id for r in kept.collect()} == {2, 5, 11}
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
@@ -121,7 +121,7 @@ def test_long_passages_are_found_at_any_offset():
     rng = random.Random(10)
     spaced = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + " "
     unspaced = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(n))
-    hashes = lambda text: set(zip(*(x.tolist() for x in sentence_spans.runs(text)[1:])))
+    hashes = lambda text: set(zip(*(x.tolist() for x in sentence_spans.runs(text)[1:3])))
     for invented in (spaced, unspaced):
         for _ in range(300):
             passage = invented(54)
