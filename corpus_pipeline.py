@@ -15,14 +15,17 @@ from meterworks.session import cut_lineage
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the quality rules."""
-    holdout = quality.good_texts(quality.with_counts(docs), read_table(spark, folder, "labels"))
+    """The documents that pass the quality rules. Null texts are empty and fail; repeated
+    rows pass or fail alike."""
+    labels = read_table(spark, folder, "labels")
+    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    holdout = quality.good_texts(quality.with_counts(labelled), labels)
     limits = quality.cutoffs(cut_lineage(holdout))
     return quality.judged(quality.with_counts(docs), limits).where("kept").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, the one with the smallest id, nulls last."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
@@ -32,12 +35,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The mix of all sources by weight; documents that it takes more than once repeat."""
+    """The mix of all sources by weight; documents that it takes more than once repeat.
+    Documents without a source are a source of their own."""
     return mixing.mixed(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of each document, as little-endian unsigned 32-bit integers."""
+    """The token ids of each document, as little-endian unsigned 32-bit integers; none for
+    empty and null texts."""
     coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text")).alias("ids"))
     return coded.select("doc_id", "lang", "source", bpe.n_ids(F.col("ids")).alias("n_tokens"), "ids")
 
