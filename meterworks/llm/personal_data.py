@@ -121,7 +121,7 @@ class Lattice:
                     continue
                 for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
                     end = tokens[j - 1][1]
-                    candidate = at[j] > at[i] or numbers[j] > numbers[i] and letters[j] == letters[i]
+                    candidate = at[j] > at[i + 1] == at[i] or numbers[j] > numbers[i] and letters[j] == letters[i]
                     if candidate and text[end - 1].isalnum() and "\n" not in text[start:end]:
                         where.append((r, j, j - i - 1))
                         features.append(_features(text, start, end))
@@ -213,7 +213,8 @@ class Model:
 def _variants(text: str, kind: int, rng: random.Random) -> list[str]:
     """Other ways in which people write a piece of personal data."""
     if KINDS[kind] == "email":
-        return [text.replace("@", " @ "), text.replace("@", rng.choice((" (at) ", " [at] ", "(at)", "[at]")))]
+        named = text.translate(dict(zip(b"0123456789", "aeilmnorst")))  # most names have no digits
+        return [x.replace("@", rng.choice(signs)) for x in (text, named) for signs in ((" @ ",), (" (at) ", " [at] ", "(at)", "[at]"))]
     if KINDS[kind] == "ip":
         return [text.replace(".", "[.]"), "[.]".join(str(rng.randrange(20)) for _ in range(4))]
     digits = _digits(text)

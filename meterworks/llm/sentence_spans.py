@@ -21,6 +21,7 @@ from meterworks.session import cut_lineage
 RUN, LEAST_WORDS, ENOUGH_WORDS = 3, 10, 24
 #: Words after which a long sentence is cut, and neighbouring places of which one is cut.
 LONGEST, WINDOW = 16, 8
+LENGTHS = 1 << 12
 #: Characters of scripts without spaces between words: each counts as a word.
 _UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _WORD = re.compile(rf"[{_UNSPACED}][^\w\s。！？]*[。！？]*|[^\s{_UNSPACED}。！？]+[。！？]*|[。！？]+")
@@ -116,17 +117,19 @@ def drop_repeated_passages(df: DataFrame, id: str = "doc_id", text: str = "text"
     null text is empty. Rows that repeat id and text are one text: all are treated alike.
     """
     def marked(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The runs, and before them a row of its own with the number of sentences."""
+        """The runs, and before them an entry with the number of sentences. It takes the place
+        of a hash; the length beside it keeps texts with equal numbers apart."""
         starts, high, low, n = runs(text)
-        return np.append(np.int32(-1), starts), np.append(n, high), np.append(0, low)
+        return np.append(np.int32(-1), starts), np.append(n, high), np.append(len(text) % LENGTHS, low)
 
     found = df.select(F.col(id).alias("id"), identity(id, text).alias("own"),
                       per_text("starts array<int>, high array<long>, low array<long>", lambda: marked)(F.col(text)).alias("r"))
     spans = found.select("id", "own", F.explode(F.arrays_zip("r.starts", "r.high", "r.low")).alias("s")).select(
         "own", "s.starts", "s.high", "s.low", place(F.col("id"), F.col("own"), F.col("s.starts")).alias("place"))
-    repeated = cut_lineage(spans.where("starts >= 0").groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    repeated = cut_lineage(spans.groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+                          .where((F.col("n") > 1) | F.col("low").between(0, LENGTHS - 1)).drop("n"))
     whole = F.col("starts") < 0
-    later = (spans.join(repeated, ["high", "low"], "left").where(whole | (F.col("place") != F.col("first")))
+    later = (spans.join(repeated, ["high", "low"]).where(whole | (F.col("place") != F.col("first")))
              .groupBy("own").agg(F.collect_set(F.when(~whole, F.col("starts"))).alias("starts"), F.max(F.when(whole, F.col("high"))).cast("int").alias("n_sentences"),
                                  F.sort_array(F.collect_set(F.when(~whole, id_of("first")))).alias("repeats_of")))
 

@@ -2,12 +2,14 @@
 
 All names, addresses and numbers here are made up for the tests."""
 
+import hashlib
 import random
 import re
 from itertools import product
 
 import numpy as np
 import pytest
+from meterworks.llm import jobs
 from meterworks.llm import personal_data as P
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
@@ -103,6 +105,14 @@ def test_gradient_is_that_of_the_likelihood():
     assert np.isclose((log_partition(moved(1e-5)) - log_partition(moved(-1e-5))) / 2e-5, total(model), rtol=1e-5)
 
 
+def test_job_counts_kinds(spark, tmp_path):
+    rows = [(1, "joe@mail.example.com or 10.1.2.3 or 10.1.2.4"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in jobs.find_personal_data(spark, str(tmp_path)).collect()}
+    assert found[1][1:5] == (1, 2, 0, 0) and found[1].spans == "email:0:20,ip:24:32,ip:36:44" and found[2].spans == ""
+    assert found[1].base_sha256 == hashlib.sha256(found[1].spans.encode()).hexdigest()
+
+
 def test_odd_rows(spark):
     rows = [(1, "mail joe@mail.example.com"), (1, "mail joe@mail.example.com"), (None, "10.1.2.3"), (2, None), (3, ""), (4, "9" * 200_000), (5, "a" * 200_000 + "@")]
     found = P.find(spark.createDataFrame(rows, "id long, text string"), "id").collect()
