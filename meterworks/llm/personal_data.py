@@ -74,7 +74,8 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
     """Stretches of words with a digit or an at sign, and a short word on either side."""
     start = end = -1
     for m in _SIGNAL.finditer(text):
-        a = text.rfind(" ", max(0, m.start() - 40), max(0, m.start() - 1)) + 1 or m.start()
+        a = text.rfind(" ", max(0, m.start() - 40), max(0, m.start() - 1)) + 1
+        a = a if a or m.start() < 40 else m.start()
         b = text.find(" ", m.end() + 1, m.end() + 40)
         b = b if b >= 0 else len(text) if len(text) < m.end() + 40 else m.end()
         if a > end >= 0:
