@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterworks.operators import access as X
-
+from meterworks.plans.ingest import Ingest, with_earlier_runs
 from meterworks.session import cut_lineage
 from meterworks.sources import batches as SB
 from meterworks.sources.tables import Tables
@@ -94,9 +94,9 @@ def ingest_requests(spark: SparkSession, folder: str, workspace: str | None = No
 
     Each request with a batch gets 400 (envelope schema), 401/403 (authentication,
     batch scope), 429 (rate limit) or 200; only the batches of 200 requests are
-    ingested, in arrival order, with all ingestion sinks written.
+    ingested, in arrival order, with all ingestion sinks written. What earlier runs stored
+    in the workspace is not accepted again.
     """
-    from meterworks.plans.ingest import Ingest
     a = _Access(spark, folder)
     authorized = a.authorized()
     schema = a.schema().select(F.col("batch_id").alias("_sb"), "schema_ok")
@@ -109,11 +109,10 @@ def ingest_requests(spark: SparkSession, folder: str, workspace: str | None = No
               .when(F.col("_ok") == F.lit(False), F.lit(429)).otherwise(F.lit(200)))
     decided = r.select("request_id", "batch_id", F.col("key_customer_id").alias("customer_id"),
                        status.alias("http_status"))
-    from meterworks.session import cut_lineage
     decided = cut_lineage(decided)
     admitted = decided.where(F.col("http_status") == 200).select(F.col("batch_id").alias("_ab")).distinct()
     batches = a.batches.join(admitted, a.batches["batch_id"] == admitted["_ab"], "left_semi")
-    rows = Ingest(spark, batches, a.t.usage_events, workspace, run_id).run()
+    rows = with_earlier_runs(Ingest(spark, batches, a.t.usage_events, workspace, run_id)).run()
     counts = rows.groupBy(F.col("batch_id").alias("_cb")).agg(
         F.count_if(F.col("status") == "accepted").alias("_a"), F.count_if(F.col("status") == "duplicate").alias("_d"),
         F.count_if(F.col("status") == "invalid").alias("_f"))

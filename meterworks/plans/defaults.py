@@ -15,6 +15,8 @@ RANGE_END = _dt.date(2026, 12, 31)
 SWEEP_START = _dt.date(2026, 11, 1)
 #: Monthly billing run time.
 BILLING_RUN_AT = _dt.datetime(2027, 1, 1, 6, 0, tzinfo=UTC)
+#: Time at which rejected events are sent again.
+REPLAY_AT = _dt.datetime(2027, 1, 1, tzinfo=UTC)
 #: Baseline rebuild time.
 BASELINE_BUILD_AT = _dt.datetime(2026, 12, 31, 6, 0, tzinfo=UTC)
 #: Start of the archive comparison window.

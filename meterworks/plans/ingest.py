@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterworks.functions.times import collect_span
+from meterworks.functions.times import collect_span, to_datetime
 from meterworks.operators import ingest as I
 from meterworks.plans import defaults as D
 from meterworks.session import cut_lineage, scratch_dir
@@ -80,26 +80,73 @@ class Ingest:
         from that fixed copy, so nothing downstream can re-run dedup against rows
         this run has just stored.
         """
+        rows = self.store(self.labelled())
+        accepted = rows.where(F.col("status") == "accepted")
+        (I.archive_objects(accepted)
+         .select("*", F.date_format("archive_date", "yyyy").alias("year"),
+                 F.date_format("archive_date", "MM").alias("month"), F.date_format("archive_date", "dd").alias("day"))
+         .write.mode("overwrite").partitionBy("year", "month", "day").json(self._dir("archive")))
+        I.batch_report(self.batches, rows).write.mode("overwrite").parquet(self._dir("reports"))
+        record_run(self.spark, self.workspace, self.run_id, finished=True)
+        return rows
+
+    def store(self, labelled: DataFrame) -> DataFrame:
+        """Write the statuses, and from them the events, their ids and the quarantine; returns
+        the statuses. The run counts as unfinished until its caller records otherwise."""
         if self.workspace is None:
             self.workspace = scratch_dir(self.spark, "ingest")
-        keep = ["batch_id", "received_at", "pos", "transaction_id", "customer_id", "event_type", "timestamp",
-                "properties", "status", "reason"]
-        labelled = self.labelled().select(*keep)
+        record_run(self.spark, self.workspace, self.run_id, finished=False)
+        labelled = labelled.select("batch_id", "received_at", "pos", "transaction_id", "customer_id", "event_type", "timestamp",
+                                   "properties", "status", "reason")
         labelled.write.mode("overwrite").parquet(self._dir("statuses"))
         rows = self.spark.read.schema(labelled.schema).parquet(self._dir("statuses"))
         accepted = rows.where(F.col("status") == "accepted")
         write_events_table(I.stored_rows(accepted), self._dir("events"))
         write_accepted_ids(accepted, self._dir("accepted_ids"))
-        (I.archive_objects(accepted)
-         .select("*", F.date_format("archive_date", "yyyy").alias("year"),
-                 F.date_format("archive_date", "MM").alias("month"), F.date_format("archive_date", "dd").alias("day"))
-         .write.mode("overwrite").partitionBy("year", "month", "day").json(self._dir("archive")))
         (rows.where(F.col("status").isin("invalid", "rejected_batch"))
          .write.mode("overwrite").parquet(self._dir("quarantine")))
-        I.batch_report(self.batches, rows).write.mode("overwrite").parquet(self._dir("reports"))
         return rows
 
 
+def record_run(spark: SparkSession, workspace: str, run_id: str, finished: bool) -> None:
+    """Note that a run began, or that it has written everything. Until then, other runs take
+    no notice of its output, and a later run may replace it."""
+    row = spark.createDataFrame([(run_id, finished)], "run_id string, finished boolean").coalesce(1)
+    if not finished:
+        row.write.mode("overwrite").parquet(f"{workspace}/runs/begun/run={run_id}")
+    row.write.mode("overwrite").parquet(f"{workspace}/runs/done/run={run_id}")
+
+
+def finished_runs(spark: SparkSession, workspace: str) -> DataFrame | None:
+    """``run_id`` of each run that has written everything, as a copy that later records don't
+    change; None if none was ever recorded."""
+    done = read_if_exists(spark, f"{workspace}/runs/done")
+    return None if done is None else cut_lineage(done.where("finished").select("run_id"))
+
+
+def stored_events(spark: SparkSession, workspace: str) -> DataFrame | None:
+    """The events that finished runs stored in a workspace; None before the first."""
+    return _of_finished_runs(spark, workspace, "events")
+
+
+def _of_finished_runs(spark: SparkSession, workspace: str, table: str) -> DataFrame | None:
+    stored, done = read_if_exists(spark, f"{workspace}/{table}"), finished_runs(spark, workspace)
+    return stored if stored is None or done is None else stored.join(done, "run_id", "left_semi")
+
+
+def _run_to_replace(spark: SparkSession, workspace: str, kind: str) -> str:
+    """The id of a run of this kind that was stopped before its end, so that its output gets
+    replaced, or a new id. One run of a kind works in a workspace at a time."""
+    begun, done = read_if_exists(spark, f"{workspace}/runs/begun"), finished_runs(spark, workspace)
+    if begun is not None:
+        stopped = begun.where(F.col("run_id").startswith(f"{kind}-"))
+        stopped = stopped if done is None else stopped.join(done, "run_id", "left_anti")
+        found = stopped.agg(F.min("run_id")).collect()[0][0]
+        if found:
+            return found
+    return f"{kind}-{uuid.uuid4().hex[:16]}"
+
+
 def write_events_table(rows: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write stored events partitioned by event_date, each file sorted by
     (customer_id, event_type, timestamp).
@@ -124,8 +171,8 @@ def write_accepted_ids(accepted: DataFrame, path: str) -> None:
 
 
 def earlier_ids(spark: SparkSession, workspace: str, own_run: F.Column, first, last) -> DataFrame | None:
-    """Ids that other runs accepted in the 30 days before ``first`` and until ``last``."""
-    stored = read_if_exists(spark, f"{workspace}/accepted_ids")
+    """Ids that other, finished runs accepted in the 30 days before ``first`` and until ``last``."""
+    stored = _of_finished_runs(spark, workspace, "accepted_ids")
     if stored is None or first is None:
         return None
     days = F.col("accepted_date").between(F.lit((first - _dt.timedelta(days=I.DEDUP_DAYS)).date()), F.lit(last.date()))
@@ -136,10 +183,10 @@ def _ingest(spark, folder, workspace=None, run_id=None) -> Ingest:
     """An ingestion run over the folder's batches. With a ``workspace``, the history is
     the stored table plus the events earlier runs wrote there (never this run's own)."""
     t = Tables(spark, folder)
-    return _with_earlier_runs(Ingest(spark, t.event_batches, t.usage_events, workspace, run_id))
+    return with_earlier_runs(Ingest(spark, t.event_batches, t.usage_events, workspace, run_id))
 
 
-def _with_earlier_runs(ing: Ingest) -> Ingest:
+def with_earlier_runs(ing: Ingest) -> Ingest:
     """The run with the ids of all other runs in its workspace added to its history."""
     if ing.workspace:
         ids = earlier_ids(ing.spark, ing.workspace, F.col("run_id") == ing.run_id, ing.lo, ing.hi)
@@ -229,31 +276,53 @@ def replay_archive(spark: SparkSession, folder: str, first=None, last=None, work
     missing from the stored table come back accepted (and are appended).
 
     Each replay writes a run of its own, and everything that earlier runs stored in the
-    workspace counts as history, so replaying twice accepts nothing the second time.
+    workspace counts as history, so replaying twice accepts nothing the second time. A replay
+    that was stopped is replaced by the next one, so it stores no event twice either.
     ``archive`` takes the place of the folder's ``event_archive`` table; see
     :func:`~meterworks.sources.archive.written_archive` for one that ingestion wrote."""
     t = Tables(spark, folder)
     as_batches = archive_as_batches(t.event_archive if archive is None else archive, first, last)
-    ws = workspace or scratch_dir(spark, "replay")
-    ing = _with_earlier_runs(Ingest(spark, as_batches, t.usage_events, ws, f"replay-{uuid.uuid4().hex[:16]}"))
-    ex = SB.explode_events(SB.with_schema_check(as_batches).withColumn("schema_ok", F.lit(True)))
-    parsed = cut_lineage(I.validate(ex.where(F.col("pos").isNotNull())).select(*I.PARSED_COLUMNS))
-    rows = I.statuses(parsed, ing.history(), ing.span)
-    keep = ["batch_id", "received_at", "pos", "transaction_id", "customer_id", "event_type", "timestamp",
-            "properties", "status", "reason"]
-    rows = rows.select(*keep)
-    rows.write.parquet(ing._dir("statuses"))
-    back = spark.read.schema(rows.schema).parquet(ing._dir("statuses"))
-    accepted = back.where(F.col("status") == "accepted")
-    write_events_table(I.stored_rows(accepted), ing._dir("events"))
-    write_accepted_ids(accepted, ing._dir("accepted_ids"))
-    return back.select(F.col("batch_id").alias("object_key"), "pos", "transaction_id", "customer_id", "status",
-                       "reason")
+    rows = _replay(spark, SB.with_schema_check(as_batches).withColumn("schema_ok", F.lit(True)), t.usage_events,
+                   workspace or scratch_dir(spark, "replay"), "replay")
+    return rows.select(F.col("batch_id").alias("object_key"), "pos", "transaction_id", "customer_id", "status", "reason")
+
+
+def _replay(spark: SparkSession, checked: DataFrame, history: DataFrame, workspace: str, kind: str) -> DataFrame:
+    """Ingest checked batches that are no live arrivals, against all that is stored."""
+    run = with_earlier_runs(Ingest(spark, checked, history, workspace, _run_to_replace(spark, workspace, kind)))
+    parsed = cut_lineage(I.validate(SB.explode_events(checked).where(F.col("pos").isNotNull())).select(*I.PARSED_COLUMNS))
+    rows = run.store(I.statuses(parsed, run.history(), run.span))
+    record_run(spark, workspace, run.run_id, finished=True)
+    return rows
+
+
+def replay_quarantine(spark: SparkSession, folder: str, run_at=D.REPLAY_AT, workspace: str | None = None) -> DataFrame:
+    """Send the events that ingestion rejected again, each on its own, as if it came at ``run_at``.
+
+    This recovers sound events that were lost with a rejected batch or had come too early.
+    Ingestion runs first if the workspace has no finished run of these batches. Accepted
+    events are stored as ingested at ``run_at``; the others are quarantined with the new
+    reason. Of several copies of an id, the first sound one is accepted, and a second
+    replay accepts nothing.
+    """
+    run_at = to_datetime(run_at)
+    workspace = workspace or scratch_dir(spark, "quarantine")
+    ing = _ingest(spark, folder, workspace)
+    done = finished_runs(spark, workspace)
+    if done is None or done.where(F.col("run_id") == ing.run_id).isEmpty():
+        ing.run()
+    rejected = spark.read.parquet(ing._dir("quarantine")).where(F.col("pos").isNotNull()).select("batch_id", "pos")
+    single = SB.single_events(ing.batches).join(rejected, ["batch_id", "pos"], "left_semi")
+    # Arrival order lives on in the batch names, as all events now come at one time.
+    name = F.concat_ws("\x01", F.lpad(F.unix_micros("received_at").cast("string"), 20, "0"), "batch_id", F.lpad(F.col("pos").cast("string"), 9, "0"))
+    again = single.select(name.alias("batch_id"), F.lit(None).cast("long").alias("request_id"), F.lit(run_at).alias("received_at"), "body")
+    rows = _replay(spark, SB.with_schema_check(again), Tables(spark, folder).usage_events, workspace, "quarantine")
+    first = F.split("batch_id", "\x01")
+    return rows.select(first[1].alias("batch_id"), first[2].cast("int").alias("pos"), "transaction_id", "customer_id", "status", "reason")
 
 
 def archive_reconcile(spark: SparkSession, folder: str, window_start=D.ARCHIVE_WINDOW_START) -> DataFrame:
     """Events present only in the archive or only in the stored table since a window start."""
-    from meterworks.functions.times import to_datetime
     t = Tables(spark, folder)
     start = to_datetime(window_start)
     archived = archive_events_flat(in_date_range(t.event_archive, first=start)).where(

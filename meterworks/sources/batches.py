@@ -98,6 +98,19 @@ def explode_events(checked: DataFrame) -> DataFrame:
         props.alias("_props"))
 
 
+def single_events(batches: DataFrame) -> DataFrame:
+    """Each listed event as the body of a batch of its own: ``(batch_id, received_at, pos, body)``.
+
+    The text of an event is kept as sent, with its keys in order."""
+    texts = F.from_json(F.col("body"), "struct<events: array<string>>")["events"]
+    texts = F.coalesce(texts, F.array_repeat(F.lit(None).cast("string"), F.size("_events")))
+    each = with_schema_check(batches).where("event_count > 0").select("batch_id", "received_at", F.posexplode(F.arrays_zip(
+        F.col("_events").alias("e"), texts.alias("text"))).alias("pos", "z"))
+    text = F.when(J.is_object(F.col("z.e")), F.col("z.text"))
+    return each.select("batch_id", "received_at", F.col("pos").cast("int").alias("pos"), F.concat(
+        F.lit('{"events":['), F.coalesce(text, F.to_json("z.e"), F.lit("null")), F.lit("]}")).alias("body"))
+
+
 def listed_customers(checked: DataFrame) -> DataFrame:
     """(batch_id, customer_id) for every listed event whose customer_id is a string.
 

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from meterworks.plans import billing, detection, ingest
+from meterworks.plans import access, billing, detection, ingest
 
 UTC = dt.timezone.utc
 
@@ -91,3 +93,37 @@ def test_sweeps_replace_only_their_days(spark, sf001, workspace):
     late = detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", workspace=workspace).count()
     assert early and late and spark.read.parquet(f"{workspace}/anomalies").count() == early + late
     assert detection.anomaly_sweep(spark, sf001, "2026-12-11", "2026-12-31", threshold=1e300, workspace=workspace).where("abs(z_score) < 1e300").count() == 0
+
+
+def _stored_once(spark, workspace):
+    stored = spark.read.parquet(f"{workspace}/events")
+    return stored.count() == stored.select("transaction_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("stopped_at", ["write_events_table", "write_accepted_ids", "record_run"])
+def test_stopped_replay_stores_each_event_once(spark, sf001, workspace, monkeypatch, stopped_at):
+    write = getattr(ingest, stopped_at)
+
+    def stop(*args, **more):
+        if more.get("finished", True):  # let the run begin
+            raise InterruptedError
+        write(*args, **more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, stopped_at, stop)
+        with pytest.raises(InterruptedError):
+            ingest.replay_archive(spark, sf001, workspace=workspace)
+    accepted = ingest.replay_archive(spark, sf001, workspace=workspace).where("status = 'accepted'").count()
+    assert accepted == spark.read.parquet(f"{workspace}/events").count() == ingest.stored_events(spark, workspace).count()
+    assert _stored_once(spark, workspace)
+
+
+def test_jobs_that_share_a_workspace_store_each_event_once(spark, sf001, workspace):
+    ingest.ingest_event_batches(spark, sf001, workspace=workspace)
+    again = access.ingest_requests(spark, sf001, workspace=workspace)
+    assert again.agg(F.sum("accepted")).collect()[0][0] == 0
+    ingest.replay_archive(spark, sf001, workspace=workspace)
+    recovered = ingest.replay_quarantine(spark, sf001, workspace=workspace)
+    assert recovered.where("status = 'accepted'").count() > 0
+    assert ingest.replay_quarantine(spark, sf001, workspace=workspace).where("status = 'accepted'").count() == 0
+    assert _stored_once(spark, workspace)
