@@ -80,6 +80,11 @@ def value_text(v: Column) -> Column:
             .otherwise(F.try_variant_get(v, "$", "string")))
 
 
+def has_quantity(v: Column) -> Column:
+    """Whether a property value is a JSON number, or text that is wholly a decimal number."""
+    return F.coalesce(is_number(v) | string_value(v).rlike(DECIMAL_TEXT), F.lit(False))
+
+
 def quantity(v: Column) -> Column:
     """Billable quantity of a property value, as ``decimal(24,6)``.
 

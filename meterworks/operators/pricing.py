@@ -80,6 +80,32 @@ def _line_total(split: Column) -> Column:
     return F.round(total, 2).cast(MONEY)
 
 
+def line_subtotal() -> Column:
+    """What a quantity costs by its rule, as an invoice line charges it."""
+    flat = F.round(F.col("quantity") * F.coalesce(F.col("unit_price"), F.lit(0).cast("decimal(13,8)")), 2).cast(MONEY)
+    return F.when(is_tiered(), _line_total(_tier_split(F.col("quantity"), F.col("tiers")))).otherwise(flat)
+
+
+def daily_charges(to_date: DataFrame, pricing: PricingCatalog) -> DataFrame:
+    """What each date adds to its period's invoice line: the price of the usage up to that
+    date less that of the date before. The charges of a line add up to its subtotal."""
+    rules = pricing.frame(to_date.sparkSession)
+    priced = to_date.withColumnRenamed("value", "quantity").join(rules, F.col("metric") == F.col("metric_code"))
+    so_far = priced.select(*PERIOD, "metric_code", "date", F.col("quantity").alias("quantity_to_date"), line_subtotal().alias("cost"))
+    before = F.lag("cost", 1, 0).over(Window.partitionBy(*PERIOD, "metric_code").orderBy("date"))
+    return so_far.select(*PERIOD, "metric_code", "date", "quantity_to_date", (F.col("cost") - before).cast(MONEY).alias("charge"))
+
+
+def invoice_documents(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each invoice as one nested document: its header and its lines in order, each with its
+    tiers. An invoice has at most one line for each metric of the catalog."""
+    parts = ["line_no", "metric_code", "metric_name", "quantity", "unit", "unit_price_display", "subtotal", "tier_breakdown"]
+    listed = lines.groupBy(*PERIOD).agg(F.sort_array(F.collect_list(F.struct(*parts))).alias("lines"))
+    none = F.array().cast(listed.schema["lines"].dataType)
+    return invoices.join(listed, PERIOD, "left").select(
+        "invoice_id", *PERIOD, "currency", "status", "generated_at", "subtotal", "line_count", F.coalesce("lines", none).alias("lines"))
+
+
 def price_tiered(priced: DataFrame) -> DataFrame:
     """One row per reached tier of each tiered line, with the line's total on every row."""
     tiered = priced.where(is_tiered()).select(
@@ -99,8 +125,6 @@ def invoice_lines(priced: DataFrame) -> DataFrame:
     rows = priced.where(F.col("quantity") != 0)
     split = _tier_split(F.col("quantity"), F.col("tiers"))
     tiered = is_tiered()
-    flat_subtotal = F.round(F.col("quantity") * F.coalesce(F.col("unit_price"),
-                                                         F.lit(0).cast("decimal(13,8)")), 2).cast(MONEY)
     breakdown = F.transform(split, lambda t: F.struct(
         t["tier_label"].alias("tier"), t["tier_quantity"].alias("quantity"),
         t["unit_price"].alias("unit_price"), t["amount"].alias("amount")))
@@ -111,7 +135,7 @@ def invoice_lines(priced: DataFrame) -> DataFrame:
         *PERIOD, F.row_number().over(numbered).alias("line_no"),
         F.col("metric").alias("metric_code"), "metric_name", "quantity", "unit",
         display.alias("unit_price_display"),
-        F.when(tiered, _line_total(split)).otherwise(flat_subtotal).alias("subtotal"),
+        line_subtotal().alias("subtotal"),
         F.when(tiered, breakdown).otherwise(F.array().cast(_BREAKDOWN)).alias("tier_breakdown"))
 
 

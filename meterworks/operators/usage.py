@@ -207,6 +207,59 @@ def usage_by_event_type(events: DataFrame, start=None, end=None) -> DataFrame:
         "customer_id", "event_type", (F.col("_ge") == 1).alias("is_total"), F.col("events").cast("bigint"))
 
 
+def metered_in_periods(events: DataFrame, periods: DataFrame, catalog: MetricCatalog) -> DataFrame:
+    """Metered events with each distinct period of their customer that they lie in."""
+    # Join conditions never reach the Parquet scan; the periods' overall span does.
+    lo, hi = collect_span(periods, F.col("period_start"), F.col("period_end"))
+    rows = metered(events if lo is None else events_between(events, lo, hi), catalog)
+    return rows.join(
+        periods.select(F.col("customer_id").alias("_pc"), "period_start", "period_end"),
+        (F.col("customer_id") == F.col("_pc"))
+        & (F.col("timestamp") >= F.col("period_start")) & (F.col("timestamp") <= F.col("period_end"))).drop("_pc")
+
+
+def usage_to_date(events: DataFrame, periods: DataFrame, catalog: MetricCatalog) -> DataFrame:
+    """Per period, metric and UTC date with events: the metric's value from the period's start
+    to the end of that date.
+
+    Events are aggregated by date first, so the running totals go over at most one row a date."""
+    p = periods.select("customer_id", "period_start", "period_end").distinct()
+    keys = ["customer_id", "period_start", "period_end", "metric", "aggregation"]
+    days = (metered_in_periods(events, p, catalog).groupBy(*keys, F.to_date("timestamp").alias("date"))
+            .agg(metric_value().alias("value")))
+    so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    value = F.when(F.col("aggregation") == "MAX", F.max("value").over(so_far)).otherwise(F.sum("value").over(so_far))
+    return days.select(*keys[:-1], "date", value.cast(QTY).alias("value"))
+
+
+def uncharged_usage(events: DataFrame, periods: DataFrame, catalog: MetricCatalog, priced: DataFrame) -> DataFrame:
+    """Stored usage that no invoice charges for, by its first reason: ``type_spelling`` (a
+    metered type but for case and outer white space), ``no_metric``, ``no_period``,
+    ``no_price`` or ``no_quantity``. Metrics with a price are in ``priced (metric_code)``.
+
+    Each event meets one row with all periods of its customer, so it is never multiplied.
+    """
+    def plain(event_type: Column) -> Column:
+        trimmed = F.regexp_replace(event_type, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+        return F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    spark = events.sparkSession
+    metrics = catalog.frame(spark).join(priced.select(F.col("metric_code").alias("metric")).distinct().withColumn("priced", F.lit(True)), "metric", "left")
+    metrics = metrics.select("event_type", "metric", "aggregation", "property", F.col("priced").isNotNull().alias("priced"))
+    known = metrics.select(plain(F.col("event_type")).alias("plain")).distinct().withColumn("respelt", F.lit(True))
+    spans = periods.where("customer_id is not null").groupBy("customer_id").agg(F.collect_set(F.struct("period_start", "period_end")).alias("spans"))
+    rows = (events.join(metrics, "event_type", "left").withColumn("plain", plain(F.col("event_type"))).join(known, "plain", "left")
+            .join(spans, "customer_id", "left"))
+    in_period = F.exists("spans", lambda p: F.col("timestamp").between(p["period_start"], p["period_end"]))
+    value = F.try_element_at(J.as_map(J.parse(F.col("properties"))), F.col("property"))
+    reason = (F.when(F.col("metric").isNull(), F.when(F.col("respelt"), "type_spelling").otherwise("no_metric"))
+              .when(~F.coalesce(in_period, F.lit(False)), "no_period").when(~F.col("priced"), "no_price")
+              .when((F.col("aggregation") != "COUNT") & ~J.has_quantity(value), "no_quantity"))
+    return (rows.select("customer_id", "event_type", "metric", "timestamp", reason.alias("reason")).where("reason is not null")
+            .groupBy("customer_id", "event_type", "metric", "reason")
+            .agg(F.count(F.lit(1)).alias("events"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")))
+
+
 def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCatalog) -> DataFrame:
     """Every catalog metric for each distinct billing period; periods without rows give 0.
 
@@ -215,14 +268,7 @@ def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCata
     is a sort-merge join where adaptive execution splits a hot customer's partition.
     """
     p = periods.select("customer_id", "period_start", "period_end").distinct()
-    # Join conditions never reach the Parquet scan; the periods' overall span does.
-    lo, hi = collect_span(p, F.col("period_start"), F.col("period_end"))
-    rows = metered(events if lo is None else events_between(events, lo, hi), catalog)
-    joined = rows.join(
-        p.withColumnRenamed("customer_id", "_pc"),
-        (F.col("customer_id") == F.col("_pc"))
-        & (F.col("timestamp") >= F.col("period_start")) & (F.col("timestamp") <= F.col("period_end")))
-    agg = (joined.groupBy("customer_id", "period_start", "period_end", "metric", "aggregation")
+    agg = (metered_in_periods(events, p, catalog).groupBy("customer_id", "period_start", "period_end", "metric", "aggregation")
            .agg(metric_value().alias("value")).drop("aggregation"))
     grid = p.select("*", F.explode(catalog.metric_structs()).alias("_m")).select(
         "customer_id", "period_start", "period_end", F.col("_m.metric").alias("metric"),

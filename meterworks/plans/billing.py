@@ -14,6 +14,7 @@ from meterworks.operators import pricing as P
 from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog, PricingCatalog, PricingRule, Tier
 from meterworks.plans import defaults as D
+from meterworks.plans import detection
 from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources.tables import Tables, read_if_exists
 
@@ -65,6 +66,49 @@ def invoices(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
     return _Billing(spark, folder, generated_at).invoices()
 
 
+def invoice_documents(spark: SparkSession, folder: str, generated_at=None) -> DataFrame:
+    """One nested document per invoice, with its lines and their tiers, for export."""
+    b = _Billing(spark, folder, generated_at)
+    lines = b.lines()
+    return P.invoice_documents(b.invoices(lines), lines)
+
+
+def daily_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice line spread over the dates whose usage caused it."""
+    b = _Billing(spark, folder)
+    return P.daily_charges(U.usage_to_date(b.t.usage_events, b.periods, b.catalog), b.pricing)
+
+
+def uncharged_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored usage that no invoice charges for, and why."""
+    b = _Billing(spark, folder)
+    return U.uncharged_usage(b.t.usage_events, b.periods, b.catalog, b.t.pricing_rules)
+
+
+def invoice_review(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE, **alerts) -> DataFrame:
+    """Unbilled invoices that charge for dates with alerts, and what those dates cost.
+
+    ``alerts`` are parameters of :func:`~meterworks.plans.detection.combined_alerts`. Only
+    the periods with alerts are billed."""
+    b = _Billing(spark, folder)
+    found = detection.combined_alerts(spark, folder, **alerts).groupBy("customer_id", "date").agg(
+        F.max(F.col("alert_type").isin("pattern", "both").cast("int")).alias("pattern"))
+    found = cut_lineage(found)
+    due = _unbilled_periods(b.periods.select(*P.PERIOD).distinct(), b.t.invoice_ledger, source)
+    in_period = F.col("date").between(F.to_date("period_start"), F.to_date("period_end")) & (F.col("period_start") <= F.col("period_end"))
+    days = cut_lineage(due.join(found.withColumnRenamed("customer_id", "_c"), (F.col("customer_id") == F.col("_c")) & in_period).drop("_c"))
+    b.periods = days.select(*P.PERIOD).distinct()
+    charges = cut_lineage(P.daily_charges(U.usage_to_date(b.t.usage_events, b.periods, b.catalog), b.pricing))
+    daily = charges.groupBy(*P.PERIOD, "date").agg(F.sum("charge").alias("charge"))
+    flagged = days.join(daily, [*P.PERIOD, "date"], "left").groupBy(*P.PERIOD).agg(
+        F.count(F.lit(1)).cast("int").alias("alert_days"), F.sum("pattern").cast("int").alias("pattern_days"),
+        (F.coalesce(F.sum("charge"), F.lit(0)) * 100).cast("bigint").alias("flagged_cents"))
+    totals = daily.groupBy(*P.PERIOD).agg((F.sum("charge") * 100).cast("bigint").alias("total"))
+    return flagged.join(totals, P.PERIOD, "left").select(
+        *P.PERIOD, P.invoice_id(*map(F.col, P.PERIOD)).alias("invoice_id"), "alert_days", "pattern_days", "flagged_cents",
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total_amount_cents"))
+
+
 def payment_operations(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE) -> DataFrame:
     """Ordered dry-run payment steps for every invoice."""
     b = _Billing(spark, folder)
