@@ -230,11 +230,15 @@ def double_billing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Customer periods charged for events that were stored more than once, and the overcharge.
 
     A stored row is a copy if a row with its transaction id was kept less than 30 days
-    before. Only periods with copies are billed again, with and without them.
+    before. Only periods with copies are billed again, with and without them, and only the
+    rows of repeated ids are written down in between.
     """
     b = _Billing(spark, folder)
-    events = cut_lineage(I.mark_copies(b.t.usage_events))
-    copies = events.where("is_copy").select(F.col("customer_id").alias("_c"), "timestamp")
+    events = b.t.usage_events
+    repeated = cut_lineage(I.repeated_events(events))
+    once = events.join(repeated.select("transaction_id").distinct(), "transaction_id", "left_anti").select(*events.columns)
+    correct = once.unionByName(repeated.where(~F.col("is_copy")).select(*events.columns))
+    copies = repeated.where("is_copy").select(F.col("customer_id").alias("_c"), "timestamp")
     hit = copies.join(b.periods.select(*P.PERIOD).distinct(),
                       (F.col("_c") == F.col("customer_id")) & F.col("timestamp").between(F.col("period_start"), F.col("period_end")))
     counts = cut_lineage(hit.groupBy(*P.PERIOD).agg(F.count(F.lit(1)).alias("duplicate_events")))
@@ -246,5 +250,5 @@ def double_billing_audit(spark: SparkSession, folder: str) -> DataFrame:
         return B.billing_run(b.invoices(lines)).select(*P.PERIOD, F.col("total_amount_cents").alias(name))
 
     return (counts.join(cents(events, "billed_cents"), P.PERIOD)
-            .join(cents(events.where(~F.col("is_copy")), "correct_cents"), P.PERIOD)
+            .join(cents(correct, "correct_cents"), P.PERIOD)
             .select("*", (F.col("billed_cents") - F.col("correct_cents")).alias("overcharge_cents")))

@@ -94,11 +94,11 @@ def _rate_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
             del per_second[old]
         per_second[s] = per_second.get(s, 0) + 1
         counts.append(sum(per_second.values()))
-    last = max(per_second)
     state.update((list(per_second.keys()), list(per_second.values())))
-    state.setTimeoutTimestamp((last + WINDOW_SECONDS) * 1000)
+    state.setTimeoutTimestamp((int(key[1]) + 1) * WINDOW_SECONDS * 1000)
+    n = pd.Series(counts, index=rows.index, dtype="int64")[rows["decided"]]
+    rows = rows[rows["decided"]]
     limit = rows["rate_limit"].astype("int64")
-    n = pd.Series(counts, index=rows.index, dtype="int64")
     yield pd.DataFrame({
         "request_id": rows["request_id"].astype("int64"), "customer_id": rows["customer_id"],
         "window_count": n.astype("int32"), "rate_limit": limit.astype("int32"), "allowed": n <= limit,
@@ -109,9 +109,15 @@ def _rate_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Itera
 def rate_limit(counted: DataFrame) -> DataFrame:
     """Per-request trailing-minute decisions over a stream of counted requests in time order.
 
-    State per customer is at most 60 (second, count) pairs and expires a minute
-    after the customer's last request."""
-    return (counted.select("request_id", "customer_id", "requested_at", "rate_limit")
-            .withWatermark("requested_at", "1 minute")
-            .groupBy("customer_id")
+    A customer's requests are dealt out by minute. The trailing minute of a request reaches at
+    most into the minute before, so each request also counts, undecided, in the minute after
+    its own. State is at most 120 (second, count) pairs per customer and minute, and expires
+    with the minute."""
+    minute = F.floor(F.unix_seconds("requested_at") / WINDOW_SECONDS).cast("long")
+    dealt = (counted.select("request_id", "customer_id", "requested_at", "rate_limit")
+             .withWatermark("requested_at", "1 minute")
+             .withColumn("_to", F.explode(F.array(F.struct(minute.alias("minute"), F.lit(True).alias("decided")),
+                                                  F.struct((minute + 1).alias("minute"), F.lit(False).alias("decided"))))))
+    return (dealt.select("request_id", "customer_id", "requested_at", "rate_limit", "_to.minute", "_to.decided")
+            .groupBy("customer_id", "minute")
             .applyInPandasWithState(_rate_group, RATE_OUT, RATE_STATE, "append", GroupStateTimeout.EventTimeTimeout))
