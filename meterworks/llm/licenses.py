@@ -11,6 +11,7 @@ out by a look at rare words alone.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from itertools import chain
@@ -26,12 +27,27 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("eupl", "Licensed under the EUPL"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by", "Licensed under CC BY 3.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 )
+#: Licences that share a template: the words that tell them apart, each with its part of the label.
+VARIANTS = {
+    "cc-by": (re.compile(rb"\b(?:cc by|attribution)(?: (nc|non ?commercial))?(?: (?:(sa|share ?alike)|(nd|no ?deriv(?:ative)?s)))?\b"), "cc-by{}{}{}", ("-nc", "-sa", "-nd")),
+    "gpl": (re.compile(rb"\b(?:(lesser|library)|(affero))? ?general public license\b"), "{}{}gpl", ("l", "a")),
+}
 #: The share of a template's words that a line must hold.
 CONTAINED = 0.9
 #: How many times as long as a template the windows are, for comment signs that are words.
@@ -46,6 +62,14 @@ def words(text: str) -> list[bytes]:
     return text.encode().translate(_WORDS).split()
 
 
+def variants(label: str, found: list[bytes]) -> set[str]:
+    """The exact licences that some words name, which match a template of ``label``."""
+    if label not in VARIANTS:
+        return {label}
+    pattern, name, parts = VARIANTS[label]
+    return {name.format(*(part if group else "" for part, group in zip(parts, m.groups()))) for m in pattern.finditer(b" ".join(found))} or {label}
+
+
 class Templates:
     """The templates with their words in a global order, and an index of their prefixes."""
 
@@ -75,17 +99,17 @@ class Templates:
                 if shared >= needed:
                     yield k, shared
 
-    def matches(self, line: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and containment of each template that a line of words holds."""
+    def matches(self, line: list[bytes]) -> Iterator[tuple[set[str], float]]:
+        """Labels and containment of each template that a line of words holds."""
         for k, shared in self.held(line):
-            yield self.templates[k][0], shared / len(self.templates[k][1])
+            yield variants(self.templates[k][0], line), shared / len(self.templates[k][1])
 
-    def matches_across_lines(self, found: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and largest containment of each template that a window of the words of a
+    def matches_across_lines(self, found: list[bytes]) -> Iterator[tuple[set[str], float]]:
+        """Labels and largest containment of each template that a window of the words of a
         text holds. Only templates that the whole text holds are looked for."""
         for k, _ in self.held(found):
             label, order, needed, width = self.templates[k]
-            window, inside, most = deque(), Counter(), 0
+            window, inside, most, best = deque(), Counter(), 0, slice(0)
             for at, word in enumerate(found):
                 if word not in order:
                     continue
@@ -96,9 +120,10 @@ class Templates:
                     inside[left] -= 1
                     if not inside[left]:
                         del inside[left]
-                most = max(most, len(inside))
+                if len(inside) > most:
+                    most, best = len(inside), slice(window[0][0], at + 1)
             if most >= needed:
-                yield label, most / len(order)
+                yield variants(label, found[best]), most / len(order)
 
     def scan(self, text: str) -> tuple:
         """The values of :data:`FIELDS` for one text."""
@@ -116,8 +141,8 @@ class Templates:
         base = ",".join(sorted(labels))
         if not self.index.keys().isdisjoint(found):
             lines = text.encode().translate(_WORDS_AND_LINES).split(b"\n")
-            for label, share in chain(self.matches_across_lines(found), *(self.matches(line.split()) for line in lines)):
-                labels.add(label)
+            for names, share in chain(self.matches_across_lines(found), *(self.matches(line.split()) for line in lines)):
+                labels |= names
                 score = max(score, share)
         return len(found), len(places), min(places, default=None), max(places, default=None), base, ",".join(sorted(labels)), score
 

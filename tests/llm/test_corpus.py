@@ -124,7 +124,7 @@ def test_license_scan(spark):
     assert values(1) == (10, 3, 0, 7, "gpl,mit", "gpl,mit")
     assert values(2) == values(3) == (0, 0, None, None, "", "")
     assert values(4) == (2, 0, None, None, "", "")
-    assert found[5].labels == "cc-by-nc" and found[5].base_labels == "" and found[6].labels == ""
+    assert found[5].labels == "cc-by-nc" and found[5].base_labels == "" and found[6].labels == "cc-by"
     assert found[7].labels == "apache" and found[7].score == 1.0
     assert values(8)[1:3] == (1, 5000)
 
