@@ -8,6 +8,10 @@ holding a large share of the rows costs one row per map task in the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +32,6 @@ def time_range(col: Column, start=None, end=None, mode: str = "closed") -> Colum
         if start is not None:
             cond = col >= F.lit(to_datetime(start))
         if end is not None:
-            import datetime as _dt
             nxt = F.lit(to_datetime(end) + _dt.timedelta(days=1))
             cond = (col < nxt) if cond is None else cond & (col < nxt)
         return cond
@@ -62,6 +65,20 @@ def events_between(events: DataFrame, start=None, end=None, mode: str = "closed"
     return out
 
 
+def events_on(events: DataFrame, dates: list[_dt.date], column: str = "timestamp") -> DataFrame:
+    """Events with a time on any of the given UTC dates. The scan gets one range for each run of
+    successive dates, and the dates themselves if the table is partitioned by them."""
+    runs: list[list[_dt.date]] = []
+    for day in sorted(dates):
+        if runs and (day - runs[-1][1]).days == 1:
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    ranges = [time_range(F.col(column), a, b, "dates") for a, b in runs]
+    out = events.where(reduce(or_, ranges) if ranges else F.lit(False))
+    return out.where(F.col("event_date").isin(dates)) if dates and column == "timestamp" and "event_date" in events.columns else out
+
+
 def scan_events(events: DataFrame, customers=None, event_types=("api_request",),
                 start=None, end=None, mode: str = "closed") -> DataFrame:
     """Stored events of the given customers and exact event types within a time range.
@@ -268,9 +285,14 @@ def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCata
     is a sort-merge join where adaptive execution splits a hot customer's partition.
     """
     p = periods.select("customer_id", "period_start", "period_end").distinct()
-    agg = (metered_in_periods(events, p, catalog).groupBy("customer_id", "period_start", "period_end", "metric", "aggregation")
+    return _by_period(metered_in_periods(events, p, catalog), p, catalog)
+
+
+def _by_period(rows: DataFrame, periods: DataFrame, catalog: MetricCatalog) -> DataFrame:
+    """The value of every metric for each period, from rows with a ``quantity`` in their period."""
+    agg = (rows.groupBy("customer_id", "period_start", "period_end", "metric", "aggregation")
            .agg(metric_value().alias("value")).drop("aggregation"))
-    grid = p.select("*", F.explode(catalog.metric_structs()).alias("_m")).select(
+    grid = periods.select("*", F.explode(catalog.metric_structs()).alias("_m")).select(
         "customer_id", "period_start", "period_end", F.col("_m.metric").alias("metric"),
         F.col("_m.unit").alias("unit"), F.col("_m.ordinal").alias("ordinal"))
     return grid.join(agg, ["customer_id", "period_start", "period_end", "metric"], "left").select(
@@ -278,6 +300,43 @@ def usage_for_periods(events: DataFrame, periods: DataFrame, catalog: MetricCata
         F.coalesce(F.col("value"), F.lit(0).cast(QTY)).alias("value"), "ordinal")
 
 
+def usage_by_hour(events: DataFrame, catalog: MetricCatalog, *keep: str) -> DataFrame:
+    """Metric value per customer and ``hour`` (its start), and per value of the ``keep`` columns.
+
+    Values of one hour can be merged, as :func:`metric_value` does with quantities."""
+    rows = metered(events, catalog, keep).withColumn("hour", F.date_trunc("hour", "timestamp"))
+    return rows.groupBy(*keep, "customer_id", "metric", "aggregation", "hour").agg(metric_value().alias("value"))
+
+
+def usage_from_hours(hours: DataFrame, events: DataFrame, periods: DataFrame, catalog: MetricCatalog) -> DataFrame:
+    """The result of :func:`usage_for_periods`, from the :func:`usage_by_hour` of the same events.
+
+    Of the events themselves, only those of dates on which a period starts or ends within an
+    hour are read. Times are whole milliseconds, so a period that ends one before an hour
+    covers the hour before it.
+    """
+    ms = F.expr("interval 1 millisecond")
+    start, end = F.col("period_start"), F.col("period_end")
+    p = periods.select("customer_id", "period_start", "period_end").distinct()
+    # Whole hours lie in [first, after).
+    first = F.date_trunc("hour", start + F.expr("interval 1 hour") - ms)
+    spans = p.withColumn("first", first).withColumn("after", F.date_trunc("hour", end + ms))
+    ends = F.array(F.struct(start.alias("lo"), F.least(end, F.col("first") - ms).alias("hi")),
+                   F.struct(F.greatest("first", "after").alias("lo"), end.alias("hi")))
+    partial = cut_lineage(spans.select(*p.columns, F.inline(ends)).where("lo <= hi"))
+
+    def within(rows: DataFrame, spans: DataFrame, condition: Column) -> DataFrame:
+        joined = rows.join(spans.withColumnRenamed("customer_id", "_pc"), (F.col("customer_id") == F.col("_pc")) & condition)
+        return joined.select(*p.columns, "metric", "aggregation", "quantity")
+
+    lo, hi = collect_span(periods, start, end)
+    whole = within(_where(hours, time_range(F.col("hour"), lo, hi)).withColumnRenamed("value", "quantity"), spans,
+                   (F.col("hour") >= F.col("first")) & (F.col("hour") < F.col("after")))
+    dates = [r[0] for r in partial.select(F.to_date("lo")).distinct().collect()]
+    rest = within(metered(events_on(events, dates), catalog), partial, F.col("timestamp").between(F.col("lo"), F.col("hi")))
+    return _by_period(whole.unionByName(rest), p, catalog)
+
+
 def daily_usage(events: DataFrame, catalog: MetricCatalog, start=None, end=None) -> DataFrame:
     """Metric value per customer and UTC date; dates without rows are absent."""
     rows = metered(events_between(events, start, end), catalog)

@@ -15,23 +15,32 @@ from meterworks.operators import usage as U
 from meterworks.operators.catalog import MetricCatalog, PricingCatalog, PricingRule, Tier
 from meterworks.plans import defaults as D
 from meterworks.plans import detection
+from meterworks.plans.hours import hourly_values
 from meterworks.session import cut_lineage, scratch_dir
 from meterworks.sources.tables import Tables, read_if_exists
 
 
 class _Billing:
-    """The shared plan: periods -> usage -> priced rows -> lines -> invoices."""
+    """The shared plan: periods -> usage -> priced rows -> lines -> invoices.
 
-    def __init__(self, spark: SparkSession, folder: str, generated_at=None):
+    With ``hours``, a workspace, usage comes from the hourly usage table that is kept there."""
+
+    def __init__(self, spark: SparkSession, folder: str, generated_at=None, hours: str | None = None):
         self.t = Tables(spark, folder)
         self.catalog = MetricCatalog.from_frame(self.t.metric_catalog)
         self.pricing = PricingCatalog.from_frame(self.t.pricing_rules)
         self.generated_at = generated_at
         self.periods = self.t.billing_periods
+        self.hours = hours
+
+    def usage(self) -> DataFrame:
+        events = self.t.usage_events
+        if self.hours is None:
+            return U.usage_for_periods(events, self.periods, self.catalog)
+        return U.usage_from_hours(hourly_values(events, self.catalog, self.hours), events, self.periods, self.catalog)
 
     def priced(self) -> DataFrame:
-        usage = U.usage_for_periods(self.t.usage_events, self.periods, self.catalog)
-        return P.attach_pricing(usage, self.pricing)
+        return P.attach_pricing(self.usage(), self.pricing)
 
     def lines(self) -> DataFrame:
         return P.invoice_lines(P.with_metric_names(self.priced(), self.catalog))
@@ -116,9 +125,10 @@ def payment_operations(spark: SparkSession, folder: str, source: str = B.DEFAULT
     return B.payment_operations(b.invoices(lines), lines, source)
 
 
-def billing_run(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE) -> DataFrame:
-    """Dry-run billing summary for every customer period."""
-    return B.billing_run(_Billing(spark, folder).invoices(), source)
+def billing_run(spark: SparkSession, folder: str, source: str = B.DEFAULT_SOURCE, hours: str | None = None) -> DataFrame:
+    """Dry-run billing summary for every customer period. ``hours`` names the workspace of an
+    hourly usage table to bill from (see :mod:`meterworks.plans.hours`)."""
+    return B.billing_run(_Billing(spark, folder, hours=hours).invoices(), source)
 
 
 def _unbilled_periods(periods: DataFrame, ledger: DataFrame, source: str) -> DataFrame:
@@ -135,7 +145,7 @@ def unbilled_invoices(spark: SparkSession, folder: str, source: str = B.DEFAULT_
 
 
 def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, workspace: str | None = None,
-                  source: str = B.DEFAULT_SOURCE) -> DataFrame:
+                  source: str = B.DEFAULT_SOURCE, hours: str | None = None) -> DataFrame:
     """Monthly billing job: bill every ended, unbilled period and record it.
 
     Writes under ``workspace``: ``invoices/``, ``invoice_lines/``,
@@ -146,14 +156,14 @@ def billing_cycle(spark: SparkSession, folder: str, run_at=D.BILLING_RUN_AT, wor
     periods again. A retry with the same ``run_at`` writes nothing if that run was
     recorded, and replaces its unfinished output if it was not. Periods that are
     not due are left out before any event is read. The returned rows are read back
-    from the written summary.
+    from the written summary. ``hours`` is as for :func:`billing_run`.
     """
     from meterworks.functions.times import to_datetime
     run_at = to_datetime(run_at)
     workspace = workspace or scratch_dir(spark, "billing")
     tag = run_at.strftime("%Y%m%dT%H%M%S")
     run_dir = f"{workspace}/runs/run_at={tag}"
-    b = _Billing(spark, folder, generated_at=run_at)
+    b = _Billing(spark, folder, generated_at=run_at, hours=hours)
     ledger = b.t.invoice_ledger
     ledger_dir = f"{workspace}/ledger"
     appended = read_if_exists(spark, ledger_dir)
@@ -211,7 +221,7 @@ def price_change_impact(spark: SparkSession, folder: str, proposed: PricingCatal
 
     Usage is computed once and priced by both lists."""
     b = _Billing(spark, folder)
-    usage = cut_lineage(U.usage_for_periods(b.t.usage_events, b.periods, b.catalog))
+    usage = cut_lineage(b.usage())
 
     def subtotals(prices: PricingCatalog, name: str) -> DataFrame:
         lines = P.invoice_lines(P.with_metric_names(P.attach_pricing(usage, prices), b.catalog))
