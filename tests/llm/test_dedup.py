@@ -159,6 +159,23 @@ def test_repeated_line_chunks_by_brute_force(spark):
     assert all("menu" not in found[i].text and found[i].n_removed == (1, 2, 3, 4, 5, 11)[i % 6] for i in range(6, 60))
 
 
+def test_line_chunks_end_at_lines_chosen_by_content(spark):
+    lines = [f"line {i}" for i in range(40)]
+    texts = ["\n".join(lines), "\n".join(["another start", *lines])]
+    first, second = ({(c.start, c.end, bytes(c.digest)) for c in r[0]} for r in frame(spark, enumerate(texts)).orderBy("doc_id").select(line_chunks.chunks(F.col("text"))).collect())
+    assert {(a + 1, b + 1, d) for a, b, d in first} == {c for c in second if c[0]}
+    assert {(i, i + 1) for i in range(39)} < {(a, b) for a, b, _ in first}
+
+
+def test_chunks_with_equal_digests_but_other_bytes_stay(spark, monkeypatch):
+    texts = [(1, "menu a\nmenu b"), (2, "menu a\nmenu b"), (3, "other\ntext")]
+    monkeypatch.setattr(line_chunks, "_digest", lambda chunk: F.encode(F.length(chunk).cast("string"), "utf-8"))
+    stay = lambda rows: {r.row.doc_id: r.text for r in line_chunks.drop_repeated_chunks(frame(spark, rows)).collect()}
+    assert stay(texts) == {1: texts[0][1], 2: "", 3: texts[2][1]}
+    texts.append((4, "menu c\nmenu d"))
+    assert stay(texts) == dict(texts)
+
+
 def test_texts_that_share_an_id_keep_one_copy(spark):
     for remove, shared in ((sentence_spans.drop_repeated_passages, PASSAGE), (line_chunks.drop_repeated_chunks, "\n".join(f"menu entry {i}" for i in range(12)))):
         for i in (None, 7, -7):
