@@ -80,23 +80,15 @@ def customer_dashboard(history: DataFrame, today_check: DataFrame, summary: Data
 def combined_alerts(volume: DataFrame, checks: DataFrame) -> DataFrame:
     """One alert per customer, metric and day with a volume anomaly, a pattern
     deviation (live baseline, unrounded similarity below the threshold), or both."""
-    v = volume.select("customer_id", "metric", "date", F.col("z_score").alias("_z"),
-                      F.col("severity").alias("_vs"), F.lit(True).alias("_vol"))
-    p = checks.where(F.col("has_baseline") & (F.col("similarity_raw") < SIMILARITY_THRESHOLD)).select(
-        "customer_id", "metric", "date", F.col("similarity").alias("_s"),
-        F.col("volume_change_percent").alias("_c"), F.lit(True).alias("_pat"))
     keys = ["customer_id", "metric", "date"]
-    j = v.join(p, keys, "full_outer")
-    ctx = checks.where(F.col("has_baseline")).select(
-        *keys, F.col("similarity").alias("_s2"), F.col("volume_change_percent").alias("_c2"))
-    j = j.join(ctx, keys, "left")
-    vol = F.coalesce(F.col("_vol"), F.lit(False))
-    pat = F.coalesce(F.col("_pat"), F.lit(False))
+    v = volume.select(*keys, "z_score", F.col("severity").alias("_vs"), F.lit(True).alias("_vol"))
+    c = checks.where("has_baseline").select(*keys, (F.col("similarity_raw") < SIMILARITY_THRESHOLD).alias("_pat"),
+                                            "similarity", "volume_change_percent")
+    vol, pat = F.coalesce("_vol", F.lit(False)), F.coalesce("_pat", F.lit(False))
     kind = F.when(vol & pat, F.lit("both")).when(vol, F.lit("volume")).otherwise(F.lit("pattern"))
     severity = F.when(vol & pat, F.lit("critical")).when(vol, F.col("_vs")).otherwise(F.lit("warning"))
-    return j.select(*keys, kind.alias("alert_type"), severity.alias("severity"), F.col("_z").alias("z_score"),
-                    F.coalesce(F.col("_s"), F.col("_s2")).alias("similarity"),
-                    F.coalesce(F.col("_c"), F.col("_c2")).alias("volume_change_percent"))
+    return v.join(c, keys, "full_outer").where(vol | pat).select(
+        *keys, kind.alias("alert_type"), severity.alias("severity"), "z_score", "similarity", "volume_change_percent")
 
 
 def threshold_counts(scores: DataFrame, signal: str, thresholds: Sequence[float],

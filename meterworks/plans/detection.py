@@ -330,8 +330,8 @@ def detection_run(spark: SparkSession, folder: str, date=D.TODAY, baseline_days:
     day = to_date(date)
     workspace = workspace or scratch_dir(spark, "detection")
     d = _Detect(spark, folder, metric)
-    volume = A.anomaly_sweep(d.events, d.one(), day, day, baseline_days, threshold)
-    checks = _pattern_checks_each_day(d, day, day)
+    volume = cut_lineage(A.anomaly_sweep(d.events, d.one(), day, day, baseline_days, threshold))
+    checks = cut_lineage(_pattern_checks_each_day(d, day, day))
     alerts = R.combined_alerts(volume, checks)
     for frame, name in ((volume.select(*A.SWEEP_COLUMNS), "anomalies"),
                         (checks.select(*PT.CHECK_COLUMNS), "fraud_checks"), (alerts, "alerts")):
