@@ -58,23 +58,26 @@ class _Detect:
             return self.vectors(first, last)
         return w.where(F.col("date").between(F.lit(first), F.lit(last)))
 
-    def versions(self) -> DataFrame:
+    def live_baselines(self, as_of: _dt.datetime) -> DataFrame:
+        """The baselines live at a time. Of the store, only folders of dates whose versions can
+        still live then are opened."""
         v = self.t.baseline_versions
-        if self.store_dir:
-            extra = read_if_exists(self.spark, self.store_dir)
-            if extra is not None:
-                v = v.unionByName(extra.select(*v.columns))
-        return v
+        stored = read_if_exists(self.spark, self.store_dir) if self.store_dir else None
+        if stored is not None:
+            oldest = as_of - _dt.timedelta(days=PT.STORE_TTL_DAYS)
+            recent = F.col("built_on").between(F.lit(oldest.date()), F.lit(as_of.date()))
+            v = v.unionByName(stored.where(recent).select(*v.columns))
+        return PT.live_baselines(v, as_of)
 
     def check_day(self, day: _dt.date, as_of: _dt.datetime) -> DataFrame:
         days = PT.vectors_for_range(self.window_vectors(day, day), self.customers, self.metric, day, day)
-        return PT.pattern_check(days, PT.live_baselines(self.versions(), as_of))
+        return PT.pattern_check(days, self.live_baselines(as_of))
 
     def history(self, today: _dt.date, days: int, as_of: _dt.datetime) -> DataFrame:
         first = today - _dt.timedelta(days=days)
         vectors = self.window_vectors(first, today)
         daily = vectors.select("customer_id", "metric", "date", F.col("day_value").alias("value"))
-        checks = PT.pattern_check(vectors, PT.live_baselines(self.versions(), as_of))
+        checks = PT.pattern_check(vectors, self.live_baselines(as_of))
         return R.usage_history(daily, checks)
 
 
@@ -158,11 +161,11 @@ def baseline_store(spark: SparkSession, folder: str, as_of=D.end_of_day(D.TODAY)
                    store_dir: str | None = None) -> DataFrame:
     """The live weekday baselines as of a time (newest write within 90 days)."""
     d = _Detect(spark, folder, store_dir=store_dir)
-    return PT.live_baselines(d.versions(), to_datetime(as_of))
+    return d.live_baselines(to_datetime(as_of))
 
 
 def _build_dir(store_dir: str, updated_at: _dt.datetime, metric: str) -> str:
-    return f"{store_dir}/build={updated_at:%Y%m%dT%H%M%S}-{metric}"
+    return f"{store_dir}/built_on={updated_at:%Y-%m-%d}/build={updated_at:%Y%m%dT%H%M%S}-{metric}"
 
 
 def append_baselines(baselines: DataFrame, store_dir: str, updated_at: _dt.datetime, metric: str) -> None:
@@ -194,7 +197,7 @@ def baseline_refresh(spark: SparkSession, folder: str, today=D.TODAY, days: int
 def baseline_coverage(spark: SparkSession, folder: str, as_of=D.end_of_day(D.TODAY)) -> DataFrame:
     """Which customer and metric pairs have live baselines, and for how many weekdays."""
     d = _Detect(spark, folder)
-    return PT.coverage(PT.live_baselines(d.versions(), to_datetime(as_of)), d.customers, d.catalog)
+    return PT.coverage(d.live_baselines(to_datetime(as_of)), d.customers, d.catalog)
 
 
 def pattern_similarity(spark: SparkSession, folder: str, metric: str = "api_calls", first=D.RANGE_START,
@@ -203,7 +206,7 @@ def pattern_similarity(spark: SparkSession, folder: str, metric: str = "api_call
     d = _Detect(spark, folder, metric)
     first, last = to_date(first), to_date(last)
     days = PT.vectors_for_range(d.vectors(first, last), d.customers, metric, first, last)
-    live = PT.live_baselines(d.versions(), to_datetime(as_of)).select(
+    live = d.live_baselines(to_datetime(as_of)).select(
         *PT.KEY, F.col("vector").alias("_bv"))
     return days.join(live, PT.KEY).select("customer_id", "metric", "date", "weekday",
                                           PT.cosine(F.col("vector"), F.col("_bv")).alias("similarity"))
@@ -230,7 +233,7 @@ def baseline_backfill(spark: SparkSession, folder: str, first=D.RANGE_START, las
     vectors = cut_lineage(d.vectors(first - _dt.timedelta(days=days), last))
     built = PT.rolling_weekday_baselines(vectors, metric, first, last, days).select(
         *PT.KEY, "vector", "avg_volume", F.to_timestamp(F.col("date").cast("string")).alias("updated_at"))
-    versions = d.versions().where(F.col("metric") == metric).unionByName(built)
+    versions = d.t.baseline_versions.where(F.col("metric") == metric).unionByName(built)
     days_df = PT.vectors_for_range(vectors, d.customers, metric, first, last)
     probes = days_df.select("customer_id", "metric", "weekday", "date",
                             F.to_timestamp(F.col("date").cast("string")).alias("as_of"))
@@ -290,7 +293,7 @@ def _pattern_checks_each_day(d: _Detect, first: _dt.date, last: _dt.date) -> Dat
     probes = days_df.select("customer_id", "metric", "weekday", "date",
                             (F.to_timestamp(F.date_add("date", 1).cast("string"))
                              - F.expr("INTERVAL 1 MILLISECOND")).alias("as_of"))
-    live = PT.baselines_as_of_each_day(d.versions().where(F.col("metric") == d.metric), probes)
+    live = PT.baselines_as_of_each_day(d.t.baseline_versions.where(F.col("metric") == d.metric), probes)
     return PT.pattern_check(days_df, live)
 
 

@@ -72,3 +72,19 @@ def test_date_partitions_are_pruned(spark, workspace):
     assert re.search(r"PartitionFilters: \[.*event_date", plan)
     assert sorted(r.date for r in daily.where("metric = 'api_calls'").collect()) == [dt.date(2026, 12, 10),
                                                                                     dt.date(2026, 12, 11)]
+
+
+def test_store_opens_only_dates_whose_baselines_can_live(spark, data_dir, workspace):
+    import datetime as dt
+
+    from helpers import frame, ts
+    folder = f"{data_dir}/sf0.001"
+    for month in (7, 10, 12):
+        built = frame(spark, "baseline_versions", [("made up", "api_calls", "monday", [1.0] + [0.0] * 23, float(month), ts(2026, month, 5))])
+        detection.append_baselines(built, workspace, ts(2026, month, 5), "api_calls")
+    for as_of, volume in ((ts(2026, 12, 6), 12.0), (ts(2026, 12, 4), 10.0), (ts(2027, 3, 4), 12.0), (ts(2027, 3, 5), None), (ts(2026, 10, 2), 7.0)):
+        live = detection.baseline_store(spark, folder, as_of, workspace)
+        assert [r.avg_volume for r in live.where("customer_id = 'made up'").collect()] == ([volume] if volume else [])
+    plan = formatted(detection.baseline_store(spark, folder, ts(2026, 12, 6), workspace))
+    oldest = ts(2026, 12, 6) - dt.timedelta(days=90)
+    assert re.search(rf"PartitionFilters: \[.*built_on#\d+ >= {oldest.date()}", plan)
