@@ -34,6 +34,19 @@ def test_dedup_stream_keeps_first_arrivals_across_batches(spark, workspace):
     assert kept == ["b0", "b2"]
 
 
+def test_dedup_stream_keeps_its_state_by_date_in_the_checkpoint(spark, workspace):
+    landing, base = f"{workspace}/batches", f"{workspace}/dedup"
+    for i, (day, ids) in enumerate([(0, "aab"), (10, "bc"), (29, "ac"), (45, "abc")]):
+        when = T0 + dt.timedelta(days=day)
+        events = [{"transaction_id": x, "customer_id": "c1", "event_type": "api_request", "timestamp": ms(when), "properties": {}} for x in ids]
+        land(spark, frame(spark, "event_batches", [(f"b{i}", i, when, json.dumps({"events": events}))]), landing)
+    run(jobs.dedup_stream(read_files(spark, landing, SCHEMAS["event_batches"], files_per_trigger=1), f"{base}/sink", f"{base}/ckpt"))
+    kept = sorted((r.batch_id, r.pos) for r in spark.read.parquet(f"{base}/sink").collect())
+    assert kept == [("b0", 0), ("b0", 2), ("b1", 1), ("b3", 0), ("b3", 1), ("b3", 2)]
+    state = spark.read.parquet(f"{base}/ckpt/kept_ids")
+    assert state.count() == len(kept) and "date" in state.columns
+
+
 def test_rate_limit_state_carries_across_batches(spark, workspace):
     seconds = [0, 0, 0, 59, 60, 60, 120]
     rows = [(i, "c", T0 + dt.timedelta(seconds=s, milliseconds=i), 2) for i, s in enumerate(seconds)]
