@@ -1,11 +1,10 @@
-"""Custom stateful stream operators: exact first-arrival deduplication with a
-30-day memory, and the per-customer trailing-minute rate limit.
+"""The per-customer trailing-minute rate limit as a stateful stream operator.
 
-Each is a grouped ``applyInPandasWithState``: Spark partitions the stream by
+It is a grouped ``applyInPandasWithState``: Spark partitions the stream by
 key and keeps one small state row per key in its checkpointed state store; the
-Python function sees one key's rows of one micro-batch, sorts them and folds
-them through the state. Event-time timeouts remove a key's state once it can
-no longer change an answer, which bounds the state.
+Python function sees one key's rows of one micro-batch, sorts them and counts
+them together with the state. Event-time timeouts remove a key's state once it
+can no longer change an answer, which bounds the state.
 """
 
 from __future__ import annotations
@@ -13,111 +12,79 @@ from __future__ import annotations
 import sys
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# The group functions below run in Python workers; ship them (and this module's
+# The group function below runs in Python workers; ship them (and this module's
 # helpers) by value so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEDUP_MS = 30 * 86_400_000
 WINDOW_SECONDS = 60
-
-
-def _ms(value) -> int:
-    return int(pd.Timestamp(value).value // 1_000_000)
-
-
-# --- deduplication -----------------------------------------------------------
-
-DEDUP_OUT = "batch_id string, pos int, transaction_id string, customer_id string"
-DEDUP_STATE = "last_kept_ms long"
-
-
-def _dedup_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.assign(_r=rows["received_at"].map(_ms)).sort_values(["_r", "batch_id", "pos"], kind="stable")
-    last = state.get[0] if state.exists else None
-    keep = []
-    for r in rows["_r"]:
-        ok = last is None or r >= last + DEDUP_MS
-        keep.append(ok)
-        if ok:
-            last = r
-    state.update((int(last),))
-    state.setTimeoutTimestamp(int(last) + DEDUP_MS)
-    kept = rows[keep]
-    if len(kept):
-        yield kept[["batch_id", "pos", "transaction_id", "customer_id"]]
-
-
-def first_arrivals(valid: DataFrame) -> DataFrame:
-    """Keep each id's first arrival; drop later arrivals within 30 days of the last kept one.
-
-    ``valid`` is a stream of valid events with batch_id, pos, transaction_id,
-    customer_id and received_at, arriving in received_at order. An id's state is
-    dropped once the watermark passes 30 days after its last kept arrival.
-    """
-    return (valid.select("batch_id", "pos", "transaction_id", "customer_id", "received_at")
-            .withWatermark("received_at", "30 days")
-            .groupBy("transaction_id")
-            .applyInPandasWithState(_dedup_group, DEDUP_OUT, DEDUP_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-# --- rate limit --------------------------------------------------------------
+#: Requests are decided in groups by time slot and by the hash of their customer.
+SLOT_SECONDS = 3600
+CUSTOMER_GROUPS = 8
 
 RATE_OUT = ("request_id long, customer_id string, window_count int, rate_limit int, allowed boolean, "
             "remaining int, reset_in_seconds int")
-RATE_STATE = "seconds array<long>, counts array<long>"
+RATE_STATE = "customers array<string>, seconds array<long>, counts array<long>"
 
 
 def _rate_group(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.assign(_t=rows["requested_at"].map(_ms)).sort_values(["_t", "request_id"], kind="stable")
-    per_second: dict[int, int] = {}
-    if state.exists:
-        per_second = dict(zip(state.get[0], state.get[1]))
-    counts = []
-    for t in rows["_t"]:
-        s = t // 1000
-        for old in [x for x in per_second if x < s - (WINDOW_SECONDS - 1)]:
-            del per_second[old]
-        per_second[s] = per_second.get(s, 0) + 1
-        counts.append(sum(per_second.values()))
-    state.update((list(per_second.keys()), list(per_second.values())))
-    state.setTimeoutTimestamp((int(key[1]) + 1) * WINDOW_SECONDS * 1000)
-    n = pd.Series(counts, index=rows.index, dtype="int64")[rows["decided"]]
-    rows = rows[rows["decided"]]
-    limit = rows["rate_limit"].astype("int64")
+    new = pd.concat(list(chunks), ignore_index=True)
+    # The counts in the state come first, as undecided rows that stand for several requests.
+    customers, seconds, counts = state.get if state.exists else ((), (), ())
+    old = len(seconds)
+    ms = new["requested_at"].to_numpy("datetime64[ms]").astype("int64")
+    second = np.concatenate((np.array(seconds, "int64"), ms // 1000))
+    weight = np.concatenate((np.array(counts, "int64"), np.ones(len(new), "int64")))
+    names = np.empty(len(second), object)
+    names[:old], names[old:] = customers, new["customer_id"].to_numpy(object)
+    customer, _ = pd.factorize(names, use_na_sentinel=False)
+    # Each customer's seconds get a range of their own, further apart than the window is long.
+    place = customer.astype("int64") * (second.max() - second.min() + WINDOW_SECONDS) + second - second.min()
+    first = np.full(old, -1)
+    order = np.lexsort((np.concatenate((first, new["request_id"].to_numpy("int64"))), np.concatenate((first, ms)), place))
+    place = place[order]
+    so_far = np.concatenate(([0], np.cumsum(weight[order])))
+    count = so_far[1:] - so_far[np.searchsorted(place, place - (WINDOW_SECONDS - 1))]
+    starts = np.flatnonzero(np.diff(place, prepend=place[0] - 1))
+    totals = np.add.reduceat(weight[order], starts)
+    recent = second[order[starts]] > second.max() - WINDOW_SECONDS
+    kept = order[starts[recent]]
+    state.update(([None if pd.isna(c) else c for c in names[kept]], second[kept].tolist(), totals[recent].tolist()))
+    state.setTimeoutTimestamp((int(key[0]) + 1) * SLOT_SECONDS * 1000)
+    at = order[order >= old] - old
+    n, decided = count[order >= old], new["decided"].to_numpy(bool)[at]
+    n, at = n[decided], at[decided]
+    limit = new["rate_limit"].to_numpy()[at].astype("int64")
     yield pd.DataFrame({
-        "request_id": rows["request_id"].astype("int64"), "customer_id": rows["customer_id"],
+        "request_id": new["request_id"].to_numpy("int64")[at], "customer_id": names[old + at],
         "window_count": n.astype("int32"), "rate_limit": limit.astype("int32"), "allowed": n <= limit,
-        "remaining": (limit - n).clip(lower=0).astype("int32"),
-        "reset_in_seconds": pd.Series(WINDOW_SECONDS, index=rows.index, dtype="int32")})
+        "remaining": np.maximum(limit - n, 0).astype("int32"), "reset_in_seconds": np.int32(WINDOW_SECONDS)})
 
 
 def rate_limit(counted: DataFrame) -> DataFrame:
     """Per-request trailing-minute decisions over a stream of counted requests in time order.
 
-    A customer's requests are dealt out by minute. The trailing minute of a request reaches at
-    most into the minute before, so each request also counts, undecided, in the minute after
-    its own. State is at most 120 (second, count) pairs per customer and minute, and expires
-    with the minute."""
-    minute = F.floor(F.unix_seconds("requested_at") / WINDOW_SECONDS).cast("long")
+    Requests are dealt out by time slot and by groups of customers, so that one call decides many
+    of them. The trailing minute of a request reaches at most into the slot before, so requests of
+    a slot's last minute also count, undecided, in the next one. State is the counts of the last
+    minute by customer and second, and expires with the slot."""
+    second = F.unix_seconds("requested_at")
+    slot = F.floor(second / SLOT_SECONDS).cast("long")
+    own, following = F.struct(slot.alias("slot"), F.lit(True).alias("decided")), F.struct((slot + 1).alias("slot"), F.lit(False).alias("decided"))
+    spills = F.pmod(second, F.lit(SLOT_SECONDS)) > SLOT_SECONDS - WINDOW_SECONDS
     dealt = (counted.select("request_id", "customer_id", "requested_at", "rate_limit")
              .withWatermark("requested_at", "1 minute")
-             .withColumn("_to", F.explode(F.array(F.struct(minute.alias("minute"), F.lit(True).alias("decided")),
-                                                  F.struct((minute + 1).alias("minute"), F.lit(False).alias("decided"))))))
-    return (dealt.select("request_id", "customer_id", "requested_at", "rate_limit", "_to.minute", "_to.decided")
-            .groupBy("customer_id", "minute")
+             .withColumn("_to", F.explode(F.when(spills, F.array(own, following)).otherwise(F.array(own))))
+             .withColumn("customers", F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_GROUPS))))
+    return (dealt.select("request_id", "customer_id", "requested_at", "rate_limit", "_to.slot", "customers", "_to.decided")
+            .groupBy("slot", "customers")
             .applyInPandasWithState(_rate_group, RATE_OUT, RATE_STATE, "append", GroupStateTimeout.EventTimeTimeout))

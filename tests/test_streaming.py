@@ -6,6 +6,7 @@ import time
 import uuid
 
 from helpers import default_catalog, event, frame, ms, ts
+from meterworks.operators import access as X
 from meterworks.operators.catalog import MetricCatalog
 from meterworks.sources.tables import SCHEMAS
 from meterworks.streaming import jobs, read_files, run
@@ -59,6 +60,28 @@ def test_rate_limit_state_carries_across_batches(spark, workspace):
     assert [got[i] for i in range(7)] == [1, 2, 3, 4, 2, 3, 1]
 
 
+def test_rate_limit_decides_many_customers_in_one_call_as_in_batch(spark, workspace):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(*args):
+        calls.add(1)
+        return decide(*args)
+    rows = [(i, f"c{i % 40}" if i % 40 else None, T0 + dt.timedelta(minutes=55, milliseconds=i * 997), 3) for i in range(600)]
+    schema = "request_id long, customer_id string, requested_at timestamp, rate_limit int"
+    for part in (rows[:350], rows[350:]):
+        land(spark, spark.createDataFrame(part, schema), f"{workspace}/counted")
+    decide, S._rate_group = S._rate_group, counting
+    try:
+        stream = S.rate_limit(read_files(spark, f"{workspace}/counted", spark.createDataFrame(rows, schema).schema))
+        run(stream.writeStream.format("parquet").option("path", f"{workspace}/out").option("checkpointLocation", f"{workspace}/ckpt")
+            .trigger(availableNow=True).start())
+    finally:
+        S._rate_group = decide
+    got = spark.read.parquet(f"{workspace}/out")
+    assert sorted(map(str, got.collect())) == sorted(map(str, X.rate_limit(spark.createDataFrame(rows, schema)).select(*got.columns).collect()))
+    assert 0 < calls.value < 60  # 40 customers over ten minutes
+
+
 def _as_stream(spark, df, path):
     """Rows of ``df`` landed one file per row, in request order, read two files per micro-batch."""
     for r in sorted(df.collect(), key=lambda x: x.request_id):
