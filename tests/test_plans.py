@@ -88,3 +88,9 @@ def test_store_opens_only_dates_whose_baselines_can_live(spark, data_dir, worksp
     plan = formatted(detection.baseline_store(spark, folder, ts(2026, 12, 6), workspace))
     oldest = ts(2026, 12, 6) - dt.timedelta(days=90)
     assert re.search(rf"PartitionFilters: \[.*built_on#\d+ >= {oldest.date()}", plan)
+
+
+def test_work_is_not_dealt_by_event_type(spark, data_dir):
+    plan = formatted(billing.uncharged_usage(spark, f"{data_dir}/sf0.001"))
+    joins = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[(\w+)#", plan)
+    assert {kind for kind, key in joins if key in ("event_type", "plain")} == {"BroadcastHashJoin"}
