@@ -1,8 +1,8 @@
 """Time-of-day pattern detection: hourly shape vectors, weekday baselines, the
 versioned baseline store, cosine similarity and the pattern (fraud) check.
 
-A day's shape is a 24-slot vector built with 24 conditional aggregates in one
-hash aggregation over metered events (no per-day collection, no Python).
+A day's shape is a 24-slot vector built from the day's hourly values (at most 24
+rows a day, no Python).
 Baselines are slot-wise means, so each day weighs the same. Every per-day loop
 of a request/response design becomes a grouping key or a range window here.
 """
@@ -39,18 +39,21 @@ def day_vectors(events: DataFrame, catalog: MetricCatalog, start=None, end=None)
     the largest hourly maximum, which can differ from the sum of hourly maxima).
 
     Two aggregations: events to hourly values (one small aggregate per event row),
-    then at most 24 hourly rows per day folded into the vector.
+    then at most 24 hourly rows per day folded into the vector. A day's hours are brought
+    together first, so that no task holds a wide row for each of the hours.
     """
     rows = metered(events_between(events, start, end), catalog)
     is_max = F.col("aggregation") == "MAX"
     hourly = (rows.groupBy("customer_id", "metric", "aggregation", F.to_date("timestamp").alias("date"),
                            F.hour("timestamp").alias("_h"))
               .agg(F.when(is_max, F.max("quantity")).otherwise(F.sum("quantity")).alias("_v")))
-    slots = [F.sum(F.when(F.col("_h") == h, F.col("_v"))) for h in range(HOURS)]
+    days = ["customer_id", "metric", "aggregation", "date"]
+    by_hour = F.map_from_entries(F.collect_list(F.when(F.col("_h").isNotNull(), F.struct("_h", "_v"))))
     day_value = F.when(is_max, F.max("_v")).otherwise(F.sum("_v")).cast("decimal(24,6)")
-    agg = hourly.groupBy("customer_id", "metric", "aggregation", "date").agg(
-        F.array(*[F.coalesce(x, F.lit(0)).cast("decimal(38,6)") for x in slots]).alias("_slots"),
-        day_value.alias("day_value"))
+    agg = hourly.repartition(*days).groupBy(*days).agg(by_hour.alias("_hours"), day_value.alias("day_value"))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda h: F.coalesce(
+        F.try_element_at("_hours", h), F.lit(0)).cast("decimal(38,6)"))
+    agg = agg.select("*", slots.alias("_slots"))
     total = F.aggregate("_slots", F.lit(0).cast("decimal(38,6)"), lambda acc, x: (acc + x).cast("decimal(38,6)"))
     with_total = agg.select("customer_id", "metric", "date", "_slots", "day_value",
                             total.cast("double").alias("total_count"))

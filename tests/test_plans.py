@@ -94,3 +94,8 @@ def test_work_is_not_dealt_by_event_type(spark, data_dir):
     plan = formatted(billing.uncharged_usage(spark, f"{data_dir}/sf0.001"))
     joins = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[(\w+)#", plan)
     assert {kind for kind, key in joins if key in ("event_type", "plain")} == {"BroadcastHashJoin"}
+
+
+def test_hours_of_a_day_are_brought_together_before_the_vector(spark, data_dir):
+    plan = formatted(detection.hourly_vectors(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"hashpartitioning\(customer_id#\d+, metric#\d+, aggregation#\d+, date#\d+, \d+\), REPARTITION_BY_COL", plan)
