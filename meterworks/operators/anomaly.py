@@ -119,7 +119,8 @@ def score_daily(daily: DataFrame, first: _dt.date, last: _dt.date, days: int = 3
 
     A range window over day numbers gives each date the statistics of the
     ``days`` dates before it. A date spine is added only for pairs with data, so
-    idle days inside the range are scored with a current value of 0. ``z_raw`` is the
+    idle days inside the range are scored with a current value of 0. The spine's rows take
+    their date's value in the same window; no task has to hold them all. ``z_raw`` is the
     score before rounding.
     """
     lo = first - _dt.timedelta(days=days)
@@ -128,12 +129,13 @@ def score_daily(daily: DataFrame, first: _dt.date, last: _dt.date, days: int = 3
     pairs = daily.select("customer_id", "metric").distinct()
     spine = pairs.select("customer_id", "metric", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"),
                          F.lit(None).cast(QTY).alias("value"))
-    merged = daily.unionByName(spine).groupBy("customer_id", "metric", "date").agg(F.max("value").alias("value"))
+    merged = daily.withColumn("_scored", F.lit(False)).unionByName(spine.withColumn("_scored", F.lit(True)))
     dn = F.datediff(F.col("date"), F.lit(_dt.date(1970, 1, 1)))
-    w = Window.partitionBy("customer_id", "metric").orderBy(dn).rangeBetween(-days, -1)
-    s = merged.select("*", *[c.over(w).alias(a) for c, a in
+    by_day = Window.partitionBy("customer_id", "metric").orderBy(dn)
+    w = by_day.rangeBetween(-days, -1)
+    s = merged.select("customer_id", "metric", "date", "_scored", F.max("value").over(by_day.rangeBetween(0, 0)).alias("value"), *[c.over(w).alias(a) for c, a in
                              zip(_stats(F.col("value")), ["_n", "_avg", "_sd", "_mn", "_mx"])])
-    s = s.where(F.col("date").between(F.lit(first), F.lit(last)) & (F.col("_n") > 0))
+    s = s.where(F.col("_scored") & (F.col("_n") > 0))
     s = s.select("*", *_baseline_cols(F.col("_n"), F.col("_avg"), F.col("_sd"), F.col("_mn"), F.col("_mx")))
     current = F.coalesce(F.col("value"), F.lit(0).cast(QTY))
     z, severity = grade(current, F.col("baseline_mean"), F.col("baseline_stddev"), F.col("sample_count"),

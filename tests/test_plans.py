@@ -99,3 +99,15 @@ def test_work_is_not_dealt_by_event_type(spark, data_dir):
 def test_hours_of_a_day_are_brought_together_before_the_vector(spark, data_dir):
     plan = formatted(detection.hourly_vectors(spark, f"{data_dir}/sf0.001"))
     assert re.search(r"hashpartitioning\(customer_id#\d+, metric#\d+, aggregation#\d+, date#\d+, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_scored_dates_are_not_held_in_a_hash_table(spark):
+    import datetime as dt
+
+    from meterworks.operators.anomaly import score_daily
+    day = dt.date(2026, 12, 1)
+    rows = [("c", "m", day + dt.timedelta(days=i), v) for i, v in enumerate([1, 3, 1, 3])]
+    scored = score_daily(spark.createDataFrame(rows, "customer_id string, metric string, date date, value int"), day, day + dt.timedelta(days=5), 3)
+    assert [(r.date.day, r.current_value, r.sample_count) for r in scored.orderBy("date").collect()] == [
+        (2, 3.0, 1), (3, 1.0, 2), (4, 3.0, 3), (5, 0.0, 3), (6, 0.0, 2)]
+    assert not re.search(r"Keys \[3\]: \[customer_id#\d+, metric#\d+, date#\d+\]", formatted(scored))
