@@ -99,12 +99,13 @@ class Templates:
                 if shared >= needed:
                     yield k, shared
 
-    def matches(self, line: list[bytes]) -> Iterator[tuple[set[str], float]]:
+    def matches(self, line: list[bytes]) -> Iterator[tuple[str, float]]:
         """Labels and containment of each template that a line of words holds."""
         for k, shared in self.held(line):
-            yield variants(self.templates[k][0], line), shared / len(self.templates[k][1])
+            for name in variants(self.templates[k][0], line):
+                yield name, shared / len(self.templates[k][1])
 
-    def matches_across_lines(self, found: list[bytes]) -> Iterator[tuple[set[str], float]]:
+    def matches_across_lines(self, found: list[bytes]) -> Iterator[tuple[str, float]]:
         """Labels and largest containment of each template that a window of the words of a
         text holds. Only templates that the whole text holds are looked for."""
         for k, _ in self.held(found):
@@ -123,7 +124,8 @@ class Templates:
                 if len(inside) > most:
                     most, best = len(inside), slice(window[0][0], at + 1)
             if most >= needed:
-                yield variants(label, found[best]), most / len(order)
+                for name in variants(label, found[best]):
+                    yield name, most / len(order)
 
     def scan(self, text: str) -> tuple:
         """The values of :data:`FIELDS` for one text."""
@@ -141,8 +143,8 @@ class Templates:
         base = ",".join(sorted(labels))
         if not self.index.keys().isdisjoint(found):
             lines = text.encode().translate(_WORDS_AND_LINES).split(b"\n")
-            for names, share in chain(self.matches_across_lines(found), *(self.matches(line.split()) for line in lines)):
-                labels |= names
+            for name, share in chain(self.matches_across_lines(found), *(self.matches(line.split()) for line in lines)):
+                labels.add(name)
                 score = max(score, share)
         return len(found), len(places), min(places, default=None), max(places, default=None), base, ",".join(sorted(labels)), score
 
