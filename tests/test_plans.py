@@ -111,3 +111,16 @@ def test_scored_dates_are_not_held_in_a_hash_table(spark):
     assert [(r.date.day, r.current_value, r.sample_count) for r in scored.orderBy("date").collect()] == [
         (2, 3.0, 1), (3, 1.0, 2), (4, 3.0, 3), (5, 0.0, 3), (6, 0.0, 2)]
     assert not re.search(r"Keys \[3\]: \[customer_id#\d+, metric#\d+, date#\d+\]", formatted(scored))
+
+
+def test_a_metered_property_is_read_once_per_event(spark):
+    from helpers import default_catalog, event, frame, ts
+    from meterworks.operators import usage as U
+    from meterworks.operators.catalog import MetricCatalog
+    catalog = MetricCatalog.from_frame(default_catalog(spark))
+    events = frame(spark, "usage_events", [event("t", "c", "compute", ts(2026, 12, 1), {"cpu_ms": "1.5"}), event("u", "c", "api_request", ts(2026, 12, 1), {"bytes": 7})])
+    rows = U.metered(events, catalog)
+    assert sorted((r.metric, float(r.quantity)) for r in rows.collect()) == [("api_calls", 1), ("bandwidth", 7), ("compute_time", 1.5)]
+    for df in (rows, U.usage_by_hour(events, catalog)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert [plan.count(f"$['{name}']") for name in ("bytes", "cpu_ms", "gb_stored")] == [1, 1, 1]
