@@ -184,3 +184,13 @@ def test_odd_but_legal_json(spark):
     assert [float(r[0]) for r in texts.select(J.quantity(J.field(J.parse("p"), "q"))).collect()] == [0.0, 7.5]
     with pytest.raises(Exception, match="quantity out of range"):
         spark.createDataFrame([('{"q":1e25}',)], "p string").select(J.quantity(J.field(J.parse("p"), "q"))).collect()
+
+
+def test_a_body_is_parsed_once_and_its_type_not_looked_for(spark):
+    from meterworks.sources.batches import check_batch_schema
+    bodies = ['{"events":[]}', '{"events":{}}', '{"events":null}', '[{"events":[]}]', '"events"', "{", None, '{"events":[1]}']
+    batches = frame(spark, "event_batches", [(f"b{i}", i, ts(2026, 12, 1), body) for i, body in enumerate(bodies)])
+    checked = check_batch_schema(batches)
+    assert [r.problem for r in checked.orderBy("batch_id").collect()] == ["empty", *["unreadable"] * 6, "bad_event"]
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(body") == 1 and "schemaOfVariant(try_variant_get(static_invoke" not in plan
